@@ -8,6 +8,7 @@ import os
 from decimal import Decimal
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -36,10 +37,10 @@ def _norm(v):
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.value
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-        return tuple(_norm(x) for x in list(v))
-    if hasattr(v, "item"):
+    if isinstance(v, np.generic):
         return _norm(v.item())
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in list(v))
     return v
 
 
