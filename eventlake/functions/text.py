@@ -70,3 +70,14 @@ def decimal_field(s: Column | str) -> Column:
     t = F.trim(_col(s))
     d = F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+
+
+def decimal_2(text: Column | str, precision: int = 10) -> Column:
+    """Decimal text (blanks trimmed) rounded half up to two places as ``DECIMAL(precision, 2)``.
+
+    Rounds from the exact text, never through a double; null when the text is
+    not a decimal number or the rounded value does not fit.
+    """
+    t = F.trim(_col(text))
+    exact = F.when(t.rlike(DECIMAL_TEXT), t.try_cast("decimal(38,18)"))
+    return F.round(exact, 2).try_cast(f"decimal({precision},2)")
