@@ -59,6 +59,17 @@ INTEGER_TEXT = r"^-?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a function of a Column).
+
+    A lambda variable is computed once per row, while an expression used
+    several times is inlined (and evaluated) at every use, also after
+    predicate pushdown. Binding an expensive intermediate such as a split
+    line this way keeps it to one evaluation.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def integer_field(s: Column | str) -> Column:
     """BIGINT from text holding an optional minus and digits only, else null."""
     s = _col(s)

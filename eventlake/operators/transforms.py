@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlake.functions.text import decimal_field, integer_field, java_split
+from eventlake.functions.text import decimal_field, integer_field, java_split, let
 
 
 def split_fields(df: DataFrame, col: str, sep: str = ",", pos: str = "pos", token: str = "token"
@@ -128,27 +128,41 @@ def map_with_context(df: DataFrame, fn: Callable[[pd.DataFrame, dict], pd.DataFr
 
 # ---------------------------------------------------------------- parsing
 
-def parse_reading_line(line: str | Column, sep: str = ",") -> Column:
-    """Struct ``(id, name, value, ts_ms, reason)`` from an ``id,name,value,epoch_ms`` line.
+def parse_reading_line(line: Column | str, sep: str = ",") -> Column:
+    """Struct ``(id, name, value, ts_ms, reason, value_text)`` from an ``id,name,value,epoch_ms`` line.
 
     A line is valid when it has at least four fields, fields 1 and 4 are
     integers (optional minus, digits only, within BIGINT) and field 3 is a
     finite decimal after trimming blanks. Extra fields are ignored. ``reason``
-    is null for a valid line, else why it was set aside.
+    is null for a valid line, else why it was set aside. The split and the
+    typed fields are each bound once with ``let``, so the regular expressions
+    run once per field however often the result is referenced.
     """
     lc = F.col(line) if isinstance(line, str) else line
-    parts = java_split(lc, sep)
-    f1, f2, f3, f4 = (F.get(parts, i) for i in range(4))
-    id_ = integer_field(f1)
-    value = decimal_field(f3)
-    ts = integer_field(f4)
-    reason = (F.when(lc.isNull(), F.lit("null line"))
-              .when(F.size(parts) < 4, F.lit("fewer than four fields"))
-              .when(id_.isNull(), F.lit("id is not an integer"))
-              .when(value.isNull(), F.lit("value is not a decimal number"))
-              .when(ts.isNull(), F.lit("time is not integer epoch milliseconds")))
-    return F.struct(id_.alias("id"), f2.alias("name"), value.alias("value"), ts.alias("ts_ms"),
-                    reason.alias("reason"))
+
+    def typed(p: Column) -> Column:
+        fields = F.struct(integer_field(F.get(p, 0)).alias("id"), F.get(p, 1).alias("name"),
+                          decimal_field(F.get(p, 2)).alias("value"), integer_field(F.get(p, 3)).alias("ts_ms"),
+                          F.size(p).alias("n"), F.get(p, 2).alias("value_text"))
+        return let(fields, lambda t: F.struct(
+            t["id"].alias("id"), t["name"].alias("name"), t["value"].alias("value"),
+            t["ts_ms"].alias("ts_ms"),
+            F.when(t["n"] < 4, F.lit("fewer than four fields"))
+             .when(t["id"].isNull(), F.lit("id is not an integer"))
+             .when(t["value"].isNull(), F.lit("value is not a decimal number"))
+             .when(t["ts_ms"].isNull(), F.lit("time is not integer epoch milliseconds")).alias("reason"),
+            t["value_text"].alias("value_text")))
+
+    parsed = let(java_split(lc, sep), typed)
+    null_line = F.struct(*[F.lit(None).cast(t).alias(n) for n, t in
+                           (("id", "bigint"), ("name", "string"), ("value", "double"), ("ts_ms", "bigint"))],
+                         F.lit("null line").alias("reason"), F.lit(None).cast("string").alias("value_text"))
+    return F.when(lc.isNull(), null_line).otherwise(parsed)
+
+
+def with_parsed_reading(df: DataFrame, line: str, out: str = "r", sep: str = ",") -> DataFrame:
+    """Add the struct ``out`` of ``parse_reading_line`` for the text column ``line``."""
+    return df.withColumn(out, parse_reading_line(line, sep))
 
 
 def parse_readings(df: DataFrame, line: str = "line", keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
@@ -157,7 +171,7 @@ def parse_readings(df: DataFrame, line: str = "line", keep: Sequence[str] = ())
     Returns ``(valid, rejected)``; both keep the ``keep`` columns, the rejected
     side adds ``reason``. One parse feeds both sides.
     """
-    p = df.select(*keep, F.col(line), parse_reading_line(line).alias("_r"))
+    p = with_parsed_reading(df.select(*keep, line), line, "_r")
     valid = p.filter(F.col("_r.reason").isNull()).select(
         *keep, "_r.id", "_r.name", "_r.value", "_r.ts_ms")
     rejected = p.filter(F.col("_r.reason").isNotNull()).select(*keep, line, F.col("_r.reason").alias("reason"))

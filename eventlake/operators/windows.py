@@ -7,8 +7,9 @@ costs no more than its number of windows after the first stage.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -127,15 +128,53 @@ def sliding_count_window(df: DataFrame, keys: Sequence[str], order: Sequence[Col
             .select("*", avg.alias("avg_value")).drop("_prev", O.CHUNK))
 
 
+def complete_groups(batches: Iterator[pd.DataFrame], keys: Sequence[str]) -> Iterator[pd.DataFrame]:
+    """Re-cut key-sorted Arrow batches so that every yielded frame holds only whole groups.
+
+    The last group of a batch may continue in the next one, so it is held
+    back and put in front of the next batch; memory stays at one batch plus
+    one group.
+    """
+    keys = list(keys)
+    held = None
+    for pdf in batches:
+        if held is not None:
+            pdf = pd.concat([held, pdf], ignore_index=True)
+            held = None
+        if pdf.empty:
+            continue
+        k = pdf[keys]
+        last = k.iloc[-1]
+        tail = (k == last).all(axis=1).to_numpy()
+        first_tail = int(np.argmax(tail)) if tail.any() else len(pdf)
+        # rows are sorted by key, so the last key's rows form the tail of the batch
+        held = pdf.iloc[first_tail:]
+        if first_tail > 0:
+            yield pdf.iloc[:first_tail]
+    if held is not None and not held.empty:
+        yield held
+
+
 def apply_window(df: DataFrame, keys: Sequence[str], ts_ms: str, size: str,
                  fn: Callable[[pd.DataFrame], pd.DataFrame], schema: T.StructType | str,
                  ) -> DataFrame:
-    """Hand all rows of one key and window, with the bounds, to a pandas function.
-
-    The function sees the group as a DataFrame that includes ``window_start``
-    and ``window_end``. Only the columns the function needs should be passed in.
+    """Hand all rows of each key and window, with the bounds, to a pandas function.
+
+    ``fn`` receives a DataFrame holding one or more *complete* windows (every
+    row of each ``(keys, window_start, window_end)`` it contains) and returns
+    its result rows; it typically groups by the window columns itself. Rows
+    are hash-partitioned by key and window and sorted, so one Python call
+    covers a whole Arrow batch of windows instead of one call per window.
+    Only the columns the function needs should be passed in.
     """
-    return with_window(df, ts_ms, size).groupBy(*keys, "window_start", "window_end").applyInPandas(fn, schema)
+    group = [*keys, "window_start", "window_end"]
+    d = with_window(df, ts_ms, size).repartition(*group).sortWithinPartitions(*group)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for whole in complete_groups(batches, group):
+            yield fn(whole)
+
+    return d.mapInPandas(run, schema)
 
 
 def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int,

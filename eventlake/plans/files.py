@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.text import decimal_2
-from eventlake.operators.transforms import parse_reading_line
+from eventlake.operators.transforms import with_parsed_reading
 from eventlake.sources.tables import READING_LINES, SENSOR_STATE, read_table
 
 
 def _parsed_lines(spark: SparkSession, base: str) -> DataFrame:
     lines = read_table(spark, base, READING_LINES).select("line_id", "path", "line")
-    return lines.select("line_id", "path", "line", parse_reading_line("line").alias("r"))
+    return with_parsed_reading(lines, "line", "r")
 
 
 def csv_file_to_json_table(spark: SparkSession, base: str) -> DataFrame:
@@ -24,7 +24,7 @@ def csv_file_to_json_table(spark: SparkSession, base: str) -> DataFrame:
     the rejected lines are ``quarantine_lines``.
     """
     p = _parsed_lines(spark, base)
-    dec = decimal_2(F.get(F.split("line", ","), 2))
+    dec = decimal_2(F.col("r.value_text"))
     ok = p.filter(F.col("r.reason").isNull() & dec.isNotNull())
     return ok.select(F.col("r.id").alias("deviceId"), F.col("r.name").alias("deviceName"),
                      dec.alias("data"), F.col("r.ts_ms").alias("createTime"))

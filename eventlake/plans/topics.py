@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventlake.functions import json as J
 from eventlake.functions.text import decimal_2, utf16_length
 from eventlake.operators import loads as L
-from eventlake.operators.transforms import parse_reading_line
+from eventlake.operators.transforms import with_parsed_reading
 from eventlake.sources import topics as TP
 from eventlake.sources.tables import MESSAGES, SCORE_BOARD, SITE_PV, TEXT_LINES, read_table
 
@@ -45,7 +45,7 @@ WHERE topic IN ('sensor_csv', 'sensor_json', 'score_json') AND msg_time >= TIMES
 
 def _csv_messages(spark: SparkSession, base: str) -> DataFrame:
     log = TP.select_topics(read_table(spark, base, MESSAGES), ["sensor_csv"])
-    return log.select("partition", "offset", "value", parse_reading_line("value").alias("r"))
+    return with_parsed_reading(log.select("partition", "offset", "value"), "value", "r")
 
 
 def decode_csv_messages(spark: SparkSession, base: str) -> DataFrame:
@@ -87,7 +87,7 @@ def csv_topic_to_json_topic(spark: SparkSession, base: str, sensor: int = 1000)
     do not parse are the rejected side of ``parse_reading_line``.
     """
     m = _csv_messages(spark, base)
-    dec = decimal_2(F.get(F.split("value", ","), 2))
+    dec = decimal_2(F.col("r.value_text"))
     ok = F.col("r.reason").isNull() & dec.isNotNull() & (F.col("r.id") == sensor)
     return m.filter(ok).select("partition", "offset", F.col("r.id").alias("did"),
                                F.col("r.name").alias("deviceName"), dec.alias("value"),

@@ -197,20 +197,17 @@ SELECT seq, id, avg_value FROM n WHERE rn % 2 = 0
 
 
 def count_rows_in_window(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sample window function: the bounds, the sensor and how many rows it received."""
-    return pd.DataFrame({
-        "window_start": pdf["window_start"].iloc[:1],
-        "window_end": pdf["window_end"].iloc[:1],
-        "id": pdf["id"].iloc[:1],
-        "cnt": [len(pdf)],
-    })
+    """Sample window function: per window it received, the bounds, the sensor and its row count."""
+    g = pdf.groupby(["window_start", "window_end", "id"], sort=False).size()
+    return g.rename("cnt").reset_index()[["window_start", "window_end", "id", "cnt"]]
 
 
 def full_window_count(spark: SparkSession, base: str) -> DataFrame:
     """A user function that sees all readings of a 5 s window at once reports bounds, sensor and count.
 
-    Only the columns the function reads cross into Python, and a 5 s window of
-    one sensor is bounded by that sensor's reporting rate.
+    Only the columns the function reads cross into Python; each call gets an
+    Arrow batch of complete windows, and a 5 s window of one sensor is bounded
+    by that sensor's reporting rate.
     """
     r = read_table(spark, base, READINGS).select("id", "ts_ms")
     return W.apply_window(
