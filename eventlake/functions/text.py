@@ -27,7 +27,7 @@ def java_split(line: Column | str, sep: str) -> Column:
     """
     line = _col(line)
     quoted = re.escape(sep)
-    stripped = F.regexp_replace(line, f"({quoted})+$", "")
+    stripped = F.regexp_replace(line, f"({quoted})+\\z", "")
     return (
         F.when(line.isNull(), F.lit(None))
         .when(F.instr(line, sep) == 0, F.array(line))

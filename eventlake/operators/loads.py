@@ -44,7 +44,6 @@ def upsert_columns(target: DataFrame, updates: DataFrame, key: str, cols: Sequen
     from its first update and ``update_cols`` from its last.
     """
     cols, update_cols = list(cols), list(update_cols)
-    keep_cols = [c for c in cols if c != key and c not in update_cols]
     u = updates.select(*cols, order.alias("_o"))
     otype = u.schema["_o"].dataType.simpleString()
     both = _tag(target, cols, 0, None, otype).unionByName(_tag(u, cols, 1, F.col("_o"), otype))
@@ -87,3 +86,14 @@ def aggregate_load(target: DataFrame, rows: DataFrame, keys: Sequence[str], sums
 def distinct_load(target: DataFrame, rows: DataFrame) -> DataFrame:
     """Table whose whole row is its key: the union with duplicates collapsed."""
     return target.unionByName(rows.select(*target.columns)).distinct()
+
+
+def replace_keys(current: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Table content after replacing the rows of every key present in ``changed``.
+
+    The merge for update-mode aggregates, whose micro-batches carry the full
+    new value of each changed key.
+    """
+    keys = list(keys)
+    kept = current.join(changed.select(*keys).distinct(), keys, "left_anti")
+    return kept.unionByName(changed.select(*current.columns))
