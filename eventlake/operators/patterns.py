@@ -116,7 +116,7 @@ def skip_matches(matches: DataFrame, key: str, strategy: str, anchor: str = "end
     columns ``start_t, start_s``, ``end_t, end_s`` and, for
     ``skip_to_first``/``skip_to_last``, ``<anchor>_t, <anchor>_s`` for the
     step the strategy names (``_t`` epoch ms, ``_s`` a tie-breaking sequence).
-    Matches are taken in order of start, then end:
+    Matches are taken in order of start, then end, then the other positions:
 
     - ``no_skip`` keeps all;
     - ``skip_to_next`` keeps the first match of each start row;
@@ -129,15 +129,18 @@ def skip_matches(matches: DataFrame, key: str, strategy: str, anchor: str = "end
     starts lie beyond every earlier match's reach (a chunked running maximum);
     clusters are independent and each is thinned by a small grouped function.
     """
+    # a total order: start, end, then every other position column
+    pos_cols = ["start_t", "start_s", "end_t", "end_s"] + [
+        c for c in matches.columns if c.endswith(("_t", "_s")) and c not in ("start_t", "start_s", "end_t", "end_s")]
     if strategy == "no_skip":
         return matches
     if strategy == "skip_to_next":
-        w = Window.partitionBy(key, "start_t", "start_s").orderBy("end_t", "end_s", *[c for c in matches.columns if c.endswith("_s")])
+        w = Window.partitionBy(key, "start_t", "start_s").orderBy(*pos_cols[2:])
         return matches.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
     if strategy not in SKIP_STRATEGIES:
         raise ValueError(f"unknown skip strategy {strategy!r}")
     reach = "end" if strategy == "skip_past_last_event" else anchor
-    order = [F.col("start_t"), F.col("start_s"), F.col("end_t"), F.col("end_s")]
+    order = [F.col(c) for c in pos_cols]
     m = matches.withColumn(O.CHUNK, O.time_chunk(F.col("start_t"), chunk_ms))
     m = O.running(m, [key], order, {"_reach": ("max", F.struct(f"{reach}_t", f"{reach}_s"))},
                   exclusive=True)
@@ -148,7 +151,7 @@ def skip_matches(matches: DataFrame, key: str, strategy: str, anchor: str = "end
     strict = strategy == "skip_past_last_event"
 
     def thin(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["start_t", "start_s", "end_t", "end_s"])
+        pdf = pdf.sort_values(pos_cols)
         keep, bound, last_start = [], None, None
         for r in pdf.to_dict("records"):
             start = (r["start_t"], r["start_s"])
