@@ -16,9 +16,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlake.operators import ordering as O
 
@@ -124,42 +124,72 @@ def skip_matches(matches: DataFrame, key: str, strategy: str, anchor: str = "end
       match ended;
     - ``skip_to_first`` / ``skip_to_last`` keep a match that starts at or after
       the anchor event of the last kept match, other than at its start.
+    """
+    return skip_matches_by(matches, key, [strategy], anchor, chunk_ms).drop("strategy")
+
 
-    The greedy choice is sequential, so matches are cut into clusters whose
-    starts lie beyond every earlier match's reach (a chunked running maximum);
-    clusters are independent and each is thinned by a small grouped function.
+def skip_matches_by(matches: DataFrame, key: str, strategies: list[str], anchor: str = "end",
+                    chunk_ms: int = O.DEFAULT_CHUNK_MS) -> DataFrame:
+    """``skip_matches`` for several strategies at once, tagged with a ``strategy`` column.
+
+    The greedy strategies are sequential, so matches are cut into clusters
+    whose start lies after every earlier match's end (a chunked running
+    maximum): no greedy choice reaches across such a start, whatever the
+    strategy. All greedy strategies then walk each cluster in one sorted scan.
     """
-    # a total order: start, end, then every other position column
+    unknown = [s for s in strategies if s not in SKIP_STRATEGIES]
+    if unknown:
+        raise ValueError(f"unknown skip strategies {unknown!r}")
     pos_cols = ["start_t", "start_s", "end_t", "end_s"] + [
         c for c in matches.columns if c.endswith(("_t", "_s")) and c not in ("start_t", "start_s", "end_t", "end_s")]
-    if strategy == "no_skip":
-        return matches
-    if strategy == "skip_to_next":
+    cols = list(matches.columns)
+    parts = []
+    if "no_skip" in strategies:
+        parts.append(matches.select(F.lit("no_skip").alias("strategy"), *cols))
+    if "skip_to_next" in strategies:
         w = Window.partitionBy(key, "start_t", "start_s").orderBy(*pos_cols[2:])
-        return matches.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
-    if strategy not in SKIP_STRATEGIES:
-        raise ValueError(f"unknown skip strategy {strategy!r}")
-    reach = "end" if strategy == "skip_past_last_event" else anchor
-    order = [F.col(c) for c in pos_cols]
-    m = matches.withColumn(O.CHUNK, O.time_chunk(F.col("start_t"), chunk_ms))
-    m = O.running(m, [key], order, {"_reach": ("max", F.struct(f"{reach}_t", f"{reach}_s"))},
-                  exclusive=True)
-    fresh = F.col("_reach").isNull() | (F.struct("start_t", "start_s") > F.col("_reach"))
-    m = m.withColumn("_new", F.when(fresh, 1).otherwise(0))
-    m = O.running(m, [key], order, {"_cluster": ("sum", F.col("_new"))}).drop("_reach", "_new", O.CHUNK)
-    cols = matches.columns
-    strict = strategy == "skip_past_last_event"
-
-    def thin(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(pos_cols)
-        keep, bound, last_start = [], None, None
-        for r in pdf.to_dict("records"):
-            start = (r["start_t"], r["start_s"])
-            ok = bound is None or (start > bound if strict else (start >= bound and start != last_start))
-            if ok:
-                keep.append(r)
-                bound = (r[f"{reach}_t"], r[f"{reach}_s"])
-                last_start = start
-        return pd.DataFrame(keep, columns=list(pdf.columns))[cols]
-
-    return m.groupBy(key, "_cluster").applyInPandas(thin, matches.schema)
+        first = matches.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
+        parts.append(first.select(F.lit("skip_to_next").alias("strategy"), *cols))
+    greedy = [s for s in strategies if s not in ("no_skip", "skip_to_next")]
+    if greedy:
+        order = [F.col(c) for c in pos_cols]
+        m = matches.withColumn(O.CHUNK, O.time_chunk(F.col("start_t"), chunk_ms))
+        m = O.running(m, [key], order, {"_reach": ("max", F.struct("end_t", "end_s"))}, exclusive=True)
+        fresh = F.col("_reach").isNull() | (F.struct("start_t", "start_s") > F.col("_reach"))
+        m = m.withColumn("_new", F.when(fresh, 1).otherwise(0))
+        m = O.running(m, [key], order, {"_cluster": ("sum", F.col("_new"))}).drop("_reach", "_new", O.CHUNK)
+        schema = T.StructType([T.StructField("strategy", T.StringType())] + list(matches.schema.fields))
+        from eventlake.operators.timers import sorted_scan
+        parts.append(sorted_scan(m, [key, "_cluster"], pos_cols, lambda: _SkipFold(cols, greedy, anchor), schema))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+class _SkipFold:
+    """Greedy thinning of each cluster's matches, walked in order, for several strategies at once."""
+
+    def __init__(self, cols: list[str], strategies: list[str], anchor: str):
+        self.cols, self.strategies, self.anchor = cols, strategies, anchor
+        self.state = {s: (None, None) for s in strategies}
+
+    def scan(self, cols: dict[str, list], new_group: list[bool]) -> list[tuple]:
+        out = []
+        idx = {c: i for i, c in enumerate(self.cols)}
+        st, ss = idx["start_t"], idx["start_s"]
+        for row, new in zip(zip(*[cols[c] for c in self.cols]), new_group):
+            if new:
+                self.state = {s: (None, None) for s in self.strategies}
+            start = (row[st], row[ss])
+            for s in self.strategies:
+                bound, last = self.state[s]
+                strict = s == "skip_past_last_event"
+                if bound is None or (start > bound if strict else (start >= bound and start != last)):
+                    out.append((s, *row))
+                    reach = "end" if strict else self.anchor
+                    self.state[s] = ((row[idx[f"{reach}_t"]], row[idx[f"{reach}_s"]]), start)
+        return out
+
+    def finish(self) -> list[tuple]:
+        return []

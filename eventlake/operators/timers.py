@@ -24,9 +24,16 @@ from eventlake.operators import ordering as O
 
 
 class Fold:
-    """State machine over one group's rows, fed in order, possibly across several batches."""
+    """A state machine walked over rows in order; groups start where ``new_group`` is true.
 
-    def feed(self, rows: pd.DataFrame) -> list[tuple]:
+    ``scan`` receives one Arrow batch as a dict of column lists plus a list of
+    group-start flags (the first row of a batch continues the previous
+    group when its key is unchanged) and returns output tuples; ``finish``
+    flushes the state after the last row. One call per batch keeps Python
+    overhead per row, not per group.
+    """
+
+    def scan(self, cols: dict[str, list], new_group: list[bool]) -> list[tuple]:
         raise NotImplementedError
 
     def finish(self) -> list[tuple]:
@@ -34,53 +41,57 @@ class Fold:
 
 
 def sorted_scan(df: DataFrame, group: Sequence[str], order: Sequence[str],
-                make_fold: Callable[[tuple], Fold], schema: T.StructType | str) -> DataFrame:
-    """Run a fold over each group's rows in ``order``; the fold's tuples form the result."""
+                make_fold: Callable[[], Fold], schema: T.StructType | str) -> DataFrame:
+    """Run a fold over each group's rows in ``order``; the fold's tuples form the result.
+
+    Rows are hash-partitioned by ``group`` and sorted within partitions, so a
+    group's rows are contiguous and ordered; many groups share one pass.
+    """
     group, order = list(group), list(order)
     names = (schema.fieldNames() if isinstance(schema, T.StructType)
              else [f.strip().split(" ")[0] for f in schema.split(",")])
     d = df.repartition(*group).sortWithinPartitions(*group, *order)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fold, current = None, None
+        fold, prev = make_fold(), None
         for pdf in batches:
             if pdf.empty:
                 continue
-            keys = pdf[group]
-            change = (keys != keys.shift()).any(axis=1).to_numpy()
-            starts = np.flatnonzero(change)
-            out: list[tuple] = []
-            for i, s in enumerate(starts):
-                e = starts[i + 1] if i + 1 < len(starts) else len(pdf)
-                k = tuple(keys.iloc[s].tolist())
-                if k != current:
-                    if fold is not None:
-                        out.extend(fold.finish())
-                    fold, current = make_fold(k), k
-                out.extend(fold.feed(pdf.iloc[s:e]))
+            keys = pdf[group].to_numpy()
+            new = np.ones(len(pdf), dtype=bool)
+            if len(pdf) > 1:
+                new[1:] = (keys[1:] != keys[:-1]).any(axis=1)
+            if prev is not None:
+                new[0] = bool((keys[0] != prev).any())
+            prev = keys[-1]
+            cols = {c: pdf[c].tolist() for c in pdf.columns}
+            out = fold.scan(cols, new.tolist())
             if out:
                 yield pd.DataFrame(out, columns=names)
-        if fold is not None:
-            tail = fold.finish()
-            if tail:
-                yield pd.DataFrame(tail, columns=names)
+        tail = fold.finish()
+        if tail:
+            yield pd.DataFrame(tail, columns=names)
 
     return d.mapInPandas(run, schema)
 
 
 def segments(df: DataFrame, key: str, order: Sequence[Column], time_ms: str, gap_ms: int,
              out: str = "segment", chunk_ms: int = O.DEFAULT_CHUNK_MS,
-             carry: dict[str, Column] | None = None) -> DataFrame:
+             carry: dict[str, Column] | None = None, before: dict[str, tuple[str, Column]] | None = None
+             ) -> DataFrame:
     """Number each key's runs of rows separated by gaps longer than ``gap_ms``.
 
     Also adds ``carry`` columns holding the previous row's values (the state a
-    segment starts from). Two chunked scans: previous row, then a running sum
-    of segment starts.
+    segment starts from) and ``before`` running aggregates over the earlier
+    rows of the key (``ordering.running`` kinds, exclusive frame). Two chunked
+    scans: previous row and ``before`` together, then a running sum of
+    segment starts.
     """
     d = df.withColumn(O.CHUNK, O.time_chunk(F.col(time_ms), chunk_ms))
     prev = {"_pt": ("last", F.col(time_ms))}
     for n, e in (carry or {}).items():
         prev[n] = ("last", e)
+    prev.update(before or {})
     d = O.running(d, [key], order, prev, exclusive=True)
     d = d.withColumn("_new", F.when(F.col("_pt").isNull() | (F.col(time_ms) - F.col("_pt") > gap_ms), 1)
                      .otherwise(0))
@@ -91,26 +102,28 @@ def segments(df: DataFrame, key: str, order: Sequence[Column], time_ms: str, gap
 class PeriodicCountFold(Fold):
     """Arms at ``ts + period - 1``; a firing reports the key's row count up to the timer, then disarms."""
 
-    def __init__(self, key: tuple, period_ms: int):
-        self.key, self.delay = key[0], period_ms - 1
-        self.timer, self.last_rn = None, 0
+    def __init__(self, key: str, period_ms: int):
+        self.key_col, self.delay = key, period_ms - 1
+        self.key, self.timer, self.last_rn = None, None, 0
 
-    def feed(self, rows: pd.DataFrame) -> list[tuple]:
-        ts, rn = rows["ts_ms"].to_numpy(), rows["rn"].to_numpy()
-        out, i, n = [], 0, len(ts)
-        while i < n:
+    def scan(self, cols: dict[str, list], new_group: list[bool]) -> list[tuple]:
+        out = []
+        for k, t, rn, new in zip(cols[self.key_col], cols["ts_ms"], cols["rn"], new_group):
+            if new:
+                out.extend(self.finish())
+                self.key = k
+            if self.timer is not None and t > self.timer:
+                out.append((self.key, self.timer, self.last_rn))
+                self.timer = None
             if self.timer is None:
-                self.timer = int(ts[i]) + self.delay
-            j = int(np.searchsorted(ts, self.timer, side="right"))
-            if j >= n:
-                break
-            out.append((self.key, self.timer, int(rn[j - 1]) if j > 0 else self.last_rn))
-            self.timer, i = None, j
-        self.last_rn = int(rn[-1])
+                self.timer = t + self.delay
+            self.last_rn = rn
         return out
 
     def finish(self) -> list[tuple]:
-        return [(self.key, self.timer, self.last_rn)] if self.timer is not None else []
+        out = [(self.key, self.timer, self.last_rn)] if self.timer is not None else []
+        self.timer = None
+        return out
 
 
 def periodic_count(df: DataFrame, key: str, period_ms: int = 5000) -> DataFrame:
@@ -122,27 +135,28 @@ def periodic_count(df: DataFrame, key: str, period_ms: int = 5000) -> DataFrame:
     are cut there into independent segments.
     """
     order = [F.col("ts_ms"), F.col("seq")]
-    d = df.select(key, "seq", "ts_ms").withColumn(O.CHUNK, O.time_chunk(F.col("ts_ms")))
-    d = O.running(d, [key], order, {"rn": ("count", F.lit(1))}).drop(O.CHUNK)
-    d = segments(d, key, order, "ts_ms", period_ms - 1)
+    d = segments(df.select(key, "seq", "ts_ms"), key, order, "ts_ms", period_ms - 1,
+                 before={"_rn0": ("count", F.lit(1))})
+    d = d.withColumn("rn", F.col("_rn0") + 1).drop("_rn0")
     return sorted_scan(d, [key, "segment"], ["ts_ms", "seq"],
-                       lambda k: PeriodicCountFold(k, period_ms),
+                       lambda: PeriodicCountFold(key, period_ms),
                        f"{key} bigint, report_ms bigint, cnt bigint")
 
 
 class RisingFold(Fold):
     """A rise arms a timer if none is armed; an equal or lower value cancels it; a firing reports the last value."""
 
-    def __init__(self, key: tuple, duration_ms: int, start: float):
-        self.key, self.duration, self.start = key[0], duration_ms, start
-        self.last, self.timer = None, None
+    def __init__(self, key: str, duration_ms: int, start: float):
+        self.key_col, self.duration, self.start = key, duration_ms, start
+        self.key, self.last, self.timer = None, None, None
 
-    def feed(self, rows: pd.DataFrame) -> list[tuple]:
+    def scan(self, cols: dict[str, list], new_group: list[bool]) -> list[tuple]:
         out = []
-        ts, vs, prev = rows["ts_ms"].to_numpy(), rows["value"].to_numpy(), rows["_prev"].to_numpy()
-        for t, v, p in zip(ts.tolist(), vs.tolist(), prev.tolist()):
-            if self.last is None:
-                self.last = self.start if p is None or (isinstance(p, float) and np.isnan(p)) else p
+        for k, t, v, p, new in zip(cols[self.key_col], cols["ts_ms"], cols["value"], cols["_prev"], new_group):
+            if new:
+                out.extend(self.finish())
+                self.key = k
+                self.last = self.start if p is None or p != p else p
             if self.timer is not None and t > self.timer:
                 out.append((self.key, self.timer, self.last))
                 self.timer = None
@@ -155,7 +169,9 @@ class RisingFold(Fold):
         return out
 
     def finish(self) -> list[tuple]:
-        return [(self.key, self.timer, self.last)] if self.timer is not None else []
+        out = [(self.key, self.timer, self.last)] if self.timer is not None else []
+        self.timer = None
+        return out
 
 
 def rising_alerts(df: DataFrame, key: str, duration_ms: int = 10_000, start: float = 0.0) -> DataFrame:
@@ -170,7 +186,7 @@ def rising_alerts(df: DataFrame, key: str, duration_ms: int = 10_000, start: flo
     d = df.select(key, "seq", "ts_ms", "value").filter(F.col("value").isNotNull())
     d = segments(d, key, order, "ts_ms", duration_ms, carry={"_prev": F.col("value")})
     return sorted_scan(d, [key, "segment"], ["ts_ms", "seq"],
-                       lambda k: RisingFold(k, duration_ms, start),
+                       lambda: RisingFold(key, duration_ms, start),
                        f"{key} bigint, fire_ms bigint, value double")
 
 

@@ -228,10 +228,6 @@ def skip_strategies(spark: SparkSession, base: str) -> DataFrame:
         "id", F.col("a_t").alias("start_t"), F.col("a_s").alias("start_s"),
         F.col("b_t").alias("spike_t"), F.col("b_s").alias("spike_s"),
         F.col("c_t").alias("end_t"), F.col("c_s").alias("end_s"))
-    parts = [PT.skip_matches(m, "id", s, anchor="spike").select(F.lit(s).alias("strategy"), *m.columns)
-             for s in PT.SKIP_STRATEGIES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = PT.skip_matches_by(m, "id", list(PT.SKIP_STRATEGIES), anchor="spike")
     return out.select("strategy", "id", F.col("start_s").alias("start_seq"),
                       F.col("spike_s").alias("spike_seq"), F.col("end_s").alias("end_seq"))
