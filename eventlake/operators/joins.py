@@ -147,10 +147,11 @@ def as_of_join(events: DataFrame, ranges: DataFrame, event_ts: str,
             & (F.col("valid_to").isNull() | (t < F.col("valid_to"))))
     if ranges.count() <= max_broadcast_rows:
         return events.join(F.broadcast(ranges), cond, "inner")
-    bounds = events.agg(F.min(event_ts).alias("_first"), F.max(event_ts).alias("_last"))
-    r = ranges.crossJoin(F.broadcast(bounds))
-    lo = F.floor(F.coalesce(F.col("valid_from"), F.col("_first")) / bucket_ms)
-    hi = F.floor(F.coalesce(F.col("valid_to") - 1, F.col("_last")) / bucket_ms)
-    r = r.select(*ranges.columns, F.explode(F.sequence(lo, F.greatest(hi, lo))).alias("_b"))
+    first, last = events.agg(F.min(event_ts), F.max(event_ts)).first()
+    if first is None:
+        return events.join(ranges, cond, "inner")
+    lo = F.floor(F.coalesce(F.col("valid_from"), F.lit(first)) / bucket_ms)
+    hi = F.floor(F.coalesce(F.col("valid_to") - 1, F.lit(last)) / bucket_ms)
+    r = ranges.select(*ranges.columns, F.explode(F.sequence(lo, F.greatest(hi, lo))).alias("_b"))
     return (events.withColumn("_b", F.floor(t / bucket_ms))
             .join(r, ["_b"]).filter(cond).drop("_b"))

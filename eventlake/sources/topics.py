@@ -30,11 +30,12 @@ def from_offsets(log: DataFrame, start: str | DataFrame = "earliest") -> DataFra
     ``earliest`` keeps everything; ``latest`` keeps nothing already in the log;
     a DataFrame of ``(topic, partition, offset)`` cursors keeps messages at or
     after each partition's cursor (a committed-offset table). The cursor table
-    has one row per partition, so it is joined as a broadcast.
+    has one row per topic partition; Catalyst broadcasts it when its size
+    estimate allows.
     """
     if isinstance(start, DataFrame):
         c = start.select("topic", "partition", F.col("offset").alias("_from"))
-        return log.join(F.broadcast(c), ["topic", "partition"]).filter(F.col("offset") >= F.col("_from")).drop("_from")
+        return log.join(c, ["topic", "partition"]).filter(F.col("offset") >= F.col("_from")).drop("_from")
     if start == "earliest":
         return log
     if start == "latest":

@@ -202,3 +202,21 @@ def test_cogroup_and_timed_master_detail(spark):
     assert [(r["master_value"], list(r["detail_seqs"])) for r in g] == [(30.0, [1, 2])]
     t = joins.timed_master_detail(spark, folder).collect()
     assert [(r["fire_ms"] - T5, r["master_seq"], list(r["detail_seqs"])) for r in t] == [(5000, 1, [1, 2])]
+
+
+def test_as_of_join_bucketed_path_equals_broadcast_path(spark):
+    from pyspark.sql import functions as F
+
+    from eventlake.operators import joins as J
+    events = spark.createDataFrame([(i, 1000 * i) for i in range(200)], "seq bigint, ts_ms bigint")
+    rules = spark.createDataFrame([(1, 5000, 1.0), (2, 5000, 2.0), (3, 77_000, 3.0), (4, 150_500, 4.0)],
+                                  "rule_id bigint, ts_ms bigint, threshold double")
+    ranges = J.validity_ranges(rules, "ts_ms", "rule_id").select("rule_id", "valid_from", "valid_to")
+    first = rules.agg(F.min("ts_ms").alias("valid_to")).select(
+        F.lit(None).cast("bigint").alias("rule_id"), F.lit(None).cast("bigint").alias("valid_from"), "valid_to")
+    ranges = ranges.unionByName(first)
+    small = {tuple(r) for r in J.as_of_join(events, ranges, "ts_ms").select("seq", "rule_id").collect()}
+    big = {tuple(r) for r in J.as_of_join(events, ranges, "ts_ms", max_broadcast_rows=0, bucket_ms=7000)
+           .select("seq", "rule_id").collect()}
+    assert small == big and len(small) == 200
+    assert {r for s, r in small if s < 5} == {None} and {r for s, r in small if 5 <= s < 77} == {2}
