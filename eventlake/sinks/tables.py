@@ -37,16 +37,20 @@ def latest_snapshot(spark: SparkSession, path: str, schema: str) -> tuple[int |
 
 
 def merge_batch(batch: DataFrame, batch_id: int, path: str, schema: str,
-                merge: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
+                merge: Callable[[DataFrame, DataFrame], DataFrame], initial: DataFrame | None = None) -> bool:
     """Merge one micro-batch into a keyed table as a new snapshot; False when already committed.
 
     ``merge(current, batch)`` returns the new table content (e.g. an upsert
-    from ``operators.loads``). The new snapshot is read back from storage by
-    the next batch, which also cuts the lineage of the running table.
+    from ``operators.loads``); before the first snapshot, ``current`` is
+    ``initial`` (an existing table) or empty. The new snapshot is read back
+    from storage by the next batch, which also cuts the lineage of the running
+    table.
     """
     spark = batch.sparkSession
     v, current = latest_snapshot(spark, path, schema)
     if v is not None and batch_id <= v:
         return False
+    if v is None and initial is not None:
+        current = initial
     merge(current, batch).write.mode("overwrite").parquet(f"{path.rstrip('/')}/v={batch_id}")
     return True

@@ -150,6 +150,59 @@ def interval_join(left: DataFrame, right: DataFrame, lower_ms: int = -5000, uppe
     return lw.join(rw, cond).select("left_seq", "right_seq", "id", "left_value", "right_value")
 
 
+def cdc_table(changes: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep a keyed table current from a stream of change envelopes.
+
+    Each id keeps its last change in log order, deletes included as
+    tombstones, so a change delivered late cannot bring back a deleted row;
+    ``read_cdc_table`` hides the tombstones. Redelivered envelopes change nothing.
+    """
+    from eventlake.operators import cdc as C
+    img_type = changes.schema["after"].dataType.simpleString()
+    rows = changes.select(C.image_id().alias("id"), "op", C.position().alias("pos"), F.col("after").alias("img"))
+    schema = f"id bigint, op string, pos struct<file:string,pos:bigint,row:int>, img {img_type}"
+
+    def merge(cur: DataFrame, b: DataFrame) -> DataFrame:
+        both = cur.unionByName(b)
+        last = F.max_by(F.struct("op", "pos", "img"), F.col("pos"))
+        return both.groupBy("id").agg(last.alias("_l")).select("id", "_l.op", "_l.pos", "_l.img")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        ST.merge_batch(batch, batch_id, table, schema, merge)
+
+    return _start(rows, checkpoint, handle, trigger, mode="append")
+
+
+def read_cdc_table(spark: SparkSession, table: str, img_type: str, row_fields: Sequence[str]) -> DataFrame:
+    """The current rows of a table kept by ``cdc_table`` (tombstones hidden)."""
+    schema = f"id bigint, op string, pos struct<file:string,pos:bigint,row:int>, img {img_type}"
+    _, t = ST.latest_snapshot(spark, table, schema)
+    return t.filter(F.col("op") != "d").select(*[F.col(f"img.{f}").alias(f) for f in row_fields])
+
+
+def site_pv_load(messages: DataFrame, table: str, checkpoint: str, initial: DataFrame,
+                 trigger: dict | None = None) -> StreamingQuery:
+    """Load page-view messages into an aggregate table, one merge per micro-batch.
+
+    Accepted rows are summed into the table keyed by ``(siteid, citycode,
+    username)``; a micro-batch replayed after a restart is skipped, so page
+    views are never added twice. Rejected messages are written beside the
+    table under ``_rejected/batch=<id>``.
+    """
+    from eventlake.plans.topics import site_pv_rows
+    keys = ["siteid", "citycode", "username"]
+    schema = "siteid int, citycode smallint, username string, pv bigint"
+    src = messages.filter(F.col("topic") == "site_pv_json")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows, rejected = site_pv_rows(batch)
+        if ST.merge_batch(rows, batch_id, table, schema, lambda cur, b: L.aggregate_load(cur, b, keys, ["pv"]),
+                          initial=initial):
+            ST.append_once(rejected, batch_id, f"{table.rstrip('/')}/_rejected")
+
+    return _start(src, checkpoint, handle, trigger, mode="append")
+
+
 def run_to_end(query: StreamingQuery, timeout_s: int = 300) -> None:
     """Wait for an ``availableNow`` query to drain its input, then stop it."""
     query.awaitTermination(timeout_s)

@@ -129,3 +129,52 @@ def test_merge_batch_skips_committed_batches(spark):
     assert not ST.merge_batch(b2, 1, root, schema, lambda c, b: replace_keys(c, b, ["id"]))
     _, t = ST.latest_snapshot(spark, root, schema)
     assert sorted(tuple(r) for r in t.collect()) == [(1, 10), (2, 21), (3, 30)]
+
+
+def _parts_of(table: str, n: int) -> list[pa.Table]:
+    t = pq.read_table(os.path.join(BASE, f"{table}.parquet"))
+    size = (t.num_rows + n - 1) // n
+    return [t.slice(i * size, size) for i in range(n)]
+
+
+def test_cdc_table_stream_equals_batch_current_table(spark):
+    from eventlake.plans import cdc as CP
+    root = tempfile.mkdtemp(prefix="stream-cdc-")
+    src, table, ckpt = (os.path.join(root, x) for x in ("in", "table", "ckpt"))
+    os.makedirs(src)
+    parts = _parts_of("changes", 3)
+    schema = spark.read.parquet(os.path.join(BASE, "changes.parquet")).schema
+    for i in (0, 1):
+        pq.write_table(parts[i], os.path.join(src, f"part-{i}.parquet"))
+
+    def stream():
+        s = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+        return s.filter((F.col("source.db") == "appdb") & (F.col("source.table") == "user"))
+
+    SJ.run_to_end(SJ.cdc_table(stream(), table, ckpt, ONCE))
+    pq.write_table(parts[2], os.path.join(src, "part-2.parquet"))
+    SJ.run_to_end(SJ.cdc_table(stream(), table, ckpt, ONCE))
+    img = schema["after"].dataType.simpleString()
+    got = SJ.read_cdc_table(spark, table, img, CP.ROW_FIELDS)
+    assert_same(got, CP.cdc_current_table(spark, BASE).toPandas())
+
+
+def test_site_pv_stream_is_replay_safe(spark):
+    from eventlake.plans import topics as TP
+    root = tempfile.mkdtemp(prefix="stream-pv-")
+    src, table, ckpt = (os.path.join(root, x) for x in ("in", "table", "ckpt"))
+    os.makedirs(src)
+    for i, p in enumerate(_parts_of("messages", 2)):
+        pq.write_table(p, os.path.join(src, f"part-{i}.parquet"))
+    schema = spark.read.parquet(os.path.join(BASE, "messages.parquet")).schema
+    initial = spark.read.parquet(os.path.join(BASE, "site_pv.parquet")).select("siteid", "citycode", "username", "pv")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+    SJ.run_to_end(SJ.site_pv_load(stream, table, ckpt, initial, ONCE))
+    v, got = ST.latest_snapshot(spark, table, "siteid int, citycode smallint, username string, pv bigint")
+    assert_same(got, TP.site_pv_aggregate_load(spark, BASE).toPandas())
+    # a replayed batch id is skipped, so nothing is added twice
+    batch = spark.read.schema(schema).parquet(src).filter("topic = 'site_pv_json'")
+    rows, _ = TP.site_pv_rows(batch)
+    from eventlake.operators.loads import aggregate_load
+    assert not ST.merge_batch(rows, v, table, "siteid int, citycode smallint, username string, pv bigint",
+                              lambda c, b: aggregate_load(c, b, ["siteid", "citycode", "username"], ["pv"]))
