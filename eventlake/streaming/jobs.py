@@ -203,6 +203,50 @@ def site_pv_load(messages: DataFrame, table: str, checkpoint: str, initial: Data
     return _start(src, checkpoint, handle, trigger, mode="append")
 
 
+def continuous_max_upsert(stream: DataFrame, table: str, checkpoint: str, initial: DataFrame,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Per (sensor, name) maxima of value and time, upserted into a table keyed by sensor.
+
+    The grouped maxima and each group's latest arrival live in the state
+    store (update mode); a micro-batch carries every changed group, and the
+    group holding a sensor's latest arrival replaces the stored row. The
+    table keeps that arrival in ``_last`` so later batches compare against it.
+    """
+    agg = (stream.groupBy("id", "name")
+           .agg(F.max("value").cast("decimal(10,2)").alias("value"), F.max("ts_ms").alias("time"),
+                F.max(F.struct("ingest_time", "seq")).alias("_last")))
+    cols = ["id", "name", "value", "time", "_last"]
+    schema = "id bigint, name string, value decimal(10,2), time bigint, _last struct<ingest_time:timestamp,seq:bigint>"
+    start = initial.select("id", "name", "value", "time",
+                           F.lit(None).cast("struct<ingest_time:timestamp,seq:bigint>").alias("_last"))
+
+    def merge(cur: DataFrame, b: DataFrame) -> DataFrame:
+        both = cur.select(*cols, F.lit(0).alias("_src")).unionByName(b.select(*cols, F.lit(1).alias("_src")))
+        best = F.max_by(F.struct(*cols), F.struct("_last", "_src"))
+        return both.groupBy("id").agg(best.alias("_r")).select(*[F.col(f"_r.{c}").alias(c) for c in cols])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        ST.merge_batch(batch, batch_id, table, schema, merge, initial=start)
+
+    return _start(agg, checkpoint, handle, trigger)
+
+
+def word_counts(lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Running count of every word over a stream of text lines, kept current in a keyed table.
+
+    Counts live in the state store and each micro-batch replaces the counts
+    of the words it touched; a restart continues from the checkpoint.
+    """
+    from eventlake.plans.rolling import words
+    counts = words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        ST.merge_batch(batch, batch_id, table, "word string, cnt bigint",
+                       lambda cur, b: L.replace_keys(cur, b, ["word"]))
+
+    return _start(counts, checkpoint, handle, trigger)
+
+
 def run_to_end(query: StreamingQuery, timeout_s: int = 300) -> None:
     """Wait for an ``availableNow`` query to drain its input, then stop it."""
     query.awaitTermination(timeout_s)

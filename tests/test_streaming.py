@@ -178,3 +178,33 @@ def test_site_pv_stream_is_replay_safe(spark):
     from eventlake.operators.loads import aggregate_load
     assert not ST.merge_batch(rows, v, table, "siteid int, citycode smallint, username string, pv bigint",
                               lambda c, b: aggregate_load(c, b, ["siteid", "citycode", "username"], ["pv"]))
+
+
+def test_continuous_max_upsert_stream_equals_batch(spark):
+    root = tempfile.mkdtemp(prefix="stream-cmax-")
+    src, table, ckpt = (os.path.join(root, x) for x in ("in", "table", "ckpt"))
+    os.makedirs(src)
+    parts = _readings_parts(3)
+    for i in (0, 1):
+        pq.write_table(parts[i], os.path.join(src, f"part-{i}.parquet"))
+    initial = spark.read.parquet(os.path.join(BASE, "sensor_state.parquet")).select("id", "name", "value", "time")
+    SJ.run_to_end(SJ.continuous_max_upsert(SJ.readings_stream(spark, src, max_files=1), table, ckpt, initial, ONCE))
+    pq.write_table(parts[2], os.path.join(src, "part-2.parquet"))
+    SJ.run_to_end(SJ.continuous_max_upsert(SJ.readings_stream(spark, src, max_files=1), table, ckpt, initial, ONCE))
+    _, got = ST.latest_snapshot(spark, table, "id bigint, name string, value decimal(10,2), time bigint, "
+                                "_last struct<ingest_time:timestamp,seq:bigint>")
+    assert_same(got.drop("_last"), LP.continuous_max_upsert(spark, BASE).toPandas())
+
+
+def test_word_count_stream_equals_batch(spark):
+    from eventlake.plans import rolling as RP
+    root = tempfile.mkdtemp(prefix="stream-words-")
+    src, table, ckpt = (os.path.join(root, x) for x in ("in", "table", "ckpt"))
+    os.makedirs(src)
+    for i, p in enumerate(_parts_of("text_lines", 3)):
+        pq.write_table(p, os.path.join(src, f"part-{i}.parquet"))
+    schema = spark.read.parquet(os.path.join(BASE, "text_lines.parquet")).schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+    SJ.run_to_end(SJ.word_counts(stream, table, ckpt, ONCE))
+    _, got = ST.latest_snapshot(spark, table, "word string, cnt bigint")
+    assert_same(got, RP.batch_word_count(spark, BASE).toPandas())
