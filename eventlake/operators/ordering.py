@@ -7,8 +7,9 @@ data. The scans here cut each key into *chunks* (ranges of the ordering time)
 and compute in two levels:
 
 1. a local window within ``(key, chunk)``, over the full data;
-2. a per-chunk summary (one row per chunk, tiny), scanned with a window over
-   ``key`` ordered by chunk to give each chunk its carry-in from earlier chunks;
+2. a per-chunk summary (one row per chunk, tiny, taken from the same window
+   pass as the chunk totals), scanned with a window over ``key`` ordered by
+   chunk to give each chunk its carry-in from earlier chunks;
 
 then join the carry-in back on ``(key, chunk)``. The big side keeps the hash
 partitioning of its window, so only the summary side moves; adaptive execution
@@ -80,57 +81,53 @@ def running(
     keys = list(keys)
     part = keys + [chunk]
     ordc = _cols(order)
-    ok = order_key(ordc)
     w = Window.partitionBy(*part).orderBy(*ordc)
     wf = w.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    local_cols = {}
-    summary_cols = {}
+    # running value inside the chunk, and the chunk's total, from one window pass
+    local_cols, total_cols = {}, {}
     for name, (kind, e) in aggs.items():
-        if kind == "sum":
-            local_cols[name] = F.sum(e).over(wf)
-            summary_cols[name] = F.sum(e)
-        elif kind == "count":
-            local_cols[name] = F.count(e).over(wf)
-            summary_cols[name] = F.count(e)
-        elif kind in ("max", "min"):
-            fn = F.max if kind == "max" else F.min
-            local_cols[name] = fn(e).over(wf)
-            summary_cols[name] = fn(e)
+        if kind in ("sum", "count", "max", "min"):
+            fn = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}[kind]
+            local_cols[name], total_cols[name] = fn(e).over(wf), fn(e).over(whole)
         elif kind == "first":
             local_cols[name] = F.first(F.struct(e.alias("v"))).over(wf)
-            summary_cols[name] = F.min_by(F.struct(e.alias("v")), ok)
+            total_cols[name] = F.first(F.struct(e.alias("v"))).over(whole)
         elif kind == "last":
             local_cols[name] = F.last(F.struct(e.alias("v"))).over(wf)
-            summary_cols[name] = F.max_by(F.struct(e.alias("v")), ok)
+            total_cols[name] = F.last(F.struct(e.alias("v"))).over(whole)
         elif kind == "last_nonnull":
             local_cols[name] = F.last(e, ignorenulls=True).over(wf)
-            summary_cols[name] = F.max(F.when(e.isNotNull(), F.struct(ok.alias("o"), e.alias("v"))))
+            total_cols[name] = F.last(e, ignorenulls=True).over(whole)
         else:
             raise ValueError(f"unknown running aggregate kind {kind!r}")
 
-    local = df.select("*", *[c.alias(f"_l_{n}") for n, c in local_cols.items()])
+    local = df.select("*", *[c.alias(f"_l_{n}") for n, c in local_cols.items()],
+                      *[c.alias(f"_s_{n}") for n, c in total_cols.items()],
+                      F.row_number().over(w).alias("_chunk_rn"))
 
-    summary = df.groupBy(*part).agg(*[c.alias(f"_s_{n}") for n, c in summary_cols.items()])
+    # one row per chunk carries the chunk totals; no second scan of the input
+    summary = local.filter(F.col("_chunk_rn") == 1).select(*part, *[f"_s_{n}" for n in aggs])
     wc = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(chunk)
     wc = wc.rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []
     for name, (kind, _) in aggs.items():
-        s = F.col(f"_s_{name}")
+        s_ = F.col(f"_s_{name}")
         if kind in ("sum", "count"):
-            c = F.sum(s).over(wc)
+            c = F.sum(s_).over(wc)
         elif kind == "max":
-            c = F.max(s).over(wc)
+            c = F.max(s_).over(wc)
         elif kind == "min":
-            c = F.min(s).over(wc)
+            c = F.min(s_).over(wc)
         elif kind == "first":
-            c = F.first(s).over(wc)
+            c = F.first(s_).over(wc)
         else:
-            c = F.last(s, ignorenulls=True).over(wc)
+            c = F.last(s_, ignorenulls=True).over(wc)
         carry_cols.append(c.alias(f"_c_{name}"))
     carry = summary.select(*part, *carry_cols)
 
-    out = local.join(carry, on=part, how="left")
+    out = local.drop(*[f"_s_{n}" for n in aggs], "_chunk_rn").join(carry, on=part, how="left")
     finals = {}
     for name, (kind, _) in aggs.items():
         lc, cc = F.col(f"_l_{name}"), F.col(f"_c_{name}")
@@ -147,7 +144,7 @@ def running(
         elif kind == "last":
             finals[name] = F.coalesce(lc, cc)["v"]
         else:
-            finals[name] = F.coalesce(lc, cc["v"])
+            finals[name] = F.coalesce(lc, cc)
     drop = [f"_l_{n}" for n in aggs] + [f"_c_{n}" for n in aggs]
     return out.select(*[c for c in out.columns if c not in drop],
                       *[c.alias(n) for n, c in finals.items()])
