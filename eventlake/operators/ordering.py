@@ -158,11 +158,14 @@ def preceding_rows(
     fields: dict[str, Column],
     out: str = "_prev",
     chunk: str = CHUNK,
+    position: str | None = None,
 ) -> DataFrame:
     """Add ``out``: the up to ``k`` rows before each row of its key, oldest first.
 
     Each element is a struct of ``fields``. Rows from earlier chunks are found
     through the last ``k`` rows of each chunk, so no chunk is ever collected.
+    With ``position``, also add the row's 1-based position within its key
+    (chunk sizes travel with the tails, so this costs no extra pass).
     """
     keys = list(keys)
     part = keys + [chunk]
@@ -177,10 +180,12 @@ def preceding_rows(
         row.alias("__row"),
     )
     tails = (local.filter(F.col("__rn") > F.col("__n") - k)
-             .groupBy(*part).agg(F.sort_array(F.collect_list("__row")).alias("__tail")))
+             .groupBy(*part).agg(F.sort_array(F.collect_list("__row")).alias("__tail"),
+                                 F.first("__n").alias("__size")))
     wc = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(chunk)
     flat = F.flatten(F.collect_list("__tail").over(wc.rowsBetween(-k, -1)))
-    carry = tails.select(*part, flat.alias("__ct"))
+    before = F.coalesce(F.sum("__size").over(wc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    carry = tails.select(*part, flat.alias("__ct"), before.alias("__before"))
     j = local.join(carry, on=part, how="left")
     ct = F.coalesce(F.col("__ct"), F.array().cast(j.schema["__lp"].dataType))
     need = F.lit(k) - F.size("__lp")
@@ -188,7 +193,8 @@ def preceding_rows(
     take = F.least(need, F.size(ct))
     prev = F.concat(F.slice(ct, start, F.greatest(take, F.lit(0))), F.col("__lp"))
     prev = F.transform(prev, lambda r: r.dropFields("_o"))
-    return j.select(*[c for c in df.columns], prev.alias(out))
+    extra = [(F.col("__before") + F.col("__rn")).alias(position)] if position else []
+    return j.select(*[c for c in df.columns], prev.alias(out), *extra)
 
 
 def following_rows(

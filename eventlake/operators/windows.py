@@ -119,13 +119,12 @@ def sliding_count_window(df: DataFrame, keys: Sequence[str], order: Sequence[Col
     """At every ``slide``-th row of a key, the mean of the non-null values of its last ``size`` rows."""
     keys = list(keys)
     d = df.withColumn(O.CHUNK, O.time_chunk(chunk_ms_col))
-    d = O.running(d, keys, order, {"_rn": ("count", F.lit(1))})
-    d = O.preceding_rows(d, keys, order, size - 1, {"v": F.col(value)})
+    d = O.preceding_rows(d, keys, order, size - 1, {"v": F.col(value)}, position="_rn")
     vals = F.concat(F.transform("_prev", lambda r: r["v"]), F.array(F.col(value)))
     nn = F.filter(vals, lambda v: v.isNotNull())
     avg = F.when(F.size(nn) > 0, F.aggregate(nn, F.lit(0.0), lambda a, v: a + v) / F.size(nn))
     return (d.filter(F.col("_rn") % slide == 0)
-            .select("*", avg.alias("avg_value")).drop("_prev", O.CHUNK))
+            .select("*", avg.alias("avg_value")).drop("_prev", "_rn", O.CHUNK))
 
 
 def complete_groups(batches: Iterator[pd.DataFrame], keys: Sequence[str]) -> Iterator[pd.DataFrame]:
