@@ -172,9 +172,10 @@ def preceding_rows(
     ordc = _cols(order)
     row = F.struct(order_key(ordc).alias("_o"), *[e.alias(n) for n, e in fields.items()])
     w = Window.partitionBy(*part).orderBy(*ordc)
+    # the i-th previous row inside the chunk is a plain lag; no per-row arrays
     local = df.select(
         "*",
-        F.collect_list(row).over(w.rowsBetween(-k, -1)).alias("__lp"),
+        *[F.lag(row, i).over(w).alias(f"__lag{i}") for i in range(1, k + 1)],
         F.row_number().over(w).alias("__rn"),
         F.count(F.lit(1)).over(Window.partitionBy(*part)).alias("__n"),
         row.alias("__row"),
@@ -187,12 +188,15 @@ def preceding_rows(
     before = F.coalesce(F.sum("__size").over(wc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     carry = tails.select(*part, flat.alias("__ct"), before.alias("__before"))
     j = local.join(carry, on=part, how="left")
-    ct = F.coalesce(F.col("__ct"), F.array().cast(j.schema["__lp"].dataType))
-    need = F.lit(k) - F.size("__lp")
-    start = F.greatest(F.size(ct) - need + 1, F.lit(1))
-    take = F.least(need, F.size(ct))
-    prev = F.concat(F.slice(ct, start, F.greatest(take, F.lit(0))), F.col("__lp"))
-    prev = F.transform(prev, lambda r: r.dropFields("_o"))
+    ct = F.col("__ct")
+    rn = F.col("__rn")
+    # i-th previous row: a lag inside the chunk, else counted back from the end of the carried tail
+    prevs = []
+    for i in range(k, 0, -1):
+        from_tail = F.when(F.size(ct) - (F.lit(i) - rn + 1) >= 0,
+                           F.get(ct, F.size(ct) - (F.lit(i) - rn + 1)))
+        prevs.append(F.when(rn > i, F.col(f"__lag{i}")).otherwise(from_tail))
+    prev = F.filter(F.array(*prevs), lambda r: r.isNotNull())
     extra = [(F.col("__before") + F.col("__rn")).alias(position)] if position else []
     return j.select(*[c for c in df.columns], prev.alias(out), *extra)
 
