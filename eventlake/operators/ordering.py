@@ -41,6 +41,38 @@ def time_chunk(ms: Column, width_ms: int = DEFAULT_CHUNK_MS, reverse: bool = Fal
     return -c if reverse else c
 
 
+TARGET_CHUNK_ROWS = 2_000_000
+_WIDTHS: dict[tuple, int] = {}
+
+
+def chunk_width_ms(df: DataFrame, keys: Sequence[str], ms: Column, target_rows: int | None = None,
+                   cache_key: tuple | None = None) -> int:
+    """A chunk width (ms) that keeps the busiest key's chunks near ``target_rows`` rows.
+
+    One narrow aggregate (rows of the busiest key, first and last time)
+    sizes the chunks: ``span * target_rows / busiest``. Inputs whose busiest
+    key fits in one chunk get a single chunk per key. With ``cache_key`` the
+    width is remembered for the session, so jobs over the same table size
+    their chunks once.
+    """
+    target_rows = target_rows or TARGET_CHUNK_ROWS
+    cache_key = (*cache_key, target_rows) if cache_key is not None else None
+    if cache_key is not None and cache_key in _WIDTHS:
+        return _WIDTHS[cache_key]
+    d = df.select(*keys, ms.alias("_ms"))
+    per_key = (d.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("_ms").alias("lo"), F.max("_ms").alias("hi"))
+               if keys else d.agg(F.count(F.lit(1)).alias("n"), F.min("_ms").alias("lo"), F.max("_ms").alias("hi")))
+    busiest, lo, hi = per_key.agg(F.max("n"), F.min("lo"), F.max("hi")).first()
+    if not busiest or lo is None:
+        width = DEFAULT_CHUNK_MS
+    else:
+        span = int(hi - lo) + 1
+        width = span + 1 if busiest <= target_rows else max(1, span * target_rows // int(busiest))
+    if cache_key is not None:
+        _WIDTHS[cache_key] = width
+    return width
+
+
 def ts_millis(ts: Column | str) -> Column:
     """Epoch milliseconds of a TIMESTAMP column (for chunking by arrival time)."""
     t = F.col(ts) if isinstance(ts, str) else ts

@@ -126,7 +126,7 @@ class PeriodicCountFold(Fold):
         return out
 
 
-def periodic_count(df: DataFrame, key: str, period_ms: int = 5000) -> DataFrame:
+def periodic_count(df: DataFrame, key: str, period_ms: int = 5000, chunk_ms: int = O.DEFAULT_CHUNK_MS) -> DataFrame:
     """Report each key's cumulative row count ``period_ms - 1`` after a row arms a timer.
 
     A row arriving while no timer is armed arms one; the firing counts the
@@ -135,7 +135,7 @@ def periodic_count(df: DataFrame, key: str, period_ms: int = 5000) -> DataFrame:
     are cut there into independent segments.
     """
     order = [F.col("ts_ms"), F.col("seq")]
-    d = segments(df.select(key, "seq", "ts_ms"), key, order, "ts_ms", period_ms - 1,
+    d = segments(df.select(key, "seq", "ts_ms"), key, order, "ts_ms", period_ms - 1, chunk_ms=chunk_ms,
                  before={"_rn0": ("count", F.lit(1))})
     d = d.withColumn("rn", F.col("_rn0") + 1).drop("_rn0")
     return sorted_scan(d, [key, "segment"], ["ts_ms", "seq"],
@@ -174,7 +174,8 @@ class RisingFold(Fold):
         return out
 
 
-def rising_alerts(df: DataFrame, key: str, duration_ms: int = 10_000, start: float = 0.0) -> DataFrame:
+def rising_alerts(df: DataFrame, key: str, duration_ms: int = 10_000, start: float = 0.0,
+                  chunk_ms: int = O.DEFAULT_CHUNK_MS) -> DataFrame:
     """Alert when a key's values keep rising for ``duration_ms``.
 
     Null values are skipped. The comparison state starts at ``start``. A gap
@@ -184,7 +185,7 @@ def rising_alerts(df: DataFrame, key: str, duration_ms: int = 10_000, start: flo
     """
     order = [F.col("ts_ms"), F.col("seq")]
     d = df.select(key, "seq", "ts_ms", "value").filter(F.col("value").isNotNull())
-    d = segments(d, key, order, "ts_ms", duration_ms, carry={"_prev": F.col("value")})
+    d = segments(d, key, order, "ts_ms", duration_ms, chunk_ms=chunk_ms, carry={"_prev": F.col("value")})
     return sorted_scan(d, [key, "segment"], ["ts_ms", "seq"],
                        lambda: RisingFold(key, duration_ms, start),
                        f"{key} bigint, fire_ms bigint, value double")

@@ -45,7 +45,8 @@ def sliding_aggregate(df: DataFrame, keys: Sequence[str], ts_ms: str, size: str,
 
 
 def session_aggregate(df: DataFrame, keys: Sequence[str], ts_ms: str, gap_ms: int,
-                      aggs: Sequence[Column], tiebreak: str = "seq") -> DataFrame:
+                      aggs: Sequence[Column], tiebreak: str = "seq",
+                      width_ms: int = O.DEFAULT_CHUNK_MS) -> DataFrame:
     """Sessions per key: a new session starts where the gap exceeds ``gap_ms``.
 
     Batch form as gaps and islands over a chunked scan (a hot key is never
@@ -57,7 +58,7 @@ def session_aggregate(df: DataFrame, keys: Sequence[str], ts_ms: str, gap_ms: in
     """
     keys = list(keys)
     order = [F.col(ts_ms), F.col(tiebreak)]
-    d = df.withColumn(O.CHUNK, O.time_chunk(F.col(ts_ms)))
+    d = df.withColumn(O.CHUNK, O.time_chunk(F.col(ts_ms), width_ms))
     d = O.running(d, keys, order, {"_prev_ts": ("last", F.col(ts_ms))}, exclusive=True)
     d = d.withColumn("_start", F.when(F.col("_prev_ts").isNull()
                                       | (F.col(ts_ms) - F.col("_prev_ts") > gap_ms), 1).otherwise(0))
@@ -96,17 +97,18 @@ def cumulative_aggregate(df: DataFrame, keys: Sequence[str], ts_ms: str, step_ms
 
 
 def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                chunk_ms_col: Column, out: str = "rn") -> DataFrame:
+                chunk_ms_col: Column, out: str = "rn", width_ms: int = O.DEFAULT_CHUNK_MS) -> DataFrame:
     """1-based position of each row within its key, by a chunked scan."""
-    d = df.withColumn(O.CHUNK, O.time_chunk(chunk_ms_col))
+    d = df.withColumn(O.CHUNK, O.time_chunk(chunk_ms_col, width_ms))
     return O.running(d, keys, order, {out: ("count", F.lit(1))}).drop(O.CHUNK)
 
 
 def count_window(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                 chunk_ms_col: Column, size: int, aggs: Sequence[Column]) -> DataFrame:
+                 chunk_ms_col: Column, size: int, aggs: Sequence[Column],
+                 width_ms: int = O.DEFAULT_CHUNK_MS) -> DataFrame:
     """One result per ``size`` consecutive rows of a key; an incomplete tail never fires."""
     keys = list(keys)
-    d = row_numbers(df, keys, order, chunk_ms_col, "_rn")
+    d = row_numbers(df, keys, order, chunk_ms_col, "_rn", width_ms)
     d = d.withColumn("window_no", F.floor((F.col("_rn") - 1) / size).cast("bigint") + 1)
     return (d.groupBy(*keys, "window_no")
             .agg(F.count(F.lit(1)).alias("_size"), *aggs)
@@ -115,10 +117,10 @@ def count_window(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
 def sliding_count_window(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                          chunk_ms_col: Column, value: str, size: int = 10, slide: int = 2,
-                         ) -> DataFrame:
+                         width_ms: int = O.DEFAULT_CHUNK_MS) -> DataFrame:
     """At every ``slide``-th row of a key, the mean of the non-null values of its last ``size`` rows."""
     keys = list(keys)
-    d = df.withColumn(O.CHUNK, O.time_chunk(chunk_ms_col))
+    d = df.withColumn(O.CHUNK, O.time_chunk(chunk_ms_col, width_ms))
     d = O.preceding_rows(d, keys, order, size - 1, {"v": F.col(value)}, position="_rn")
     vals = F.concat(F.transform("_prev", lambda r: r["v"]), F.array(F.col(value)))
     nn = F.filter(vals, lambda v: v.isNotNull())

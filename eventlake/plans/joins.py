@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators import joins as J
+from eventlake.plans.chunks import event_width
 from eventlake.sources.tables import READINGS, SENSOR_STATE, SUB_READINGS, THRESHOLDS, read_table
 
 
@@ -125,7 +126,9 @@ def timed_master_detail(spark: SparkSession, base: str) -> DataFrame:
     """Collect sub-readings under the latest reading of a sensor; emit them when a 5 s timer fires."""
     m = read_table(spark, base, READINGS).select("seq", "id", "ts_ms")
     d = read_table(spark, base, SUB_READINGS).select("seq", "id", "ts_ms")
-    return J.timed_master_detail(m, d, "id", 5000).select("id", "fire_ms", "master_seq", "detail_seqs")
+    # rows of both inputs and their timers share the chunks: a third of the readings' width
+    width = max(1, event_width(spark, base) // 3)
+    return J.timed_master_detail(m, d, "id", 5000, chunk_ms=width).select("id", "fire_ms", "master_seq", "detail_seqs")
 
 
 TIMED_MASTER_DETAIL_SQL = """

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlake.operators import windows as W
+from eventlake.plans.chunks import arrival_width
 from eventlake.sources.tables import READINGS, read_table
 
 SIZE_MS = 10_000
@@ -24,8 +25,13 @@ DELAY_MS = 2_000
 LATENESS_MS = 3_000
 
 
-def with_watermark_seen(spark: SparkSession, base: str, chunk_ms: int = 600_000) -> DataFrame:
-    """Readings with ``wm`` (the watermark at arrival), ``ws``/``we`` (10 s window bounds, epoch ms)."""
+def with_watermark_seen(spark: SparkSession, base: str, chunk_ms: int | None = None) -> DataFrame:
+    """Readings with ``wm`` (the watermark at arrival), ``ws``/``we`` (10 s window bounds, epoch ms).
+
+    The watermark is a global running maximum; its arrival chunks are sized
+    from the table unless ``chunk_ms`` is given.
+    """
+    chunk_ms = chunk_ms or arrival_width(spark, base, key=None)
     r = read_table(spark, base, READINGS).select("seq", "id", "value", "ts_ms", "ingest_time")
     d = W.arrival_watermark(r, "ts_ms", [F.col("ingest_time"), F.col("seq")],
                             F.floor(F.unix_micros("ingest_time") / 1000), DELAY_MS, "wm", chunk_ms)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.text import double_text
 from eventlake.operators import loads as L
 from eventlake.operators import rolling as R
+from eventlake.plans.chunks import arrival_ms, derived_width
 from eventlake.sources.tables import READINGS, SENSOR_STATE, read_table
 
 TABLE_COLS = ["id", "name", "value", "time"]
@@ -153,8 +154,8 @@ def batched_delivery(spark: SparkSession, base: str, size: int = 10, shards: int
     """
     r = read_table(spark, base, READINGS).select("seq", "id", "ingest_time")
     r = r.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
-    n = R.running_count(r, ["shard"], [F.col("ingest_time"), F.col("seq")],
-                        F.floor(F.unix_micros("ingest_time") / 1000), out="_n", width_ms=600_000)
+    width = derived_width(r, ["shard"], arrival_ms(), (base, READINGS, "shard", shards))
+    n = R.running_count(r, ["shard"], [F.col("ingest_time"), F.col("seq")], arrival_ms(), out="_n", width_ms=width)
     return n.select("seq", "id", "shard",
                     F.floor((F.col("_n") - 1) / size).cast("bigint").alias("group_no"),
                     ((F.col("_n") - 1) % size + 1).cast("int").alias("pos_in_group"))

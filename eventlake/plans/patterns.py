@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventlake.operators import ordering as O
 from eventlake.operators import patterns as PT
+from eventlake.plans.chunks import event_width
 from eventlake.sources.tables import READINGS, read_table
 
 WITHIN_MS = 10_000
@@ -36,7 +37,8 @@ def spike_pattern_matches(spark: SparkSession, base: str) -> DataFrame:
         ("c", lambda m: m["c"]["value"] > HIGH),
         ("d", lambda m: m["d"]["value"] < LOW),
     ]
-    m = PT.match_strict(_readings(spark, base), "id", _order(), "ts_ms", ["seq", "value"], steps, WITHIN_MS)
+    m = PT.match_strict(_readings(spark, base), "id", _order(), "ts_ms", ["seq", "value"], steps, WITHIN_MS,
+                        chunk_ms=event_width(spark, base))
     return m.select("id", F.col("a.seq").alias("start_seq"), F.col("a.value").alias("start_value"),
                     F.col("b.value").alias("first_spike"), F.lit(2).alias("spikes"),
                     F.col("d.value").alias("end_value"), F.col("a.ts_ms").alias("start_ms"),
@@ -65,7 +67,8 @@ def timed_out_spikes(spark: SparkSession, base: str) -> DataFrame:
     A partial match that a wrong row in time interrupts is discarded, and one
     completed in time is a full match; neither is reported.
     """
-    d = PT.next_rows(_readings(spark, base), "id", _order_desc(), "ts_ms", 3, ["value", "ts_ms"])
+    d = PT.next_rows(_readings(spark, base), "id", _order_desc(), "ts_ms", 3, ["value", "ts_ms"],
+                     chunk_ms=event_width(spark, base))
     limit = F.col("ts_ms") + WITHIN_MS
     n1, n2, n3 = (F.get(F.col("_next"), i) for i in range(3))
 
@@ -99,9 +102,10 @@ def relaxed_spike_matches(spark: SparkSession, base: str) -> DataFrame:
     """For each normal reading: the next spike after it, then the next normal reading after that, within 10 s."""
     r = _readings(spark, base)
     pos = F.struct(F.col("ts_ms").alias("t"), F.col("seq").alias("s"))
-    d = PT.first_after(r, "id", _order_desc(), "ts_ms", {"_nl": F.when(F.col("value") < LOW, pos)})
+    width = event_width(spark, base)
+    d = PT.first_after(r, "id", _order_desc(), "ts_ms", {"_nl": F.when(F.col("value") < LOW, pos)}, width)
     spike = F.when(F.col("value") > HIGH, F.struct(F.col("seq").alias("b"), F.col("_nl").alias("c")))
-    d = PT.first_after(d, "id", _order_desc(), "ts_ms", {"_x": spike})
+    d = PT.first_after(d, "id", _order_desc(), "ts_ms", {"_x": spike}, width)
     m = d.filter((F.col("value") < LOW) & F.col("_x.c").isNotNull()
                  & (F.col("_x.c.t") - F.col("ts_ms") < WITHIN_MS))
     return m.select("id", F.col("seq").alias("start_seq"), F.col("_x.b").alias("spike_seq"),
@@ -145,7 +149,8 @@ WHERE a.value < 50 AND b.value > 100 AND c.value < 50
 
 def absence_matches(spark: SparkSession, base: str) -> DataFrame:
     """Spikes not immediately followed by a return below 50 (a null next value is not below 50)."""
-    d = PT.next_rows(_readings(spark, base), "id", _order_desc(), "ts_ms", 1, ["seq", "value"])
+    d = PT.next_rows(_readings(spark, base), "id", _order_desc(), "ts_ms", 1, ["seq", "value"],
+                     chunk_ms=event_width(spark, base))
     n = F.get(F.col("_next"), 0)
     cond = (F.col("value") > HIGH) & n.isNotNull() & ~F.coalesce(n["value"] < LOW, F.lit(False))
     return d.filter(cond).select("id", "seq", "value", n["seq"].alias("next_seq"),
@@ -162,7 +167,7 @@ def repeated_spikes(spark: SparkSession, base: str) -> DataFrame:
     """Runs of two or more consecutive spikes of a sensor (gaps and islands over a chunked count)."""
     r = _readings(spark, base)
     spike = F.coalesce(F.col("value") > HIGH, F.lit(False))
-    d = r.withColumn(O.CHUNK, O.time_chunk(F.col("ts_ms")))
+    d = r.withColumn(O.CHUNK, O.time_chunk(F.col("ts_ms"), event_width(spark, base)))
     d = O.running(d, ["id"], _order(), {"_island": ("count", F.when(~spike, F.lit(1)))})
     pos = F.struct("ts_ms", "seq")
     g = (d.filter(spike).groupBy("id", "_island")
@@ -201,7 +206,8 @@ def conditional_matches(spark: SparkSession, base: str) -> DataFrame:
         ("c", lambda m: (m["c"]["value"] < m["b"]["value"] / 2)
          & ((m["c"]["value"] < LOW) | (m["c"]["ts_ms"] - m["b"]["ts_ms"] >= 1000))),
     ]
-    m = PT.match_strict(_readings(spark, base), "id", _order(), "ts_ms", ["seq", "value"], steps, WITHIN_MS)
+    m = PT.match_strict(_readings(spark, base), "id", _order(), "ts_ms", ["seq", "value"], steps, WITHIN_MS,
+                        chunk_ms=event_width(spark, base))
     return m.select("id", F.col("a.seq").alias("start_seq"), F.col("b.seq").alias("mid_seq"),
                     F.col("c.seq").alias("end_seq"), F.col("a.value").alias("start_value"),
                     F.col("b.value").alias("mid_value"), F.col("c.value").alias("end_value"))
@@ -228,6 +234,6 @@ def skip_strategies(spark: SparkSession, base: str) -> DataFrame:
         "id", F.col("a_t").alias("start_t"), F.col("a_s").alias("start_s"),
         F.col("b_t").alias("spike_t"), F.col("b_s").alias("spike_s"),
         F.col("c_t").alias("end_t"), F.col("c_s").alias("end_s"))
-    out = PT.skip_matches_by(m, "id", list(PT.SKIP_STRATEGIES), anchor="spike")
+    out = PT.skip_matches_by(m, "id", list(PT.SKIP_STRATEGIES), anchor="spike", chunk_ms=event_width(spark, base))
     return out.select("strategy", "id", F.col("start_s").alias("start_seq"),
                       F.col("spike_s").alias("spike_seq"), F.col("end_s").alias("end_seq"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.text import java_split
 from eventlake.operators import rolling as R
+from eventlake.plans.chunks import arrival_width, derived_width, event_width
 from eventlake.sources.tables import READINGS, TEXT_LINES, read_table
 
 
@@ -34,7 +35,7 @@ def rolling_max(spark: SparkSession, base: str) -> DataFrame:
     """Running maximum per sensor at every reading; name and ts_ms from the sensor's first reading."""
     r = read_table(spark, base, READINGS).select("seq", "id", "name", "ts_ms", "value", "ingest_time")
     out = R.rolling_aggregate(r, "id", arrival(), arrival_ms(), "value", "max",
-                              keep_first=["name", "ts_ms"])
+                              keep_first=["name", "ts_ms"], width_ms=arrival_width(spark, base))
     return out.select("seq", "id", "name", "ts_ms", "max_value")
 
 
@@ -51,7 +52,8 @@ def rolling_max_row(spark: SparkSession, base: str) -> DataFrame:
     r = read_table(spark, base, READINGS).select("seq", "id", "name", "ts_ms", "value", "ingest_time")
     out = R.rolling_extreme_row(r, "id", arrival(), arrival_ms(), "value",
                                 ["seq", "name", "value", "ts_ms"],
-                                tie_order=[F.unix_micros("ingest_time"), F.col("seq")], ties="last")
+                                tie_order=[F.unix_micros("ingest_time"), F.col("seq")], ties="last",
+                                width_ms=arrival_width(spark, base))
     return out.select("seq", "id", F.col("best.seq").alias("max_seq"), F.col("best.name").alias("max_name"),
                       F.col("best.value").alias("max_value"), F.col("best.ts_ms").alias("max_ts_ms"))
 
@@ -71,7 +73,8 @@ SELECT seq, id, best.s AS max_seq, best.name AS max_name, best.v AS max_value, b
 def rolling_reduce(spark: SparkSession, base: str) -> DataFrame:
     """At every reading, the sensor's highest value so far with the newest reading's name and time."""
     r = read_table(spark, base, READINGS).select("seq", "id", "name", "ts_ms", "value", "ingest_time")
-    out = R.rolling_aggregate(r, "id", arrival(), arrival_ms(), "value", "max", out="max_so_far")
+    out = R.rolling_aggregate(r, "id", arrival(), arrival_ms(), "value", "max", out="max_so_far",
+                              width_ms=arrival_width(spark, base))
     return out.select("seq", "id", "name", "ts_ms", F.col("max_so_far").alias("value"))
 
 
@@ -86,7 +89,9 @@ def running_leader(spark: SparkSession, base: str) -> DataFrame:
     """After every reading, the sensor with the most readings so far; the first to reach a count leads."""
     r = read_table(spark, base, READINGS).select("seq", "id", "ingest_time")
     out = R.running_leader(r, "id", arrival(), arrival_ms(),
-                           tie=[F.unix_micros("ingest_time"), F.col("seq")])
+                           tie=[F.unix_micros("ingest_time"), F.col("seq")],
+                           key_width_ms=arrival_width(spark, base),
+                           global_width_ms=arrival_width(spark, base, key=None))
     return out.select("seq", "leader_id", "leader_cnt")
 
 
@@ -109,7 +114,8 @@ def running_row_count(spark: SparkSession, base: str) -> DataFrame:
     locally and adds the sizes of all earlier chunks.
     """
     r = read_table(spark, base, READINGS).select("seq", "ingest_time")
-    return R.running_count(r, [], arrival(), arrival_ms(), width_ms=600_000).select("seq", "cnt")
+    return R.running_count(r, [], arrival(), arrival_ms(),
+                           width_ms=arrival_width(spark, base, key=None)).select("seq", "cnt")
 
 
 RUNNING_ROW_COUNT_SQL = """
@@ -120,7 +126,8 @@ SELECT seq, row_number() OVER (ORDER BY ingest_time, seq) AS cnt FROM readings
 def aggregate_changelog(spark: SparkSession, base: str) -> DataFrame:
     """The per-sensor running maximum as a change log of ``+I`` and ``-U``/``+U`` pairs."""
     r = read_table(spark, base, READINGS).select("seq", "id", "value", "ingest_time")
-    out = R.aggregate_changelog(r, "id", arrival(), arrival_ms(), "value", keep=["seq", "id"])
+    out = R.aggregate_changelog(r, "id", arrival(), arrival_ms(), "value", keep=["seq", "id"],
+                                width_ms=arrival_width(spark, base))
     return out.select("seq", "id", "op", "max_value")
 
 
@@ -140,7 +147,8 @@ UNION ALL SELECT seq, id, '+U', value FROM p WHERE value > prev
 def moving_average(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor, the mean of each reading and its three predecessors in event time."""
     r = read_table(spark, base, READINGS).select("seq", "id", "ts_ms", "value")
-    out = R.moving_average(r, "id", event_order(), F.col("ts_ms"), "value", preceding=3)
+    out = R.moving_average(r, "id", event_order(), F.col("ts_ms"), "value", preceding=3,
+                           width_ms=event_width(spark, base))
     return out.select("seq", "id", "ts_ms", "avg_value")
 
 
@@ -156,7 +164,8 @@ FROM readings
 def ttl_counter(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor running count that restarts at one once 5 s passed since the previous arrival."""
     r = read_table(spark, base, READINGS).select("seq", "id", "ingest_time")
-    out = R.ttl_counter(r, "id", arrival(), arrival_ms(), F.unix_micros("ingest_time"), 5_000_000)
+    out = R.ttl_counter(r, "id", arrival(), arrival_ms(), F.unix_micros("ingest_time"), 5_000_000,
+                        width_ms=arrival_width(spark, base))
     return out.select("seq", "id", "cnt")
 
 
@@ -181,7 +190,8 @@ def keyed_profile(spark: SparkSession, base: str) -> DataFrame:
     the number of distinct labels a keyed label map would hold.
     """
     r = read_table(spark, base, READINGS).select("seq", "id", "value", "ingest_time")
-    counted = R.ttl_counter(r, "id", arrival(), arrival_ms(), F.unix_micros("ingest_time"), 5_000_000)
+    counted = R.ttl_counter(r, "id", arrival(), arrival_ms(), F.unix_micros("ingest_time"), 5_000_000,
+                            width_ms=arrival_width(spark, base))
     best = F.max(F.when(F.col("value").isNotNull(),
                         F.struct("value", F.unix_micros("ingest_time").alias("t"), "seq")))
     return (counted.groupBy("id")
@@ -203,7 +213,8 @@ FROM readings r JOIN t USING (seq) GROUP BY r.id
 def jump_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Alert when consecutive non-null readings of a sensor differ by more than 10."""
     r = read_table(spark, base, READINGS).select("seq", "id", "value", "ingest_time")
-    out = R.previous_nonnull_alerts(r, "id", arrival(), arrival_ms(), "value", 10.0)
+    out = R.previous_nonnull_alerts(r, "id", arrival(), arrival_ms(), "value", 10.0,
+                                    width_ms=arrival_width(spark, base))
     return out.select("seq", "id", "prev_value", "value")
 
 
@@ -248,14 +259,16 @@ w AS (
 BATCH_WORD_COUNT_SQL = "WITH " + WORDS_CTE + " SELECT word, count(*) AS cnt FROM occ GROUP BY word"
 
 
-def streaming_word_count(spark: SparkSession, base: str, chunk_lines: int = 1000) -> DataFrame:
+def streaming_word_count(spark: SparkSession, base: str, chunk_lines: int | None = None) -> DataFrame:
     """At every word occurrence, the number of occurrences of that word so far in (line_id, pos) order.
 
-    Words are keys of a chunked running count over ranges of ``chunk_lines``
-    line ids, so a very frequent word is spread over many tasks.
+    Words are keys of a chunked running count over ranges of line ids (sized
+    from the most frequent word unless ``chunk_lines`` is given), so a very
+    frequent word is spread over many tasks.
     """
     t = read_table(spark, base, TEXT_LINES).select("line_id", "line")
     w = words(t)
+    chunk_lines = chunk_lines or derived_width(w, ["word"], F.col("line_id"), (base, TEXT_LINES, "word"))
     out = R.running_count(w, ["word"], [F.col("line_id"), F.col("pos")], F.col("line_id"),
                           width_ms=chunk_lines)
     return out.select("line_id", "pos", "word", "cnt")

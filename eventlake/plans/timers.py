@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.operators import timers as TM
+from eventlake.plans.chunks import event_width
 from eventlake.sources.tables import READINGS, read_table
 
 
@@ -24,7 +25,7 @@ SELECT DISTINCT 'marker', NULL::BIGINT, id, ts_ms + 3000, 123.0 FROM readings
 def periodic_count(spark: SparkSession, base: str) -> DataFrame:
     """Each sensor's cumulative reading count reported when a timer armed 5 s earlier fires."""
     r = read_table(spark, base, READINGS).select("seq", "id", "ts_ms")
-    return TM.periodic_count(r, "id", 5000)
+    return TM.periodic_count(r, "id", 5000, chunk_ms=event_width(spark, base))
 
 
 PERIODIC_COUNT_SQL = """
@@ -43,4 +44,4 @@ FROM t
 def rising_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Alert when a sensor's readings keep rising for 10 s; the first reading counts as a rise from 0."""
     r = read_table(spark, base, READINGS).select("seq", "id", "ts_ms", "value")
-    return TM.rising_alerts(r, "id", 10_000, 0.0)
+    return TM.rising_alerts(r, "id", 10_000, 0.0, chunk_ms=event_width(spark, base))

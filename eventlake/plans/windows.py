@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlake.operators import windows as W
+from eventlake.plans.chunks import arrival_width, event_width
 from eventlake.sources.tables import READINGS, read_table
 
 # ---------------------------------------------------------------- top sensors per window
@@ -107,7 +108,8 @@ def session_window_stats(spark: SparkSession, base: str) -> DataFrame:
     r = read_table(spark, base, READINGS).select("seq", "id", "ts_ms", "value")
     return W.session_aggregate(
         r, ["id"], "ts_ms", 5000,
-        [F.count(F.lit(1)).alias("cnt"), F.sum("value").alias("sum_value")])
+        [F.count(F.lit(1)).alias("cnt"), F.sum("value").alias("sum_value")],
+        width_ms=event_width(spark, base))
 
 
 SESSION_WINDOW_STATS_SQL = """
@@ -157,7 +159,8 @@ def count_window_stats(spark: SparkSession, base: str) -> DataFrame:
     return W.count_window(
         r, ["id"], order, F.floor(F.unix_micros("ingest_time") / 1000), 10,
         [F.min_by("seq", arrival).alias("first_seq"), F.max_by("seq", arrival).alias("last_seq"),
-         F.sum("value").alias("sum_value"), F.max("value").alias("max_value")])
+         F.sum("value").alias("sum_value"), F.max("value").alias("max_value")],
+        width_ms=arrival_width(spark, base))
 
 
 COUNT_WINDOW_STATS_SQL = """
@@ -179,7 +182,8 @@ def sliding_count_avg(spark: SparkSession, base: str) -> DataFrame:
     r = read_table(spark, base, READINGS).select("seq", "id", "value", "ingest_time")
     out = W.sliding_count_window(
         r, ["id"], [F.col("ingest_time"), F.col("seq")],
-        F.floor(F.unix_micros("ingest_time") / 1000), "value", size=10, slide=2)
+        F.floor(F.unix_micros("ingest_time") / 1000), "value", size=10, slide=2,
+        width_ms=arrival_width(spark, base))
     return out.select("seq", "id", "avg_value")
 
 
