@@ -42,6 +42,7 @@ def time_chunk(ms: Column, width_ms: int = DEFAULT_CHUNK_MS, reverse: bool = Fal
 
 
 TARGET_CHUNK_ROWS = 2_000_000
+GLOBAL_MIN_CHUNKS = 64
 _WIDTHS: dict[tuple, int] = {}
 
 
@@ -51,9 +52,10 @@ def chunk_width_ms(df: DataFrame, keys: Sequence[str], ms: Column, target_rows:
 
     One narrow aggregate (rows of the busiest key, first and last time)
     sizes the chunks: ``span * target_rows / busiest``. Inputs whose busiest
-    key fits in one chunk get a single chunk per key. With ``cache_key`` the
-    width is remembered for the session, so jobs over the same table size
-    their chunks once.
+    key fits in one chunk get a single chunk per key. A scan over all rows
+    (no keys) keeps at least ``GLOBAL_MIN_CHUNKS`` chunks so it stays
+    parallel. With ``cache_key`` the width is remembered for the session, so
+    jobs over the same table size their chunks once.
     """
     target_rows = target_rows or TARGET_CHUNK_ROWS
     cache_key = (*cache_key, target_rows) if cache_key is not None else None
@@ -68,6 +70,8 @@ def chunk_width_ms(df: DataFrame, keys: Sequence[str], ms: Column, target_rows:
     else:
         span = int(hi - lo) + 1
         width = span + 1 if busiest <= target_rows else max(1, span * target_rows // int(busiest))
+        if not keys:
+            width = max(1, min(width, span // GLOBAL_MIN_CHUNKS))
     if cache_key is not None:
         _WIDTHS[cache_key] = width
     return width
