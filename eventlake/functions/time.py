@@ -18,33 +18,3 @@ def millis_ts(ms: Column | str) -> Column:
 def seconds_ts(ms: Column | str) -> Column:
     """The instant with milliseconds dropped by integer division (never rounded up)."""
     return F.timestamp_seconds(F.floor(_col(ms) / 1000))
-
-
-def epoch_micros(ts: Column | str) -> Column:
-    return F.unix_micros(_col(ts))
-
-
-def window_start_ms(ms: Column | str, size_ms: int) -> Column:
-    """Start of the epoch-aligned window of ``size_ms`` holding ``ms``."""
-    ms = _col(ms)
-    return ms - F.pmod(ms, F.lit(size_ms))
-
-
-def utc_text(ts: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Render an instant as UTC text (the session zone is pinned to UTC)."""
-    return F.date_format(_col(ts), pattern)
-
-
-def interval_ms(text: str) -> int:
-    """Milliseconds of a duration such as ``"5 seconds"`` or ``"10s"``."""
-    units = {
-        "ms": 1, "millisecond": 1, "milliseconds": 1,
-        "s": 1000, "sec": 1000, "second": 1000, "seconds": 1000,
-        "m": 60_000, "min": 60_000, "minute": 60_000, "minutes": 60_000,
-        "h": 3_600_000, "hour": 3_600_000, "hours": 3_600_000,
-        "d": 86_400_000, "day": 86_400_000, "days": 86_400_000,
-    }
-    t = text.strip().lower()
-    num = "".join(ch for ch in t if ch.isdigit() or ch == ".")
-    unit = t[len(num):].strip()
-    return int(float(num) * units[unit])

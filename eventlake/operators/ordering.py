@@ -77,12 +77,6 @@ def chunk_width_ms(df: DataFrame, keys: Sequence[str], ms: Column, target_rows:
     return width
 
 
-def ts_millis(ts: Column | str) -> Column:
-    """Epoch milliseconds of a TIMESTAMP column (for chunking by arrival time)."""
-    t = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(t) / 1000)
-
-
 def order_key(order: Sequence[Column | str]) -> Column:
     return F.struct(*[F.col(o).alias(f"o{i}") if isinstance(o, str) else o.alias(f"o{i}")
                       for i, o in enumerate(order)])
