@@ -140,3 +140,34 @@ def late_readings_side_output(spark: SparkSession, base: str) -> DataFrame:
 LATE_READINGS_SIDE_OUTPUT_SQL = "WITH " + WATERMARK_CTE + """
 SELECT seq, id, value, ts_ms FROM wmk WHERE wm >= ws + 13000
 """
+
+
+def arrival_lateness_profile(spark: SparkSession, base: str, late_after_ms: int = DELAY_MS) -> DataFrame:
+    """Per sensor and hour of event time, how late readings arrive, for sizing watermark delays.
+
+    ``cnt`` readings, ``late_cnt`` arriving more than ``late_after_ms`` after
+    their event time, ``early_cnt`` arriving before it, and the largest and
+    mean delay in milliseconds (arrival minus event time, truncated). A plain
+    grouped aggregate, partially combined before the shuffle.
+    """
+    r = read_table(spark, base, READINGS).select("id", "ts_ms", "ingest_time")
+    delay_us = F.unix_micros("ingest_time") - F.col("ts_ms") * 1000
+    hour = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(3_600_000))
+    return (r.groupBy("id", hour.alias("_h"))
+            .agg(F.count(F.lit(1)).alias("cnt"),
+                 F.count(F.when(delay_us > late_after_ms * 1000, 1)).alias("late_cnt"),
+                 F.count(F.when(delay_us < 0, 1)).alias("early_cnt"),
+                 F.floor(F.max(delay_us) / 1000).cast("bigint").alias("max_delay_ms"),
+                 (F.avg(delay_us) / 1000).alias("avg_delay_ms"))
+            .select("id", F.timestamp_millis("_h").alias("hour_start"), "cnt", "late_cnt", "early_cnt",
+                    "max_delay_ms", "avg_delay_ms"))
+
+
+ARRIVAL_LATENESS_PROFILE_SQL = """
+SELECT id, make_timestamp((ts_ms - ts_ms % 3600000) * 1000) AS hour_start, count(*) AS cnt,
+       count(*) FILTER (WHERE epoch_us(ingest_time) - ts_ms * 1000 > 2000000) AS late_cnt,
+       count(*) FILTER (WHERE epoch_us(ingest_time) - ts_ms * 1000 < 0) AS early_cnt,
+       CAST(floor(max(epoch_us(ingest_time) - ts_ms * 1000) / 1000) AS BIGINT) AS max_delay_ms,
+       avg(epoch_us(ingest_time) - ts_ms * 1000) / 1000 AS avg_delay_ms
+FROM readings GROUP BY 1, 2
+"""
