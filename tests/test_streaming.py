@@ -208,3 +208,20 @@ def test_word_count_stream_equals_batch(spark):
     SJ.run_to_end(SJ.word_counts(stream, table, ckpt, ONCE))
     _, got = ST.latest_snapshot(spark, table, "word string, cnt bigint")
     assert_same(got, RP.batch_word_count(spark, BASE).toPandas())
+
+
+def test_stream_stream_interval_join_equals_batch(spark):
+    from eventlake.plans import joins as JP
+    root = tempfile.mkdtemp(prefix="stream-ij-")
+    left_src, right_src, out, ckpt = (os.path.join(root, x) for x in ("left", "right", "out", "ckpt"))
+    os.makedirs(left_src)
+    os.makedirs(right_src)
+    pq.write_table(pq.read_table(os.path.join(BASE, "readings.parquet")), os.path.join(left_src, "l.parquet"))
+    pq.write_table(pq.read_table(os.path.join(BASE, "sub_readings.parquet")), os.path.join(right_src, "r.parquet"))
+    left = SJ.readings_stream(spark, left_src)
+    right = SJ.readings_stream(spark, right_src)
+    joined = SJ.interval_join(left, right, delay="7 days")
+    q = (joined.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
+         .trigger(availableNow=True).start())
+    SJ.run_to_end(q)
+    assert_same(spark.read.parquet(out), JP.interval_join(spark, BASE).toPandas())
