@@ -247,6 +247,49 @@ def word_counts(lines: DataFrame, table: str, checkpoint: str, trigger: dict | N
     return _start(counts, checkpoint, handle, trigger)
 
 
+def window_max_with_late_output(stream: DataFrame, table: str, late_table: str, checkpoint: str,
+                                size_ms: int = 10_000, delay_ms: int = 2_000, lateness_ms: int = 3_000,
+                                trigger: dict | None = None) -> StreamingQuery:
+    """Per sensor window maxima that keep accepting late rows, with a side output of rows too late.
+
+    Spark's stateful operators drop rows behind the watermark without a
+    trace, so this job keeps the watermark itself: the largest event time
+    seen so far lives in a one-row state table. Each micro-batch is judged
+    against the watermark as of its start (``max - delay``): rows whose
+    window closed for good (``watermark >= end + lateness``) are appended to
+    ``late_table``; the others update their window's best row (largest
+    value, latest arrival on ties) in ``table``. All three writes skip or
+    replace a replayed batch, so restarts neither lose nor repeat rows.
+    """
+    best_type = "struct<value:double,t:bigint,seq:bigint,ts_ms:bigint>"
+    schema = f"id bigint, ws bigint, best {best_type}"
+    wm_path = f"{table.rstrip('/')}/_max_event_time"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        _, seen = ST.latest_snapshot(spark, wm_path, "max_ts bigint")
+        row = seen.first()
+        mark = None if row is None or row[0] is None else row[0] - delay_ms
+        b = batch.withColumn("ws", F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(size_ms)))
+        closed = F.lit(False) if mark is None else (F.lit(mark) >= F.col("ws") + size_ms + lateness_ms)
+        b = b.withColumn("_closed", closed).persist()
+        ST.append_once(b.filter("_closed").select("seq", "id", "value", "ts_ms"), batch_id, late_table)
+        cand = F.struct("value", F.unix_micros("ingest_time").alias("t"), "seq", "ts_ms")
+        upd = (b.filter(~F.col("_closed") & F.col("value").isNotNull())
+               .groupBy("id", "ws").agg(F.max(cand).alias("best")))
+
+        def merge(cur: DataFrame, new: DataFrame) -> DataFrame:
+            both = cur.unionByName(new)
+            return both.groupBy("id", "ws").agg(F.max("best").alias("best"))
+
+        ST.merge_batch(upd, batch_id, table, schema, merge)
+        ST.merge_batch(b.agg(F.max("ts_ms").alias("max_ts")), batch_id, wm_path, "max_ts bigint",
+                       lambda cur, new: cur.unionByName(new).agg(F.max("max_ts").alias("max_ts")))
+        b.unpersist()
+
+    return _start(stream, checkpoint, handle, trigger, mode="append")
+
+
 def run_to_end(query: StreamingQuery, timeout_s: int = 300) -> None:
     """Wait for an ``availableNow`` query to drain its input, then stop it."""
     query.awaitTermination(timeout_s)

@@ -225,3 +225,32 @@ def test_stream_stream_interval_join_equals_batch(spark):
          .trigger(availableNow=True).start())
     SJ.run_to_end(q)
     assert_same(spark.read.parquet(out), JP.interval_join(spark, BASE).toPandas())
+
+
+def test_window_max_with_late_output_follows_batch_watermarks(spark):
+    root = tempfile.mkdtemp(prefix="stream-late-")
+    src, table, late, ckpt = (os.path.join(root, x) for x in ("in", "table", "late", "ckpt"))
+    os.makedirs(src)
+    parts = _readings_parts(5)
+    for i, p in enumerate(parts):
+        pq.write_table(p, os.path.join(src, f"part-{i}.parquet"))
+    q = SJ.window_max_with_late_output(SJ.readings_stream(spark, src, max_files=1), table, late, ckpt,
+                                       trigger=ONCE)
+    SJ.run_to_end(q)
+    # the same rule written directly: each file is one micro-batch judged by the watermark before it
+    frames = [p.to_pandas() for p in parts]
+    seen, late_rows, kept = None, [], []
+    for f in frames:
+        ws = f["ts_ms"] - f["ts_ms"] % 10_000
+        closed = pd.Series(False, index=f.index) if seen is None else (seen - 2000 >= ws + 13_000)
+        late_rows.extend(f.loc[closed, "seq"].tolist())
+        kept.append(f.loc[~closed].assign(ws=ws[~closed]))
+        m = int(f["ts_ms"].max())
+        seen = m if seen is None else max(seen, m)
+    got_late = sorted(r[0] for r in spark.read.parquet(late).select("seq").collect())
+    assert got_late == sorted(late_rows)
+    k = pd.concat(kept)
+    k = k[k["value"].notna()].sort_values(["value", "ingest_time", "seq"]).groupby(["id", "ws"]).tail(1)
+    _, t = ST.latest_snapshot(spark, table, "id bigint, ws bigint, best struct<value:double,t:bigint,seq:bigint,ts_ms:bigint>")
+    got = {(r["id"], r["ws"]): r["best"]["seq"] for r in t.collect()}
+    assert got == {(i, w): s for i, w, s in zip(k["id"], k["ws"], k["seq"])}
