@@ -290,6 +290,31 @@ def window_max_with_late_output(stream: DataFrame, table: str, late_table: str,
     return _start(stream, checkpoint, handle, trigger, mode="append")
 
 
+def threshold_filter(stream: DataFrame, rules_path: str, out: str, checkpoint: str, default: float = 0.0,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Keep streamed readings above the global threshold in force at their event time.
+
+    Rules arrive in their own table (``rule_id, ts_ms, threshold``); every
+    micro-batch rereads it, so a rule applies to readings processed after it
+    landed. The as-of join is the batch one (validity ranges, broadcast
+    after a row count). Output batches are replaced if replayed.
+    """
+    from eventlake.operators import joins as J
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rules = spark.read.parquet(rules_path).select("rule_id", "ts_ms", "threshold")
+        ranges = J.validity_ranges(rules, "ts_ms", "rule_id").select("rule_id", "threshold", "valid_from", "valid_to")
+        first = rules.agg(F.min("ts_ms").alias("valid_to")).select(
+            F.lit(None).cast("bigint").alias("rule_id"), F.lit(default).alias("threshold"),
+            F.lit(None).cast("bigint").alias("valid_from"), "valid_to")
+        r = batch.select("seq", "id", "value", "ts_ms").filter(F.col("value").isNotNull())
+        kept = J.as_of_join(r, ranges.unionByName(first), "ts_ms").filter(F.col("value") > F.col("threshold"))
+        ST.append_once(kept.select("seq", "id", "value", "threshold", "rule_id"), batch_id, out)
+
+    return _start(stream, checkpoint, handle, trigger, mode="append")
+
+
 def run_to_end(query: StreamingQuery, timeout_s: int = 300) -> None:
     """Wait for an ``availableNow`` query to drain its input, then stop it."""
     query.awaitTermination(timeout_s)

@@ -254,3 +254,15 @@ def test_window_max_with_late_output_follows_batch_watermarks(spark):
     _, t = ST.latest_snapshot(spark, table, "id bigint, ws bigint, best struct<value:double,t:bigint,seq:bigint,ts_ms:bigint>")
     got = {(r["id"], r["ws"]): r["best"]["seq"] for r in t.collect()}
     assert got == {(i, w): s for i, w, s in zip(k["id"], k["ws"], k["seq"])}
+
+
+def test_threshold_filter_stream_equals_batch(spark):
+    from eventlake.plans import joins as JP
+    root = tempfile.mkdtemp(prefix="stream-rules-")
+    src, out, ckpt = (os.path.join(root, x) for x in ("in", "out", "ckpt"))
+    os.makedirs(src)
+    for i, p in enumerate(_readings_parts(3)):
+        pq.write_table(p, os.path.join(src, f"part-{i}.parquet"))
+    rules = os.path.join(BASE, "thresholds.parquet")
+    SJ.run_to_end(SJ.threshold_filter(SJ.readings_stream(spark, src, max_files=1), rules, out, ckpt, trigger=ONCE))
+    assert_same(spark.read.parquet(out).drop("batch"), JP.dynamic_threshold_filter(spark, BASE).toPandas())
