@@ -55,7 +55,8 @@ def chunk_width_ms(df: DataFrame, keys: Sequence[str], ms: Column, target_rows:
     key fits in one chunk get a single chunk per key. A scan over all rows
     (no keys) keeps at least ``GLOBAL_MIN_CHUNKS`` chunks so it stays
     parallel. With ``cache_key`` the width is remembered for the session, so
-    jobs over the same table size their chunks once.
+    jobs over the same table size their chunks once. The width only decides
+    how work is split; results never depend on it.
     """
     target_rows = target_rows or TARGET_CHUNK_ROWS
     cache_key = (*cache_key, target_rows) if cache_key is not None else None
