@@ -105,6 +105,9 @@ def test_skip_strategies_match_a_loop(spark):
     r = _readings("odd")
     pos = r.set_index("seq")["ts_ms"]
     allm = out[out["strategy"] == "no_skip"].copy()
+    every = patterns.relaxed_spike_matches_any(spark, base).toPandas()
+    assert sorted(map(tuple, allm[["id", "start_seq", "spike_seq", "end_seq"]].values)) == \
+        sorted(map(tuple, every[["id", "start_seq", "spike_seq", "end_seq"]].values))
     allm["start_t"], allm["spike_t"], allm["end_t"] = (pos.loc[allm[c]].values for c in ("start_seq", "spike_seq", "end_seq"))
     allm = allm.rename(columns={"start_seq": "start_s", "spike_seq": "spike_s", "end_seq": "end_s"})
     for strategy in ("skip_to_next", "skip_past_last_event", "skip_to_first"):
