@@ -54,3 +54,20 @@ def merge_batch(batch: DataFrame, batch_id: int, path: str, schema: str,
         current = initial
     merge(current, batch).write.mode("overwrite").parquet(f"{path.rstrip('/')}/v={batch_id}")
     return True
+
+
+def snapshot_before(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """The latest committed snapshot written by a batch before ``batch_id`` (empty when none).
+
+    Reading state this way makes a replayed batch see exactly the state its
+    first attempt saw, whatever that attempt managed to write.
+    """
+    versions = [v for v in committed_versions(spark, path) if v < batch_id]
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/v={versions[-1]}")
+
+
+def write_snapshot(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write the state produced by ``batch_id`` (a replay overwrites its own version)."""
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/v={batch_id}")

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -315,6 +315,56 @@ def threshold_filter(stream: DataFrame, rules_path: str, out: str, checkpoint: s
     return _start(stream, checkpoint, handle, trigger, mode="append")
 
 
+def spike_matches(stream: DataFrame, out: str, state: str, checkpoint: str, delay_ms: int = 2_000,
+                  within_ms: int = 10_000, trigger: dict | None = None) -> StreamingQuery:
+    """Spike patterns (normal, two spikes, normal; strictly adjacent, within ``within_ms``) on a stream in event time.
+
+    Rows wait in a pending table until the watermark (largest event time
+    seen minus ``delay_ms``) passes them, so each sensor's rows are released
+    in event order; the last three released rows of every sensor carry over,
+    so a pattern may span micro-batches. Each batch reads the state as of
+    before it and writes its own version, and its matches replace any earlier
+    attempt, so restarts neither lose nor repeat matches. Rows arriving after
+    the watermark passed them are matched in arrival order.
+    """
+    from eventlake.operators.patterns import match_strict
+    from eventlake.plans.patterns import HIGH, LOW
+
+    row_schema = "seq bigint, id bigint, value double, ts_ms bigint"
+    pending_path, tail_path, mark_path = (f"{state.rstrip('/')}/{x}" for x in ("pending", "tail", "max_ts"))
+    steps = [
+        ("a", lambda m: m["a"]["value"] < LOW),
+        ("b", lambda m: m["b"]["value"] > HIGH),
+        ("c", lambda m: m["c"]["value"] > HIGH),
+        ("d", lambda m: m["d"]["value"] < LOW),
+    ]
+    order = [F.col("ts_ms"), F.col("seq")]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        pending = ST.snapshot_before(spark, pending_path, row_schema, batch_id)
+        tail = ST.snapshot_before(spark, tail_path, row_schema, batch_id)
+        seen = ST.snapshot_before(spark, mark_path, "max_ts bigint", batch_id)
+        rows = pending.unionByName(batch.select("seq", "id", "value", "ts_ms")).persist()
+        latest = seen.unionByName(rows.agg(F.max("ts_ms").alias("max_ts"))).agg(F.max("max_ts")).first()[0]
+        mark = None if latest is None else latest - delay_ms
+        released = rows.filter(F.lit(False) if mark is None else F.col("ts_ms") <= mark)
+        work = (tail.withColumn("_old", F.lit(True)).unionByName(released.withColumn("_old", F.lit(False))))
+        m = match_strict(work, "id", order, "ts_ms", ["seq", "value", "_old"], steps, within_ms)
+        found = m.filter(~F.col("d._old")).select(
+            "id", F.col("a.seq").alias("start_seq"), F.col("a.value").alias("start_value"),
+            F.col("b.value").alias("first_spike"), F.lit(2).alias("spikes"), F.col("d.value").alias("end_value"),
+            F.col("a.ts_ms").alias("start_ms"), F.col("d.ts_ms").alias("end_ms"))
+        ST.append_once(found, batch_id, out)
+        last3 = F.row_number().over(Window.partitionBy("id").orderBy(F.col("ts_ms").desc(), F.col("seq").desc()))
+        ST.write_snapshot(work.withColumn("_r", last3).filter("_r <= 3").drop("_r", "_old"), tail_path, batch_id)
+        ST.write_snapshot(rows.filter(F.lit(True) if mark is None else F.col("ts_ms") > mark), pending_path, batch_id)
+        ST.write_snapshot(spark.createDataFrame([(latest,)], "max_ts bigint"), mark_path, batch_id)
+        rows.unpersist()
+
+    return _start(stream, checkpoint, handle, trigger, mode="append")
+
+
 def run_to_end(query: StreamingQuery, timeout_s: int = 300) -> None:
     """Wait for an ``availableNow`` query to drain its input, then stop it."""
     query.awaitTermination(timeout_s)

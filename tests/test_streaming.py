@@ -266,3 +266,27 @@ def test_threshold_filter_stream_equals_batch(spark):
     rules = os.path.join(BASE, "thresholds.parquet")
     SJ.run_to_end(SJ.threshold_filter(SJ.readings_stream(spark, src, max_files=1), rules, out, ckpt, trigger=ONCE))
     assert_same(spark.read.parquet(out).drop("batch"), JP.dynamic_threshold_filter(spark, BASE).toPandas())
+
+
+def test_spike_matches_stream_equals_batch(spark):
+    from eventlake.plans import patterns as PP
+    root = tempfile.mkdtemp(prefix="stream-spikes-")
+    src, out, state, ckpt = (os.path.join(root, x) for x in ("in", "out", "state", "ckpt"))
+    os.makedirs(src)
+    base = os.path.join(data_root(), "odd")
+    t = pq.read_table(os.path.join(base, "readings.parquet"))
+    df = t.to_pandas().sort_values(["ingest_time", "seq"]).reset_index(drop=True)
+    size = (len(df) + 3) // 4
+    for i in range(4):
+        pq.write_table(pa.Table.from_pandas(df.iloc[i * size:(i + 1) * size], schema=t.schema, preserve_index=False),
+                       os.path.join(src, f"part-{i}.parquet"))
+    # a row far in the future releases every pending real row; it is made up for the test
+    sentinel = df.iloc[:1].copy()
+    sentinel["id"], sentinel["ts_ms"], sentinel["seq"] = -1, 4_000_000_000_000, -1
+    pq.write_table(pa.Table.from_pandas(sentinel, schema=t.schema, preserve_index=False),
+                   os.path.join(src, "zz-sentinel.parquet"))
+    q = SJ.spike_matches(SJ.readings_stream(spark, src, max_files=1), out, state, ckpt, delay_ms=7 * 3_600_000,
+                         trigger=ONCE)
+    SJ.run_to_end(q)
+    got = spark.read.parquet(out).drop("batch")
+    assert_same(got, PP.spike_pattern_matches(spark, base).toPandas())
