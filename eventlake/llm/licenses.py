@@ -61,7 +61,7 @@ NOTICES = ["{}", "Licensed under {}", "Released under {}", "Distributed under {}
 
 #: Patterns with one meaning and what the canonical form has for them, applied in this order.
 EQUIVALENT = [
-    (r"(?m)^[ \t*#/]*(copyright|\(c\)|©).*$", " "),
+    (r"(?m)^[ \t*#/]*(copyright[^\n]{0,9}[0-9]{4}|copyright \(c\)|\(c\)|©).*$", " "),
     (r"licence", "license"),
     (r"[^\p{L}\p{N}]+", " "),
     (r"\b(version|v) ?(?=[0-9])", ""),

@@ -20,6 +20,8 @@ SHARDS = 8
 RANGES = 1024
 #: Sampled rows for each range, on average.
 DRAWS = 16
+#: Ranges that the copies of one text may fill and still stay together: 3% of a shard.
+TOGETHER = 4
 
 
 def _splitters(rows: DataFrame, ranges: int) -> Column:
@@ -42,10 +44,10 @@ def _splitters(rows: DataFrame, ranges: int) -> Column:
 
 
 def _range(text_hash: Column, id_hash: Column, splitters: Column) -> Column:
-    """Range of a row. The copies of a text that is several splitters share the ranges between them."""
+    """Range of a row. The copies of a text that is many splitters share the ranges between them."""
     below = F.size(F.filter(splitters, lambda s: s < text_hash))
     equal = F.size(F.filter(splitters, lambda s: s == text_hash))
-    return (below + F.when(equal > 0, 1 + F.pmod(id_hash, equal)).otherwise(0)).cast("int")
+    return (below + F.when(equal > TOGETHER, 1 + F.pmod(id_hash, equal)).otherwise(equal)).cast("int")
 
 
 def sharded(docs: DataFrame, shards: int = SHARDS, ranges: int = RANGES) -> DataFrame:
@@ -53,8 +55,8 @@ def sharded(docs: DataFrame, shards: int = SHARDS, ranges: int = RANGES) -> Data
 
     Returns ``doc_id``; ``size``, the text's UTF-8 bytes plus one; ``text_crc32``;
     ``shard`` from 0; and ``slot``, a row's place in its shard without gaps from 0.
-    Shards have near equal sums of sizes. Equal texts share a shard, unless they fill a
-    whole range. A null text has no bytes. Repeated rows are all kept.
+    Shards have near equal sums of sizes. Equal texts share a shard, unless they fill
+    more than four of the ranges. A null text has no bytes. Repeated rows are all kept.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = saved(docs.select(
