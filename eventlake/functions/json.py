@@ -17,10 +17,15 @@ _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse_object(text: Column | str) -> Column:
-    """VARIANT of a payload that is one JSON object, else null (bad JSON, arrays, scalars)."""
+    """VARIANT of a payload that is one whole JSON object, else null (bad JSON, arrays, scalars).
+
+    The parser stops after the first value. Text that follows it breaks at least one
+    of two values that hold the payload, a list and an object, so both must parse.
+    """
     t = F.col(text) if isinstance(text, str) else text
     v = F.try_parse_json(t)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT") & F.trim(t).endswith("}"), v)
+    whole = [F.try_parse_json(F.concat(F.lit(a), t, F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"v":', "}"))]
+    return F.when(F.schema_of_variant(v).startswith("OBJECT") & whole[0] & whole[1], v)
 
 
 def field_type(obj: Column, name: str) -> Column:

@@ -45,18 +45,24 @@ def double_text(v: Column | str) -> Column:
     """Shortest decimal text that reads back to the same double, always with a fraction.
 
     Spark's cast already produces the shortest digits (``35.0``, ``-3.25``); only
-    magnitudes that it writes in exponent form are re-rendered as plain decimals.
+    magnitudes that it writes in exponent form are re-rendered: the decimal point moves,
+    the digits stay.
     """
     v = _col(v)
     s = v.cast("string")
-    plain = v.try_cast("decimal(38,18)").cast("string")
-    plain = F.regexp_replace(plain, "0+$", "")
-    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
-    return F.when(s.contains("E") & plain.isNotNull(), plain).otherwise(s)
-
-
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+    part = lambda i: F.regexp_extract(s, r"^(-?)([0-9])\.(?:0|([0-9]+))E(-?[0-9]+)\z", i)
+    sign, whole, fraction, power = part(1), part(2), part(3), part(4).try_cast("int")
+    digits = F.concat(whole, fraction)
+    zeros = lambda n: F.repeat(F.lit("0"), n)
+    plain = (F.when(power < 0, F.concat(F.lit("0."), zeros(-power - 1), digits))
+             .when(F.length(fraction) <= power, F.concat(digits, zeros(power - F.length(fraction)), F.lit(".0")))
+             .otherwise(F.concat(F.substr(digits, F.lit(1), power + 1), F.lit("."), F.substr(digits, power + 2))))
+    return F.when(s.contains("E"), F.concat(sign, plain)).otherwise(s)
+
+
+# Both end with the text itself: "$" would also match before a final line break.
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 
 
 def let(value: Column, body) -> Column:

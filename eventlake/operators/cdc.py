@@ -72,11 +72,14 @@ def current_table(changes: DataFrame, row_fields: Sequence[str]) -> DataFrame:
     """The keyed table the change log describes: the last change per id decides, deletes remove.
 
     ``max_by`` over the log position is a partial aggregate, so a frequently
-    changed id costs one row per partition before the shuffle.
+    changed id costs one row per partition before the shuffle. A change without an
+    id takes no part; one that lacks its after image removes the row, unless another
+    at the same position has one.
     """
-    last = F.max_by(F.struct(F.col("op"), F.col("after").alias("img")), position())
-    g = changes.groupBy(image_id().alias("_id")).agg(last.alias("_last"))
-    return g.filter(F.col("_last.op") != "d").select(*[F.col(f"_last.img.{f}").alias(f) for f in row_fields])
+    here = F.struct(position().alias("p"), F.col("after").isNotNull().alias("whole"))
+    last = F.max_by(F.struct(F.col("op"), F.col("after").alias("img")), here)
+    g = changes.filter(image_id().isNotNull()).groupBy(image_id().alias("_id")).agg(last.alias("_last"))
+    return g.filter((F.col("_last.op") != "d") & F.col("_last.img").isNotNull()).select(*[F.col(f"_last.img.{f}").alias(f) for f in row_fields])
 
 
 def flatten_changes(changes: DataFrame) -> DataFrame:

@@ -55,12 +55,12 @@ CDC_CURRENT_TABLE_SQL = """
 WITH c AS (SELECT DISTINCT * FROM changes WHERE source.db = 'appdb' AND source."table" = 'user'),
 l AS (
   SELECT coalesce(after.id, before.id) AS k,
-         arg_max({'op': op, 'img': after}, (source.file, source.pos, source."row")) AS last
-  FROM c GROUP BY 1
+         arg_max({'op': op, 'img': after}, (source.file, source.pos, source."row", after IS NOT NULL)) AS last
+  FROM c WHERE coalesce(after.id, before.id) IS NOT NULL GROUP BY 1
 )
 SELECT last.img.id AS id, last.img.name AS name, last.img.sex AS sex,
        last.img.update_time AS update_time, last.img.created_at AS created_at
-FROM l WHERE last.op <> 'd'
+FROM l WHERE last.op <> 'd' AND last.img IS NOT NULL
 """
 
 

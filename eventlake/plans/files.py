@@ -31,9 +31,11 @@ def csv_file_to_json_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Landing lines set aside by the parser, with line_id, path and the reason."""
+    """Landing lines that ``csv_file_to_json_table`` leaves out, with line_id, path and the reason."""
     p = _parsed_lines(spark, base)
-    return p.filter(F.col("r.reason").isNotNull()).select("line_id", "path", "line", F.col("r.reason").alias("reason"))
+    too_large = F.when(decimal_2(F.col("r.value_text")).isNull(), F.lit("value does not fit DECIMAL(10,2)"))
+    reason = F.coalesce("r.reason", too_large)
+    return p.filter(reason.isNotNull()).select("line_id", "path", "line", reason.alias("reason"))
 
 
 CSV_FILE_TO_JSON_TABLE_SQL = """

@@ -39,6 +39,26 @@ def with_watermark_seen(spark: SparkSession, base: str, chunk_ms: int | None = N
     return d.withColumn("ws", ws).withColumn("we", ws + SIZE_MS)
 
 
+def late_arrival_share(spark: SparkSession, base: str) -> DataFrame:
+    """Per hour of event time, the share of readings that arrive after the watermark passed their window."""
+    late = F.coalesce(F.col("wm") >= F.col("we"), F.lit(False)).cast("bigint")
+    hour = F.timestamp_millis(F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(3_600_000)))
+    return (with_watermark_seen(spark, base).groupBy(hour.alias("hour_start"))
+            .agg(F.count("*").alias("cnt"), F.sum(late).alias("late"))
+            .withColumn("late_share", F.col("late") / F.col("cnt")))
+
+
+def lateness_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Median and 99th percentile of each sensor's arrival delay, to set its watermark delay.
+
+    The delays are in microseconds. Ranks are off by at most 0.01 % of a sensor's readings.
+    """
+    delay = F.unix_micros("ingest_time") - F.col("ts_ms") * 1000
+    return (read_table(spark, base, READINGS).groupBy("id")
+            .agg(F.count("*").alias("n"), F.percentile_approx(delay, [0.5, 0.99], 10_000).alias("p"))
+            .select("id", "n", F.get("p", F.lit(0)).alias("p50_us"), F.get("p", F.lit(1)).alias("p99_us")))
+
+
 def event_window_max(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor and 10 s window, the reading with the highest value; rows arriving after the window fired are dropped.
 
@@ -62,6 +82,12 @@ wmk AS (
   FROM readings
 )"""
 
+LATE_ARRIVAL_SHARE_SQL = "WITH " + WATERMARK_CTE + """
+SELECT make_timestamp((ts_ms - ts_ms % 3600000) * 1000) AS hour_start, count(*) AS cnt,
+       count(*) FILTER (wm >= ws + 10000) AS late, count(*) FILTER (wm >= ws + 10000) / count(*) AS late_share
+FROM wmk GROUP BY 1
+"""
+
 EVENT_WINDOW_MAX_SQL = "WITH " + WATERMARK_CTE + """
 , kept AS (SELECT * FROM wmk WHERE value IS NOT NULL AND (wm IS NULL OR wm < ws + 10000))
 , ranked AS (

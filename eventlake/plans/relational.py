@@ -168,6 +168,12 @@ SELECT seq, make_timestamp((ts_ms // 1000) * 1000000) AS event_time_s,
 """
 
 
+def with_processing_time(spark: SparkSession, base: str) -> DataFrame:
+    """Every reading with the wall-clock time at which the query that processed it began."""
+    return read_table(spark, base, READINGS).select(
+        "seq", "id", "name", "value", "ts_ms", F.current_timestamp().alias("proc_time"))
+
+
 def format_reading_records(spark: SparkSession, base: str) -> DataFrame:
     """Render readings as ``SensorData{...}`` text records with ISO UTC times to the second."""
     r = read_table(spark, base, READINGS).select("seq", "id", "name", "value", "ts_ms")

@@ -196,9 +196,10 @@ def site_pv_load(messages: DataFrame, table: str, checkpoint: str, initial: Data
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows, rejected = site_pv_rows(batch)
-        if ST.merge_batch(rows, batch_id, table, schema, lambda cur, b: L.aggregate_load(cur, b, keys, ["pv"]),
-                          initial=initial):
-            ST.append_once(rejected, batch_id, f"{table.rstrip('/')}/_rejected")
+        # First, on every attempt: a stop after the merge would otherwise lose them.
+        ST.append_once(rejected, batch_id, f"{table.rstrip('/')}/_rejected")
+        ST.merge_batch(rows, batch_id, table, schema, lambda cur, b: L.aggregate_load(cur, b, keys, ["pv"]),
+                       initial=initial)
 
     return _start(src, checkpoint, handle, trigger, mode="append")
 
@@ -267,8 +268,7 @@ def window_max_with_late_output(stream: DataFrame, table: str, late_table: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        _, seen = ST.latest_snapshot(spark, wm_path, "max_ts bigint")
-        row = seen.first()
+        row = ST.snapshot_before(spark, wm_path, "max_ts bigint", batch_id).first()
         mark = None if row is None or row[0] is None else row[0] - delay_ms
         b = batch.withColumn("ws", F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(size_ms)))
         closed = F.lit(False) if mark is None else (F.lit(mark) >= F.col("ws") + size_ms + lateness_ms)
@@ -365,7 +365,14 @@ def spike_matches(stream: DataFrame, out: str, state: str, checkpoint: str, dela
     return _start(stream, checkpoint, handle, trigger, mode="append")
 
 
-def run_to_end(query: StreamingQuery, timeout_s: int = 300) -> None:
-    """Wait for an ``availableNow`` query to drain its input, then stop it."""
-    query.awaitTermination(timeout_s)
-    query.stop()
+def run_to_end(query: StreamingQuery, timeout_s: int | None = None) -> None:
+    """Wait until an ``availableNow`` query has drained its input.
+
+    With a time limit, a query that is not done by then is stopped and an error
+    raised: its output holds only part of the input.
+    """
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
+        query.stop()
+        raise TimeoutError(f"the input was not drained within {timeout_s} s")
