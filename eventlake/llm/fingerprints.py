@@ -12,7 +12,6 @@ All of it is Column expressions: one pass over the text, no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 from operator import add
 
@@ -25,7 +24,7 @@ BINS = 256
 BITS = 4
 SHINGLE_WORDS = 5
 #: Tries at a random filled bin before an empty bin ranks all filled ones.
-TRIES = 6
+TRIES = 24
 _PER_LONG = 64 // BITS
 _LOWEST_BITS = 0x1111111111111111
 
@@ -58,14 +57,12 @@ def _spread(filled: Column) -> Column:
 
 def _filled_up(bins: Column, filled: Column) -> Column:
     """All bins, with a value borrowed for each empty one."""
-    def borrowed(t: int) -> Callable[[Column, Column], Column]:
-        return lambda v, at: F.coalesce(v, F.get(bins, F.xxhash64(at, F.lit(t)).bitwiseAND(F.lit(BINS - 1))))
-
-    full = F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda at: F.get(bins, at))
-    for t in range(TRIES):
-        full = F.transform(full, borrowed(t))
-    return F.transform(full, lambda v, at: F.coalesce(v, F.array_min(F.transform(
-        filled, lambda h: F.struct(F.xxhash64(at, _bin(h)).alias("rank"), h.alias("h"))))["h"]))
+    def value(at: Column) -> Column:
+        tries = [F.get(bins, F.xxhash64(at, F.lit(t)).bitwiseAND(F.lit(BINS - 1))) for t in range(TRIES)]
+        ranked = F.transform(filled, lambda h: F.struct(F.xxhash64(at, _bin(h)).alias("rank"), h.alias("h")))
+        return F.coalesce(F.get(bins, at), *tries, F.array_min(ranked)["h"])  # stops at the first value found
+
+    return F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), value)
 
 
 def _packed(values: Column) -> Column:
