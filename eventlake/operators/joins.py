@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from eventlake.operators import ordering as O
 
-DEFAULT_BROADCAST_ROWS = 10_000
-
 
 def full_outer_by_key(big: DataFrame, small: DataFrame, key: str) -> DataFrame:
     """Full outer join of a large table with a keyed table, without a skewed shuffle.
@@ -129,29 +127,22 @@ def validity_ranges(rules: DataFrame, ts: str, tiebreak: str, chunk_ms: int = 86
     return r.drop(O.CHUNK).withColumnRenamed("_to", "valid_to").withColumn("valid_from", F.col(ts))
 
 
-def as_of_join(events: DataFrame, ranges: DataFrame, event_ts: str,
-               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, bucket_ms: int = 86_400_000
-               ) -> DataFrame:
+def as_of_join(events: DataFrame, ranges: DataFrame, event_ts: str, bucket_ms: int = 86_400_000) -> DataFrame:
     """Join each event to the range ``[valid_from, valid_to)`` holding its time.
 
     ``ranges`` must cover the time line: a null ``valid_from`` is open to the
     past, a null ``valid_to`` open to the future, and ranges do not overlap, so
-    each event meets exactly one range. The range table is broadcast only
-    after counting it at or below ``max_broadcast_rows`` (each event then
-    checks every range); beyond that both sides are bucketed by time and
+    each event meets exactly one range. Both sides are bucketed by time and
     joined on the bucket, each range copied into the buckets it overlaps, with
-    open ends stopping at the first and last event buckets.
+    open ends stopping at the first and last event buckets. Events without a
+    time meet no range.
     """
     t = F.col(event_ts)
+    first, last = events.agg(F.min(event_ts), F.max(event_ts)).first()
+    start, end = F.coalesce("valid_from", F.lit(first)), F.coalesce(F.col("valid_to") - 1, F.lit(last))
+    lo, hi = [F.floor(x / bucket_ms) for x in (F.greatest(start, F.lit(first)), F.least(end, F.lit(last)))]
+    r = (ranges.filter((start <= end) & (start <= F.lit(last)) & (end >= F.lit(first)))
+         .select(*ranges.columns, F.explode(F.sequence(lo, hi)).alias("_b")))
     cond = ((F.col("valid_from").isNull() | (t >= F.col("valid_from")))
             & (F.col("valid_to").isNull() | (t < F.col("valid_to"))))
-    if ranges.count() <= max_broadcast_rows:
-        return events.join(F.broadcast(ranges), cond, "inner")
-    first, last = events.agg(F.min(event_ts), F.max(event_ts)).first()
-    if first is None:
-        return events.join(ranges, cond, "inner")
-    lo = F.floor(F.coalesce(F.col("valid_from"), F.lit(first)) / bucket_ms)
-    hi = F.floor(F.coalesce(F.col("valid_to") - 1, F.lit(last)) / bucket_ms)
-    r = ranges.select(*ranges.columns, F.explode(F.sequence(lo, F.greatest(hi, lo))).alias("_b"))
-    return (events.withColumn("_b", F.floor(t / bucket_ms))
-            .join(r, ["_b"]).filter(cond).drop("_b"))
+    return events.withColumn("_b", F.floor(t / bucket_ms)).join(r, ["_b"]).filter(cond).drop("_b")

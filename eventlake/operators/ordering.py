@@ -7,9 +7,10 @@ data. The scans here cut each key into *chunks* (ranges of the ordering time)
 and compute in two levels:
 
 1. a local window within ``(key, chunk)``, over the full data;
-2. a per-chunk summary (one row per chunk, tiny, taken from the same window
-   pass as the chunk totals), scanned with a window over ``key`` ordered by
-   chunk to give each chunk its carry-in from earlier chunks;
+2. a per-chunk summary (a plain aggregate, so each task sends one partial row
+   per chunk and the full rows are shuffled only once), scanned with a window
+   over ``key`` ordered by chunk to give each chunk its carry-in from earlier
+   chunks;
 
 then join the carry-in back on ``(key, chunk)``. The big side keeps the hash
 partitioning of its window, so only the summary side moves; adaptive execution
@@ -42,37 +43,58 @@ def time_chunk(ms: Column, width_ms: int = DEFAULT_CHUNK_MS, reverse: bool = Fal
 
 
 TARGET_CHUNK_ROWS = 2_000_000
+#: Chunks that the busiest key has at least, and a scan over all rows, whatever the table's size.
+KEY_MIN_CHUNKS = 8
 GLOBAL_MIN_CHUNKS = 64
+#: Row quantiles of the time column by which the density of a key's rows is judged.
+_STEPS = 64
+#: How many times finer than even slices of a key's time its densest part may make the chunks.
+_FINEST = 64
 _WIDTHS: dict[tuple, int] = {}
 
 
+def _key_width(target_rows: int) -> Column:
+    """Widest chunk that holds about ``target_rows`` rows of a key wherever it lies.
+
+    Reads ``n``, the key's rows, and ``q``, its ``_STEPS + 1`` quantiles in time.
+    Quantiles close together mark a busy time; a few rows far from the others
+    move only the outermost ones, so they don't stretch the chunks.
+    """
+    steps = F.lit(float(target_rows * _STEPS)) / F.col("n")  # quantile steps that fill a chunk
+    whole = F.greatest(F.lit(1), F.least(F.lit(_STEPS), F.floor(steps))).cast("int")
+    spans = F.transform(F.sequence(F.lit(0), F.lit(_STEPS) - whole),
+                        lambda i: F.get("q", i + whole) - F.get("q", i))
+    even = (F.get("q", F.lit(_STEPS - 1)) - F.get("q", F.lit(1))) * steps / _STEPS
+    return F.greatest(F.array_min(spans) * F.least(F.lit(1.0), steps), even / _FINEST, F.lit(1.0))
+
+
 def chunk_width_ms(df: DataFrame, keys: Sequence[str], ms: Column, target_rows: int | None = None,
                    cache_key: tuple | None = None) -> int:
-    """A chunk width (ms) that keeps the busiest key's chunks near ``target_rows`` rows.
-
-    One narrow aggregate (rows of the busiest key, first and last time)
-    sizes the chunks: ``span * target_rows / busiest``. Inputs whose busiest
-    key fits in one chunk get a single chunk per key. A scan over all rows
-    (no keys) keeps at least ``GLOBAL_MIN_CHUNKS`` chunks so it stays
-    parallel. With ``cache_key`` the width is remembered for the session, so
-    jobs over the same table size their chunks once. The width only decides
-    how work is split; results never depend on it.
+    """A chunk width (ms) that keeps every key's chunks near ``target_rows`` rows.
+
+    One narrow aggregate finds the rows of each key and their quantiles in
+    time, and the key with the densest rows decides. The busiest key gets at
+    least ``KEY_MIN_CHUNKS`` chunks and a scan over all rows (no keys)
+    ``GLOBAL_MIN_CHUNKS``, so small tables are scanned in the same way as
+    large ones. With ``cache_key`` the width is remembered for the session,
+    so jobs over the same table size their chunks once. The width only
+    decides how work is split; results never depend on it.
     """
     target_rows = target_rows or TARGET_CHUNK_ROWS
     cache_key = (*cache_key, target_rows) if cache_key is not None else None
     if cache_key is not None and cache_key in _WIDTHS:
         return _WIDTHS[cache_key]
-    d = df.select(*keys, ms.alias("_ms"))
-    per_key = (d.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("_ms").alias("lo"), F.max("_ms").alias("hi"))
-               if keys else d.agg(F.count(F.lit(1)).alias("n"), F.min("_ms").alias("lo"), F.max("_ms").alias("hi")))
-    busiest, lo, hi = per_key.agg(F.max("n"), F.min("lo"), F.max("hi")).first()
-    if not busiest or lo is None:
-        width = DEFAULT_CHUNK_MS
+    per_key = df.select(*keys, ms.alias("_ms")).filter("_ms IS NOT NULL").groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("_ms", [i / _STEPS for i in range(_STEPS + 1)], 1000).alias("q")).filter("n > 0")
+    least = KEY_MIN_CHUNKS if keys else GLOBAL_MIN_CHUNKS
+    busiest = per_key.agg(F.max("n")).first()[0]
+    if busiest:
+        target_rows = max(1, min(target_rows, busiest // least))
+        width = int(per_key.filter(F.col("n") > target_rows).agg(F.min(_key_width(target_rows))).first()[0]
+                    or DEFAULT_CHUNK_MS)
     else:
-        span = int(hi - lo) + 1
-        width = span + 1 if busiest <= target_rows else max(1, span * target_rows // int(busiest))
-        if not keys:
-            width = max(1, min(width, span // GLOBAL_MIN_CHUNKS))
+        width = DEFAULT_CHUNK_MS
     if cache_key is not None:
         _WIDTHS[cache_key] = width
     return width
@@ -114,32 +136,25 @@ def running(
     ordc = _cols(order)
     w = Window.partitionBy(*part).orderBy(*ordc)
     wf = w.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    # running value inside the chunk, and the chunk's total, from one window pass
+    # running value inside the chunk, and the chunk's total
+    at = order_key(ordc)
     local_cols, total_cols = {}, {}
     for name, (kind, e) in aggs.items():
         if kind in ("sum", "count", "max", "min"):
             fn = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}[kind]
-            local_cols[name], total_cols[name] = fn(e).over(wf), fn(e).over(whole)
-        elif kind == "first":
-            local_cols[name] = F.first(F.struct(e.alias("v"))).over(wf)
-            total_cols[name] = F.first(F.struct(e.alias("v"))).over(whole)
-        elif kind == "last":
-            local_cols[name] = F.last(F.struct(e.alias("v"))).over(wf)
-            total_cols[name] = F.last(F.struct(e.alias("v"))).over(whole)
+            local_cols[name], total_cols[name] = fn(e).over(wf), fn(e)
+        elif kind in ("first", "last"):
+            fn, pick = (F.first, F.min_by) if kind == "first" else (F.last, F.max_by)
+            local_cols[name], total_cols[name] = fn(F.struct(e.alias("v"))).over(wf), pick(F.struct(e.alias("v")), at)
         elif kind == "last_nonnull":
             local_cols[name] = F.last(e, ignorenulls=True).over(wf)
-            total_cols[name] = F.last(e, ignorenulls=True).over(whole)
+            total_cols[name] = F.max_by(e, F.when(e.isNotNull(), at))
         else:
             raise ValueError(f"unknown running aggregate kind {kind!r}")
 
-    local = df.select("*", *[c.alias(f"_l_{n}") for n, c in local_cols.items()],
-                      *[c.alias(f"_s_{n}") for n, c in total_cols.items()],
-                      F.row_number().over(w).alias("_chunk_rn"))
-
-    # one row per chunk carries the chunk totals; no second scan of the input
-    summary = local.filter(F.col("_chunk_rn") == 1).select(*part, *[f"_s_{n}" for n in aggs])
+    local = df.select("*", *[c.alias(f"_l_{n}") for n, c in local_cols.items()])
+    summary = df.groupBy(*part).agg(*[c.alias(f"_s_{n}") for n, c in total_cols.items()])
     wc = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(chunk)
     wc = wc.rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []
@@ -158,7 +173,7 @@ def running(
         carry_cols.append(c.alias(f"_c_{name}"))
     carry = summary.select(*part, *carry_cols)
 
-    out = local.drop(*[f"_s_{n}" for n in aggs], "_chunk_rn").join(carry, on=part, how="left")
+    out = local.join(carry, on=part, how="left")
     finals = {}
     for name, (kind, _) in aggs.items():
         lc, cc = F.col(f"_l_{name}"), F.col(f"_c_{name}")
@@ -195,8 +210,7 @@ def preceding_rows(
 
     Each element is a struct of ``fields``. Rows from earlier chunks are found
     through the last ``k`` rows of each chunk, so no chunk is ever collected.
-    With ``position``, also add the row's 1-based position within its key
-    (chunk sizes travel with the tails, so this costs no extra pass).
+    With ``position``, also add the row's 1-based position within its key.
     """
     keys = list(keys)
     part = keys + [chunk]
@@ -208,16 +222,19 @@ def preceding_rows(
         "*",
         *[F.lag(row, i).over(w).alias(f"__lag{i}") for i in range(1, k + 1)],
         F.row_number().over(w).alias("__rn"),
-        F.count(F.lit(1)).over(Window.partitionBy(*part)).alias("__n"),
-        row.alias("__row"),
     )
-    tails = (local.filter(F.col("__rn") > F.col("__n") - k)
-             .groupBy(*part).agg(F.sort_array(F.collect_list("__row")).alias("__tail"),
-                                 F.first("__n").alias("__size")))
+    # a limit on the row number is applied before the shuffle too, so only k rows per chunk and task move
+    latest = Window.partitionBy(*part).orderBy(*[o.desc() for o in ordc])
+    tails = (df.select(*part, row.alias("__row"), F.row_number().over(latest).alias("__from_end"))
+             .filter(F.col("__from_end") <= k)
+             .groupBy(*part).agg(F.sort_array(F.collect_list("__row")).alias("__tail")))
+    sizes = df.groupBy(*part).agg(F.count(F.lit(1)).alias("__size")) if position else None
+    if sizes is not None:
+        tails = sizes.join(tails, on=part, how="left")
     wc = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(chunk)
     flat = F.flatten(F.collect_list("__tail").over(wc.rowsBetween(-k, -1)))
     before = F.coalesce(F.sum("__size").over(wc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    carry = tails.select(*part, flat.alias("__ct"), before.alias("__before"))
+    carry = tails.select(*part, flat.alias("__ct"), *([before.alias("__before")] if position else []))
     j = local.join(carry, on=part, how="left")
     ct = F.col("__ct")
     rn = F.col("__rn")

@@ -152,8 +152,7 @@ def dynamic_threshold_filter(spark: SparkSession, base: str, default: float = 0.
     """Keep readings whose value exceeds the global threshold in force at their event time.
 
     A rule applies from its own time, inclusive, until the next rule; before
-    the first rule the threshold is ``default``. The rule table is a small
-    control stream: it is broadcast after a row count, otherwise joined by
+    the first rule the threshold is ``default``. Readings and rules meet by
     time bucket.
     """
     r = read_table(spark, base, READINGS).select("seq", "id", "value", "ts_ms").filter(F.col("value").isNotNull())

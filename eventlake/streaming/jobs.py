@@ -296,8 +296,8 @@ def threshold_filter(stream: DataFrame, rules_path: str, out: str, checkpoint: s
 
     Rules arrive in their own table (``rule_id, ts_ms, threshold``); every
     micro-batch rereads it, so a rule applies to readings processed after it
-    landed. The as-of join is the batch one (validity ranges, broadcast
-    after a row count). Output batches are replaced if replayed.
+    landed. The as-of join is the batch one (validity ranges joined by time
+    bucket). Output batches are replaced if replayed.
     """
     from eventlake.operators import joins as J
 

@@ -204,7 +204,7 @@ def test_cogroup_and_timed_master_detail(spark):
     assert [(r["fire_ms"] - T5, r["master_seq"], list(r["detail_seqs"])) for r in t] == [(5000, 1, [1, 2])]
 
 
-def test_as_of_join_bucketed_path_equals_broadcast_path(spark):
+def test_as_of_join_finds_the_range_in_force_for_any_bucket_width(spark):
     from pyspark.sql import functions as F
 
     from eventlake.operators import joins as J
@@ -215,8 +215,9 @@ def test_as_of_join_bucketed_path_equals_broadcast_path(spark):
     first = rules.agg(F.min("ts_ms").alias("valid_to")).select(
         F.lit(None).cast("bigint").alias("rule_id"), F.lit(None).cast("bigint").alias("valid_from"), "valid_to")
     ranges = ranges.unionByName(first)
-    small = {tuple(r) for r in J.as_of_join(events, ranges, "ts_ms").select("seq", "rule_id").collect()}
-    big = {tuple(r) for r in J.as_of_join(events, ranges, "ts_ms", max_broadcast_rows=0, bucket_ms=7000)
-           .select("seq", "rule_id").collect()}
-    assert small == big and len(small) == 200
-    assert {r for s, r in small if s < 5} == {None} and {r for s, r in small if 5 <= s < 77} == {2}
+    in_force = lambda s: None if s < 5 else 2 if s < 77 else 3 if s < 151 else 4
+    for width in (7000, 86_400_000):
+        joined = J.as_of_join(events, ranges, "ts_ms", bucket_ms=width)
+        assert sorted(map(tuple, joined.select("seq", "rule_id").collect())) == [(s, in_force(s)) for s in range(200)]
+        assert "NestedLoop" not in joined._jdf.queryExecution().toString()
+    assert J.as_of_join(events.limit(0), ranges, "ts_ms").count() == 0

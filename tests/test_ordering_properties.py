@@ -75,3 +75,22 @@ def test_preceding_rows_equals_shift(spark, rows, width, k):
         seqs = g["seq"].tolist()
         for i, s in enumerate(seqs):
             assert got[s] == (seqs[max(0, i - k):i], i + 1)
+
+
+def test_wrong_clocks_and_bursts_leave_chunks_near_their_target(spark):
+    start = 1_700_000_000_000
+    even = spark.range(20_000).select(F.lit(1).alias("k"), (start + F.col("id") * 1000).alias("t"))
+    epoch = spark.createDataFrame([(1, 0)], "k int, t bigint")
+    burst = spark.range(5_000).select(F.lit(1).alias("k"), (start + 7_000_000 + F.col("id") * 100).alias("t"))
+    for rows in (even, even.union(epoch), even.union(burst)):
+        width = O.chunk_width_ms(rows, ["k"], F.col("t"), target_rows=100)
+        sizes = rows.groupBy(O.time_chunk(F.col("t"), width)).count()
+        assert sizes.agg(F.max("count")).first()[0] <= 200
+
+
+def test_full_rows_are_shuffled_once(spark, tmp_path):
+    spark.range(1000).selectExpr("id % 3 k", "id t", "cast(id as double) v", "'x' as wide").write.parquet(f"{tmp_path}/rows")
+    d = spark.read.parquet(f"{tmp_path}/rows").withColumn(O.CHUNK, O.time_chunk(F.col("t"), 100))
+    out = O.running(d, ["k"], [F.col("t")], {"mx": ("max", F.col("v"))})
+    plan = out._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Window [max(v") == 1 and "partial_max(v" in out._jdf.queryExecution().executedPlan().toString()
