@@ -80,18 +80,25 @@ SELECT "partition", "offset", f_id AS id, f_name AS name, f_value AS value, f_ts
 """
 
 
+def csv_to_json_rows(log: DataFrame, sensor: int) -> tuple[DataFrame, DataFrame]:
+    """One sensor's CSV messages as rows to publish, and the messages of any sensor that fail, with a reason."""
+    m = with_parsed_reading(log.select("partition", "offset", "value"), "value", "r")
+    dec = decimal_2(F.col("r.value_text"))
+    reason = F.coalesce("r.reason", F.when(dec.isNull(), F.lit("value does not fit DECIMAL(10,2)")))
+    rows = m.filter(reason.isNull() & (F.col("r.id") == sensor)).select(
+        "partition", "offset", F.col("r.id").alias("did"), F.col("r.name").alias("deviceName"),
+        dec.alias("value"), F.col("r.ts_ms").alias("time"))
+    return rows, m.filter(reason.isNotNull()).select("partition", "offset", "value", reason.alias("reason"))
+
+
 def csv_topic_to_json_topic(spark: SparkSession, base: str, sensor: int = 1000) -> DataFrame:
     """CSV readings of one sensor from a topic, renamed for publishing as JSON messages.
 
-    ``json_messages`` turns the result into the message values; payloads that
-    do not parse are the rejected side of ``parse_reading_line``.
+    ``json_messages`` turns the result into the message values.
+    ``streaming.jobs.csv_to_json_topic`` publishes them as they arrive.
     """
-    m = _csv_messages(spark, base)
-    dec = decimal_2(F.col("r.value_text"))
-    ok = F.col("r.reason").isNull() & dec.isNotNull() & (F.col("r.id") == sensor)
-    return m.filter(ok).select("partition", "offset", F.col("r.id").alias("did"),
-                               F.col("r.name").alias("deviceName"), dec.alias("value"),
-                               F.col("r.ts_ms").alias("time"))
+    log = TP.select_topics(read_table(spark, base, MESSAGES), ["sensor_csv"])
+    return csv_to_json_rows(log, sensor)[0]
 
 
 def json_messages(df: DataFrame, fields: tuple[str, ...] = ("did", "deviceName", "value", "time")) -> DataFrame:

@@ -13,18 +13,24 @@ with a far-future row and filters it out downstream.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventlake.functions.text import double_text
 from eventlake.functions.time import millis_ts
 from eventlake.operators import loads as L
+from eventlake.operators import rolling as R
 from eventlake.operators.transforms import parse_reading_line
+from eventlake.plans.chunks import arrival_ms
 from eventlake.sinks import tables as ST
+from eventlake.sinks.topics import as_messages
 
 READINGS_SCHEMA = "seq bigint, id bigint, name string, value double, ts_ms bigint, ingest_time timestamp"
+#: Delivers the rows of a micro-batch, given its number, for example to a topic or a folder.
+Send = Callable[[DataFrame, int], None]
 
 
 def readings_stream(spark: SparkSession, folder: str, max_files: int | None = None,
@@ -100,20 +106,62 @@ def dedupe(stream: DataFrame, keys: Sequence[str] = ("id", "name", "value", "ts_
     return stream.withWatermark("ingest_time", horizon).dropDuplicatesWithinWatermark(list(keys))
 
 
-def keyed_upsert(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Upsert readings into a keyed sensor table, one merge per micro-batch; committed batches are skipped."""
+def keyed_upsert(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
+                 initial: DataFrame | None = None, update_cols: Sequence[str] | None = None) -> StreamingQuery:
+    """Upsert readings into a keyed sensor table, one merge per micro-batch; committed batches are skipped.
+
+    The first merge starts from ``initial``, the rows stored so far. A sensor
+    already in the table takes only ``update_cols`` from its last reading, or
+    the whole row if none are named.
+    """
     rows = stream.select("id", "name", F.col("value").cast("decimal(10,2)").alias("value"),
                          F.col("ts_ms").alias("time"), "ingest_time", "seq")
     schema = "id bigint, name string, value decimal(10,2), time bigint"
+    cols, arrival = ["id", "name", "value", "time"], F.struct("ingest_time", "seq")
+
+    def merge(cur: DataFrame, b: DataFrame) -> DataFrame:
+        if update_cols is None:
+            return L.upsert_latest(cur, b, "id", cols, arrival)
+        return L.upsert_columns(cur, b, "id", cols, update_cols, arrival)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ST.merge_batch(batch, batch_id, table, schema,
-                       lambda cur, b: L.upsert_latest(cur, b, "id", ["id", "name", "value", "time"],
-                                                      F.struct("ingest_time", "seq")))
+        ST.merge_batch(batch, batch_id, table, schema, merge, initial=initial)
 
     return _start(rows, checkpoint, handle, trigger, mode="append")
 
 
+MINUTE_STATS_SCHEMA = ("id bigint, window_start timestamp, cnt bigint, min_value double, max_value double, "
+                       "counted bigint, total double")
+
+
+def sensor_minute_stats(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Per sensor one-minute statistics of readings without redeliveries, in a table keyed by sensor and minute.
+
+    Each micro-batch adds its counts and sums to the minutes it touches. A batch
+    replayed after a restart is skipped, so no reading counts twice.
+    """
+    def merge(cur: DataFrame, new: DataFrame) -> DataFrame:
+        return cur.unionByName(new).groupBy("id", "window_start").agg(
+            F.sum("cnt").alias("cnt"), F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"),
+            F.sum("counted").alias("counted"), F.sum("total").alias("total"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        start = F.timestamp_millis(F.col("ts_ms") - F.pmod("ts_ms", F.lit(60_000)))
+        new = batch.groupBy("id", start.alias("window_start")).agg(
+            F.count(F.lit(1)).alias("cnt"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+            F.count("value").alias("counted"), F.sum("value").alias("total"))
+        ST.merge_batch(new, batch_id, table, MINUTE_STATS_SCHEMA, merge)
+
+    return _start(dedupe(stream), checkpoint, handle, trigger, mode="append")
+
+
+def read_minute_stats(spark: SparkSession, table: str) -> DataFrame:
+    """The statistics kept by ``sensor_minute_stats``, with the average of each minute."""
+    _, t = ST.latest_snapshot(spark, table, MINUTE_STATS_SCHEMA)
+    average = F.when(F.col("counted") > 0, F.col("total") / F.col("counted"))
+    return t.select("id", "window_start", "cnt", "min_value", "max_value", average.alias("avg_value"))
+
+
 def copy_csv_stream(spark: SparkSession, src: str, out: str, quarantine: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """Copy valid reading lines of new landing files to CSV output; invalid lines go to quarantine.
@@ -365,6 +413,81 @@ def spike_matches(stream: DataFrame, out: str, state: str, checkpoint: str, dela
     return _start(stream, checkpoint, handle, trigger, mode="append")
 
 
+def score_load(messages: DataFrame, table: str, rejected: str, checkpoint: str, initial: DataFrame,
+               trigger: dict | None = None) -> StreamingQuery:
+    """Load score messages into a table whose whole row is its key; rejected messages go to ``rejected``."""
+    from eventlake.plans.topics import score_rows
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows, bad = score_rows(batch)
+        ST.append_once(bad, batch_id, rejected)
+        ST.merge_batch(rows, batch_id, table, "score int, name string", L.distinct_load, initial=initial)
+
+    return _start(messages.filter(F.col("topic") == "score_json"), checkpoint, handle, trigger, mode="append")
+
+
+def csv_to_json_topic(messages: DataFrame, send: Send, topic: str, rejected: str, checkpoint: str,
+                      sensor: int = 1000, trigger: dict | None = None) -> StreamingQuery:
+    """Republish one sensor's CSV messages as JSON messages of ``topic``; payloads that fail go to ``rejected``.
+
+    The checkpoint holds the offsets read so far, so a restarted job goes on from
+    there. A batch that was under way at the stop is sent again.
+    """
+    from eventlake.plans.topics import csv_to_json_rows, json_messages
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows, bad = csv_to_json_rows(batch, sensor)
+        ST.append_once(bad, batch_id, rejected)
+        send(as_messages(json_messages(rows), F.col("value"), topic), batch_id)
+
+    return _start(messages.filter(F.col("topic") == "sensor_csv"), checkpoint, handle, trigger, mode="append")
+
+
+def value_changes(stream: DataFrame, send: Send, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Send every non-null value as a hash entry (``field``, ``value``), in order of arrival for each sensor.
+
+    A receiver that sets the entries in the order it gets them ends with each
+    sensor's latest value, also when a batch is sent again after a restart.
+    """
+    entries = stream.filter(F.col("value").isNotNull()).select(
+        F.col("id").cast("string").alias("field"), double_text("value").alias("value"), "ingest_time", "seq")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        send(batch.repartition("field").sortWithinPartitions("field", "ingest_time", "seq"), batch_id)
+
+    return _start(entries, checkpoint, handle, trigger, mode="append")
+
+
+def split_high_low(stream: DataFrame, high: str, low: str, checkpoint: str, limit: float = 30,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Write readings above ``limit`` to table ``high`` and all others, nulls included, to table ``low``."""
+    is_high = F.coalesce(F.col("value") > limit, F.lit(False))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        ST.append_once(batch.filter(is_high), batch_id, high)
+        ST.append_once(batch.filter(~is_high), batch_id, low)
+        batch.unpersist()
+
+    return _start(stream.select("seq", "id", "value"), checkpoint, handle, trigger, mode="append")
+
+
+def row_count(stream: DataFrame, out: str, state: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Number all readings in order of arrival, from 1, going on after a restart.
+
+    The count before each micro-batch is kept in table ``state``, and a replayed
+    batch reads the count that its first attempt read.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        before = ST.snapshot_before(batch.sparkSession, state, "n bigint", batch_id).first()
+        before = 0 if before is None else before.n
+        numbered = R.running_count(batch, [], [F.col("ingest_time"), F.col("seq")], arrival_ms())
+        ST.append_once(numbered.select("seq", (F.col("cnt") + before).alias("cnt")), batch_id, out)
+        ST.write_snapshot(batch.agg((F.count(F.lit(1)) + before).alias("n")), state, batch_id)
+
+    return _start(stream.select("seq", "ingest_time"), checkpoint, handle, trigger, mode="append")
+
+
 def run_to_end(query: StreamingQuery, timeout_s: int | None = None) -> None:
     """Wait until an ``availableNow`` query has drained its input.
 
