@@ -95,8 +95,8 @@ SELECT id, name, value, time FROM sensor_state s WHERE NOT EXISTS (SELECT 1 FROM
 def append_readings_table(spark: SparkSession, base: str) -> DataFrame:
     """Rows appended to an unkeyed readings table: every reading, repeats included.
 
-    ``sinks.batches.append_once`` appends such rows per batch and skips batches
-    already committed, so a restart never appends a batch twice.
+    ``sinks.tables.append_once`` appends such rows per batch and replaces a batch
+    that is written again, so a restart never appends a batch twice.
     """
     r = read_table(spark, base, READINGS)
     return r.select("id", "name", F.col("value").cast("decimal(10,2)").alias("value"), F.col("ts_ms").alias("time"))
@@ -110,7 +110,7 @@ SELECT id, name, CAST(value AS DECIMAL(10,2)) AS value, ts_ms AS time FROM readi
 def index_reading_documents(spark: SparkSession, base: str) -> DataFrame:
     """Search documents with every field as text and no document id (repeats stay separate).
 
-    ``sinks.documents.bulk_actions`` turns them into bulk requests of at most
+    ``sinks.delivery.bulk_actions`` turns them into bulk requests of at most
     1,000 actions.
     """
     r = read_table(spark, base, READINGS)
@@ -148,9 +148,9 @@ def batched_delivery(spark: SparkSession, base: str, size: int = 10, shards: int
     Rows are spread over ``shards`` by sensor id; within a shard they go out
     in arrival order, ``size`` at a time, and the last group of a shard may be
     partial (it is flushed, not dropped). Each row gets its shard, group number
-    and position in the group. ``sinks.batches.deliver_in_groups`` performs
-    the delivery with the same grouping and recovers an open group after a
-    failure by replaying it from the source.
+    and position in the group. ``sinks.delivery.deliver_in_groups``
+    delivers rows in groups of one partition each and recovers an open group
+    after a failure by replaying it from the source.
     """
     r = read_table(spark, base, READINGS).select("seq", "id", "ingest_time")
     r = r.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
