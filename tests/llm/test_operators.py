@@ -248,6 +248,28 @@ def test_licenses_by_canonical_text(spark, odd):
     assert licenses.scanned(odd, known).count() == odd.count()
 
 
+def test_unmodified_license_files(spark):
+    known = licenses.known_licenses(spark)
+    mit = "MIT License\n\nCopyright (c) 2019 Somebody\n\n" + licenses.TEXTS["MIT"]
+    header = 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file'
+    bsd = licenses.TEXTS["BSD-3-Clause"].replace("copyright holder", "Example Corp.").replace("1. ", "* ")
+    bsd = bsd.replace("2. ", "* ").replace("3. ", "* ")
+    texts = dict(licenses.TEXTS, mit=mit, header=header, bsd=f"Copyright 2019, X\nAll rights reserved.\n\n{bsd}",
+                 filled=licenses.TEXTS["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2019 Somebody"),
+                 changed=licenses.TEXTS["GPL-3.0"].replace("freedom", "right", 1))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    found = {r.doc_id: (r.license, r.notices) for r in licenses.scanned(docs, known).collect()}
+    assert {name: found[name][0] for name in licenses.TEXTS} == {name: name for name in licenses.TEXTS}
+    assert set(licenses.TITLES) == set(licenses.TEXTS)
+    assert [found[x][0] for x in ("mit", "bsd", "filled", "header", "changed")] == [
+        "MIT", "BSD-3-Clause", "Apache-2.0", None, None]
+    assert found["header"][1] == ["Apache-2.0"]
+    assert "Apache-2.0" in found["Apache-2.0"][1] and "GPL-2.0" in found["GPL-2.0"][1]
+    forms = [*licenses.TEXTS.values(), *(x for titles in licenses.TITLES.values() for x in titles)]
+    forms = spark.createDataFrame([(x,) for x in forms], "text string")
+    assert forms.filter(~F.col("text").rlike(licenses.MARKS)).isEmpty()
+
+
 def test_empty_tables(spark, empty):
     tokenizer = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
     model = toxicity.fitted(empty, empty.select("doc_id", F.col("place").alias("toxic")))
