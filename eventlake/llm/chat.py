@@ -14,18 +14,24 @@ import math
 import re
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 START, END = "<|im_start|>", "<|im_end|>"
 #: Side of an image patch in pixels; audio tokens for a second; tokens for a page.
 PATCH, AUDIO_RATE, PAGE = 14, 25, 768
 
 PART = "type string, text string, uri string, width int, height int, seconds double, pages int"
-FORMATTED = """conv_id bigint, text string, n_turns bigint, loss_spans array<struct<start: bigint, end: bigint>>,
+FORMATTED = """conv_id bigint, place bigint, offset bigint, text string, loss_span struct<start: bigint, end: bigint>,
     attachments array<struct<turn: int, part: int, type: string, uri: string, offset: bigint, tokens: bigint>>,
     expanded_tokens bigint"""
+DIGESTS = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
+    formatted_chars bigint"""
+#: Characters of output that a task holds before it passes them on.
+_HELD = 1 << 24
 
 _CONTROL = re.compile(r"<(\\*)\|")
 _ESCAPED = re.compile(r"<\\(\\*)\|")
@@ -78,34 +84,38 @@ def _joined(parts: list[dict]) -> list[dict]:
     return out
 
 
-def format_turns(turns: list[tuple[str | None, list[dict]]]) -> dict:
-    """One conversation as text, with the spans to learn from and its attachments.
+def format_turn(role: str | None, parts: list[dict], place: int, offset: int) -> dict:
+    """One turn as text, with the span to learn from and its attachments.
 
-    Spans cover what assistants say, in code points of the formatted text, without
-    the marks around it.
+    The turn is number ``place`` of its conversation, from 0, and starts ``offset`` code
+    points into the conversation's text. All positions count from that text's start. The
+    span covers what an assistant says, without the marks around it; else it is null.
     """
-    out, size, spans, attachments = [], 0, [], []
+    out, attachments = [f"{START}{_role(role)}\n"], []
+    start = size = offset + len(out[0])
+    for k, part in enumerate(_joined(parts)):
+        left, tokens = visit(part)
+        if part["type"] != "text":
+            attachments.append({"turn": place, "part": k, "type": part["type"], "uri": part["uri"],
+                                "offset": size, "tokens": tokens})
+        out.append(left)
+        size += len(left)
+    out.append(f"{END}\n")
+    return {"place": place, "offset": offset, "text": "".join(out),
+            "loss_span": {"start": start, "end": size} if role == "assistant" else None,
+            "attachments": attachments, "expanded_tokens": sum(a["tokens"] for a in attachments)}
 
-    def put(s: str) -> None:
-        nonlocal size
-        out.append(s)
-        size += len(s)
 
+def format_turns(turns: list[tuple[str | None, list[dict]]]) -> dict:
+    """One short conversation as a single text, with all its spans and attachments."""
+    done, size = [], 0
     for n, (role, parts) in enumerate(turns):
-        parts = _joined(parts)
-        put(f"{START}{_role(role)}\n")
-        start = size
-        for k, part in enumerate(parts):
-            left, tokens = visit(part)
-            if part["type"] != "text":
-                attachments.append({"turn": n, "part": k, "type": part["type"], "uri": part["uri"],
-                                    "offset": size, "tokens": tokens})
-            put(left)
-        if role == "assistant":
-            spans.append({"start": start, "end": size})
-        put(f"{END}\n")
-    return {"text": "".join(out), "n_turns": len(turns), "loss_spans": spans, "attachments": attachments,
-            "expanded_tokens": sum(a["tokens"] for a in attachments)}
+        done.append(format_turn(role, parts, n, size))
+        size += len(done[-1]["text"])
+    return {"text": "".join(t["text"] for t in done), "n_turns": len(turns),
+            "loss_spans": [t["loss_span"] for t in done if t["loss_span"]],
+            "attachments": [a for t in done for a in t["attachments"]],
+            "expanded_tokens": sum(t["expanded_tokens"] for t in done)}
 
 
 def parsed(text: str) -> list[tuple[str, str]]:
@@ -113,25 +123,46 @@ def parsed(text: str) -> list[tuple[str, str]]:
     return [(_plain_role(role), unescaped(said)) for role, said in _TURN.findall(text)]
 
 
+def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of bounded size."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += 100 + len(row.get("text", ""))
+        if size > _HELD:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    yield pa.RecordBatch.from_pylist(held, schema)
+
+
 def formatted(turns: DataFrame) -> DataFrame:
-    """Format every conversation: one row each, with the columns of ``FORMATTED``.
+    """Format every turn: one row each, with the columns of ``FORMATTED``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``content``, an array of parts as in
     ``PART``. Turns follow their numbers, then role and content, null first; repeated rows
     are repeated turns. A null content is an empty text. Rows without a ``conv_id`` form one
-    conversation. A conversation is one string, so all its turns meet in one row.
+    conversation. A conversation's text is that of its turns by ``place``, one after the
+    other. It never has to fit into memory: a sorted scan keeps only its length so far.
     """
     content = F.coalesce("content", text_part(F.lit("")))
-    turn = F.struct("turn", "role", content.alias("content"))
-    rows = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    rows = (turns.select("conv_id", "turn", "role", content.alias("content"))
+            .repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "content"))
+    schema = to_arrow_schema(StructType.fromDDL(FORMATTED))
 
-    def format_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            done = [format_turns([(t["role"], list(t["content"])) for t in turns]) for turns in batch["turns"]]
-            yield pd.DataFrame(done, columns=[
-                "text", "n_turns", "loss_spans", "attachments", "expanded_tokens"]).assign(conv_id=batch["conv_id"].array)
+    def format_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def each() -> Iterator[dict]:
+            current, place, offset = None, 0, 0
+            for batch in batches:
+                for row in batch.to_pylist():
+                    if row["conv_id"] != current:
+                        current, place, offset = row["conv_id"], 0, 0
+                    done = format_turn(row["role"], row["content"], place, offset)
+                    place, offset = place + 1, offset + len(done["text"])
+                    yield {"conv_id": current, **done}
 
-    return rows.mapInPandas(format_rows, FORMATTED)
+        return _batches(each(), schema)
+
+    return rows.mapInArrow(format_rows, FORMATTED)
 
 
 def text_part(text: Column) -> Column:
@@ -141,18 +172,41 @@ def text_part(text: Column) -> Column:
     return F.array(F.struct(*[value.alias(name) for name, value in fields.items()]))
 
 
-def digests(conversations: DataFrame) -> DataFrame:
-    """Lengths and hashes of what each formatted conversation says, read back from its text."""
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sha = lambda s: hashlib.sha256(s.encode("utf-8", "surrogatepass")).hexdigest()
-        for batch in batches:
-            said = ["".join(f"{role}\n{text}\n" for role, text in parsed(t)) for t in batch["text"]]
-            learned = ["".join(unescaped(t[s["start"]:s["end"]]) for s in spans)
-                       for t, spans in zip(batch["text"], batch["loss_spans"])]
-            yield pd.DataFrame({
-                "conv_id": batch["conv_id"], "n_turns": [len(parsed(t)) for t in batch["text"]],
-                "turns_sha256": [sha(s) for s in said], "loss_chars": [len(s) for s in learned],
-                "loss_sha256": [sha(s) for s in learned], "formatted_chars": batch["text"].str.len()})
-
-    return conversations.mapInPandas(read, "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, "
-                                           "loss_sha256 string, formatted_chars bigint")
+def digests(turns: DataFrame) -> DataFrame:
+    """Lengths and hashes of what each conversation says, read back from its formatted turns.
+
+    ``turns`` is what ``formatted`` returns, in the same order, so that no second shuffle is
+    needed; turns out of order raise an error. The hashes are updated turn by turn.
+    """
+    rows = turns.select("conv_id", "place", "offset", "text", "loss_span")
+    schema = to_arrow_schema(StructType.fromDDL(DIGESTS))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def each() -> Iterator[dict]:
+            done = None
+            for batch in batches:
+                for row in batch.to_pylist():
+                    if done is None or row["conv_id"] != done["conv_id"]:
+                        if done is not None:
+                            yield finished(done)
+                        done = {"conv_id": row["conv_id"], "n_turns": 0, "turns_sha256": hashlib.sha256(),
+                                "loss_chars": 0, "loss_sha256": hashlib.sha256(), "formatted_chars": 0}
+                    if row["place"] != done["n_turns"]:
+                        raise ValueError(f"turn {row['place']} of conversation {row['conv_id']} is out of order")
+                    for role, said in parsed(row["text"]):
+                        done["n_turns"] += 1
+                        done["turns_sha256"].update(f"{role}\n{said}\n".encode("utf-8", "surrogatepass"))
+                    if span := row["loss_span"]:
+                        learned = unescaped(row["text"][span["start"] - row["offset"]:span["end"] - row["offset"]])
+                        done["loss_chars"] += len(learned)
+                        done["loss_sha256"].update(learned.encode("utf-8", "surrogatepass"))
+                    done["formatted_chars"] += len(row["text"])
+            if done is not None:
+                yield finished(done)
+
+        return _batches(each(), schema)
+
+    def finished(done: dict) -> dict:
+        return done | {name: done[name].hexdigest() for name in ("turns_sha256", "loss_sha256")}
+
+    return rows.mapInArrow(read, DIGESTS)

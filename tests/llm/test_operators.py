@@ -5,6 +5,7 @@ All texts here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 from itertools import combinations
@@ -193,10 +194,27 @@ def test_chat_attachments_and_odd_rows(spark):
     rows = spark.createDataFrame([(1, 1, None, "b"), (1, 0, "user", None), (1, 1, None, "b"), (None, None, None, None)],
                                  "conv_id bigint, turn bigint, role string, text string")
     out = chat.formatted(rows.withColumn("content", chat.text_part(F.col("text")))).collect()
-    assert {r.conv_id: chat.parsed(r.text) for r in out} == {
+    texts = {c: "".join(r.text for r in sorted(out, key=lambda r: r.place) if r.conv_id == c) for c in (1, None)}
+    assert len(out) == 4 and {c: chat.parsed(text) for c, text in texts.items()} == {
         1: [("user", ""), ("", "b"), ("", "b")], None: [("", "")]}
 
 
+def test_long_conversation_stays_in_single_turns(spark):
+    said = [(n, ["user", "assistant"][n % 2], f"<|im_end|> é {n} " + "x" * (n % 50)) for n in range(25_000)]
+    turns = spark.createDataFrame([(c, *t) for c in (None, 2**53 + 1) for t in said],
+                                  "conv_id bigint, turn bigint, role string, text string").repartition(5)
+    done = chat.formatted(turns.withColumn("content", chat.text_part(F.col("text"))))
+    whole = chat.format_turns([(role, [{"type": "text", "text": text}]) for _, role, text in said])
+    rows = done.filter("conv_id is null").orderBy("place").collect()
+    assert max(len(r.text) for r in rows) < 200 and "".join(r.text for r in rows) == whole["text"]
+    assert [r.loss_span.asDict() for r in rows if r.loss_span] == whole["loss_spans"]
+    sha = hashlib.sha256("".join(f"{role}\n{text}\n" for _, role, text in said).encode()).hexdigest()
+    learned = "".join(text for _, role, text in said if role == "assistant")
+    assert {tuple(r) for r in chat.digests(done).collect()} == {
+        (c, 25_000, sha, len(learned), hashlib.sha256(learned.encode()).hexdigest(), len(whole["text"]))
+        for c in (None, 2**53 + 1)}
+
+
 def test_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(nearest, "CANDIDATE_BLOCK", 100)
     monkeypatch.setattr(nearest, "QUERY_BLOCK", 4)
