@@ -75,8 +75,11 @@ def _keys(simhash: Column) -> Column:
 def _links(marks: DataFrame) -> DataFrame:
     """Pairs of fingerprints within two bits, both ways round, that connect all such.
 
-    ``marks`` holds every fingerprint once. The complete distance of each match is checked.
+    ``marks`` holds every fingerprint once. Keys with one bit flipped meet for two bits
+    and no more, so any other ``MAX_BITS`` raises an error.
     """
+    if MAX_BITS != 2:
+        raise ValueError(f"links are found for a distance of 2 bits, not {MAX_BITS}")
     bucket = Window.partitionBy("key").orderBy("simhash")
     pairs = (marks.select("simhash", _keys(F.col("simhash")).alias("key"))
              .select(F.col("simhash").alias("a"), F.lag("simhash").over(bucket).alias("b"))

@@ -96,6 +96,12 @@ def test_near_copies_equal_brute_force(spark, odd_rows):
     assert near_copies.first_of_each(docs).count() == len(ids)
 
 
+def test_near_copies_refuse_other_distances(odd, monkeypatch):
+    monkeypatch.setattr(near_copies, "MAX_BITS", 3)
+    with pytest.raises(ValueError, match="2 bits"):
+        near_copies.near_copies(odd)
+
+
 def test_components_follow_long_chains(spark):
     order = random.Random(3).sample(range(1000), 300)
     links = [(a, b) for x, y in zip(order, order[1:]) for a, b in ((x, y), (y, x))]
