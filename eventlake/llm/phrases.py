@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import string
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -38,8 +38,8 @@ BREAK = "."
 _BREAKS = ".,;:!?\n\x0b\x0c\r"
 _TOKENS = {ord(a): b for a, b in zip(string.ascii_uppercase, string.ascii_lowercase)}
 _TOKENS |= {ord(c): f" {BREAK} " for c in _BREAKS} | {ord("\t"): " "}
-#: Distinct chunks or n-grams that a task holds before it passes their counts on.
-_HELD = 200_000
+#: Distinct n-grams that a task holds before it passes their counts on, or chunks with as many words.
+_HELD = 300_000
 
 
 class _Ends(dict):
@@ -73,33 +73,62 @@ def grams(chunk: str) -> Iterator[str]:
             yield a if b == BREAK else f"{a} {b}" if c == BREAK else f"{a} {b} {c}"
 
 
-def _counted(rows: DataFrame, cut, name: str) -> DataFrame:
-    """``lang``, the strings that ``cut`` makes of each row's first column, and their summed weights.
+def _dictionary(docs: DataFrame) -> DataFrame:
+    """Distinct chunks of all texts, as ``chunk``, ``lang`` and ``n``, how often the parse holds them."""
+    ends = _Ends()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter = Counter()
+
+        def parsed() -> pa.RecordBatch:
+            columns = [[k[0] for k in found], [k[1] for k in found], list(found.values())]
+            found.clear()
+            return pa.RecordBatch.from_arrays(list(map(pa.array, columns, types)), names=["chunk", "lang", "n"])
+
+        types = [pa.string(), pa.string(), pa.int64()]
+        for batch in batches:
+            for text, lang in zip(*(column.to_pylist() for column in batch.columns)):
+                found.update((chunk, lang) for chunk in chunks(text, ends))
+                if len(found) >= _HELD / CHUNK_WORDS:
+                    yield parsed()
+        yield parsed()
 
-    ``rows`` has the columns text, lang and weight.
+    texts = docs.filter("text IS NOT NULL").select("text", F.coalesce("lang", F.lit("und")))
+    found = texts.mapInArrow(cut, "chunk string, lang string, n bigint")
+    return found.groupBy("chunk", "lang").agg(F.sum("n").alias("n"))
+
+
+def _packs(dictionary: DataFrame, buckets: int) -> DataFrame:
+    """Longest n-grams with their counts, packed to travel as few long strings.
+
+    A pack holds lines of one ``lang`` and ``bucket``: an n-gram, and its count after a
+    tab unless that is 1. N-grams that start with the same two words share a bucket.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter = Counter()
-
-        def passed_on() -> pa.RecordBatch:
-            keys = [k for k in held]
-            batch = pa.RecordBatch.from_arrays(
-                [pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.string()),
-                 pa.array(list(held.values()), pa.int64())], names=["lang", name, "n"])
+        held: dict[str, Counter] = defaultdict(Counter)
+
+        def packed() -> pa.RecordBatch:
+            packs = defaultdict(list)
+            for lang, counts in held.items():
+                for gram, n in counts.items():
+                    pair = gram.rpartition(" ")[0] if gram.count(" ") == 2 else gram
+                    bucket = zlib.crc32(pair.encode("utf-8", "surrogatepass")) % buckets
+                    packs[lang, bucket].append(gram if n == 1 else f"{gram}\t{n}")
             held.clear()
-            return batch
+            return pa.RecordBatch.from_arrays(
+                [pa.array([k[0] for k in packs], pa.string()), pa.array([k[1] for k in packs], pa.int32()),
+                 pa.array(["\n".join(x) for x in packs.values()], pa.string())], names=["lang", "bucket", "pack"])
 
         for batch in batches:
-            for text, lang, n in zip(*(column.to_pylist() for column in batch.columns)):
-                for part in cut(text):
-                    held[lang, part] += n
-                    if len(held) >= _HELD:
-                        yield passed_on()
-        if held:
-            yield passed_on()
+            for chunk, lang, n in zip(*(column.to_pylist() for column in batch.columns)):
+                counts = held[lang]
+                for gram in grams(chunk):
+                    counts[gram] += n
+            if sum(map(len, held.values())) >= _HELD:
+                yield packed()
+        yield packed()
 
-    found = rows.mapInArrow(count, f"lang string, {name} string, n bigint")
-    return found.groupBy("lang", name).agg(F.sum("n").alias("n"))
+    return dictionary.mapInArrow(count, "lang string, bucket int, pack string")
 
 
 def phrase_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
@@ -108,16 +137,21 @@ def phrase_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
     Columns ``lang``, ``phrase``, ``n``. The phrase ``""`` has the number of all words of
     its language. Overlapping occurrences all count.
     """
-    ends = _Ends()
-    texts = docs.filter("text IS NOT NULL").select("text", F.coalesce("lang", F.lit("und")).alias("lang"),
-                                                   F.lit(1).cast("bigint").alias("n"))
-    dictionary = _counted(texts, lambda text: chunks(text, ends), "chunk")
-    longest = _counted(dictionary.select("chunk", "lang", "n"), grams, "gram")
-    words = F.size(F.split("gram", " "))
-    frequent = F.when((words == 3) & (F.col("n") >= least), F.col("gram"))
-    starts = F.array(F.lit(""), F.substring_index("gram", " ", 1),
-                     F.when(words > 1, F.substring_index("gram", " ", 2)), frequent)
-    counts = (longest.select("lang", "n", F.explode(starts).alias("phrase")).filter("phrase IS NOT NULL")
+    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = _packs(_dictionary(docs), buckets).repartition("bucket").select(
+        "bucket", "lang", F.explode(F.split("pack", "\n")).alias("line"))
+    n = F.when(F.contains("line", F.lit("\t")), F.substring_index("line", "\t", -1).cast("bigint")).otherwise(1)
+    longest = (lines.select("bucket", "lang", F.substring_index("line", "\t", 1).alias("gram"), n.alias("n"))
+               .groupBy("bucket", "lang", "gram").agg(F.sum("n").alias("n")))
+    # A bucket has all of a pair's n-grams, so pairs are added up where they lie.
+    head = F.substring_index("gram", " ", 2)
+    heads = F.array(F.struct(F.lit(True).alias("head"), head.alias("phrase")),
+                    F.when((head != F.col("gram")) & (F.col("n") >= least), F.struct(F.lit(False).alias("head"), F.col("gram").alias("phrase"))))
+    pairs = (longest.select("bucket", "lang", "n", F.explode(heads).alias("part")).filter("part IS NOT NULL")
+             .groupBy("bucket", "lang", "part.head", "part.phrase").agg(F.sum("n").alias("n")))
+    longer = F.when((F.col("n") >= least) & F.contains("phrase", F.lit(" ")), F.col("phrase"))
+    starts = F.when(F.col("head"), F.array(F.lit(""), F.substring_index("phrase", " ", 1), longer)).otherwise(F.array("phrase"))
+    counts = (pairs.select("lang", "n", F.explode(starts).alias("phrase")).filter("phrase IS NOT NULL")
               .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
     return counts.filter((F.col("n") >= least) | (F.col("phrase") == ""))
 
