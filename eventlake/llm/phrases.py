@@ -101,23 +101,25 @@ def _dictionary(docs: DataFrame) -> DataFrame:
 def _packs(dictionary: DataFrame, buckets: int) -> DataFrame:
     """Longest n-grams with their counts, packed to travel as few long strings.
 
-    A pack holds lines of one ``lang`` and ``bucket``: an n-gram, and its count after a
-    tab unless that is 1. N-grams that start with the same two words share a bucket.
+    A row holds what goes to one ``bucket``, as a pack for each language. A pack's lines are
+    an n-gram, and its count after a tab unless that is 1. N-grams that start with the same
+    two words share a bucket.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, Counter] = defaultdict(Counter)
 
         def packed() -> pa.RecordBatch:
-            packs = defaultdict(list)
+            packs: dict[int, dict[str, list[str]]] = defaultdict(lambda: defaultdict(list))
             for lang, counts in held.items():
                 for gram, n in counts.items():
                     pair = gram.rpartition(" ")[0] if gram.count(" ") == 2 else gram
                     bucket = zlib.crc32(pair.encode("utf-8", "surrogatepass")) % buckets
-                    packs[lang, bucket].append(gram if n == 1 else f"{gram}\t{n}")
+                    packs[bucket][lang].append(gram if n == 1 else f"{gram}\t{n}")
             held.clear()
+            joined = [[(lang, "\n".join(lines)) for lang, lines in pack.items()] for pack in packs.values()]
             return pa.RecordBatch.from_arrays(
-                [pa.array([k[0] for k in packs], pa.string()), pa.array([k[1] for k in packs], pa.int32()),
-                 pa.array(["\n".join(x) for x in packs.values()], pa.string())], names=["lang", "bucket", "pack"])
+                [pa.array(packs, pa.int32()), pa.array(joined, pa.map_(pa.string(), pa.string()))],
+                names=["bucket", "packs"])
 
         for batch in batches:
             for chunk, lang, n in zip(*(column.to_pylist() for column in batch.columns)):
@@ -128,7 +130,7 @@ def _packs(dictionary: DataFrame, buckets: int) -> DataFrame:
                 yield packed()
         yield packed()
 
-    return dictionary.mapInArrow(count, "lang string, bucket int, pack string")
+    return dictionary.mapInArrow(count, "bucket int, packs map<string, string>")
 
 
 def phrase_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
@@ -137,8 +139,9 @@ def phrase_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
     Columns ``lang``, ``phrase``, ``n``. The phrase ``""`` has the number of all words of
     its language. Overlapping occurrences all count.
     """
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lines = _packs(_dictionary(docs), buckets).repartition("bucket").select(
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packs = _packs(_dictionary(docs), buckets).repartitionById(buckets, "bucket")
+    lines = packs.select("bucket", F.explode("packs").alias("lang", "pack")).select(
         "bucket", "lang", F.explode(F.split("pack", "\n")).alias("line"))
     n = F.when(F.contains("line", F.lit("\t")), F.substring_index("line", "\t", -1).cast("bigint")).otherwise(1)
     longest = (lines.select("bucket", "lang", F.substring_index("line", "\t", 1).alias("gram"), n.alias("n"))
