@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.operators import ordering as O
+
 OP_NAMES = {"r": "read", "c": "create", "u": "update", "d": "delete"}
 
 
@@ -126,3 +128,50 @@ def history_rows(changes: DataFrame, time_fields: Sequence[str], end_field: str
                             render("after", True).alias("value")))
     imgs = F.filter(F.array(before, after), lambda x: x.isNotNull())
     return changes.select(position().alias("p"), F.explode(imgs).alias("x"))
+
+
+#: Bytes of change log that one task reads for an id.
+LOG_CHUNK = 64 << 20
+
+
+def steps(changes: DataFrame) -> DataFrame:
+    """One row for each id and log position: what the change did to the id's row.
+
+    ``id``; ``p``, the position; ``img``, the row's new content, null if the change leaves
+    none; ``at_ms``, its time; and ``versions``, 1 if it starts a version of the row, else
+    0. Copies of one change count once, and an image that one lacks is taken from another.
+    A change without an id takes no part.
+    """
+    starts = F.when(F.col("op") != "d", F.col("after"))
+    one = (changes.select(image_id().alias("id"), position().alias("p"), starts.alias("img"), F.col("source.ts_ms").alias("at_ms"))
+           .filter(F.col("id").isNotNull()).groupBy("id", "p").agg(F.max("img").alias("img"), F.max("at_ms").alias("at_ms")))
+    return one.withColumn("versions", F.col("img").isNotNull().cast("int"))
+
+
+def ended_versions(steps: DataFrame) -> DataFrame:
+    """Versions that a later change of their id ended: ``id``, ``version`` from 1, ``img``, ``from_ms``, ``to_ms``.
+
+    Each change looks back at the one before it, in chunks of the log, so an id that
+    changes all the time is spread over many tasks.
+    """
+    chunk = F.struct(F.col("p.file").alias("file"), F.floor(F.col("p.pos") / LOG_CHUNK).alias("part"))
+    d = O.running(steps.withColumn(O.CHUNK, chunk), ["id"], ["p"], {
+        "version": ("sum", F.col("versions")), "_last": ("last", F.struct("img", "at_ms"))}, exclusive=True)
+    return d.filter(F.col("_last.img").isNotNull()).select(
+        "id", F.col("version").cast("int").alias("version"), F.col("_last.img").alias("img"),
+        F.col("_last.at_ms").alias("from_ms"), F.col("at_ms").alias("to_ms"))
+
+
+def last_steps(steps: DataFrame) -> DataFrame:
+    """The last step of each id, in the columns of ``steps``; ``versions`` counts all versions up to it.
+
+    Put before later steps, it stands for all that it sums up.
+    """
+    last = F.max_by(F.struct("p", "img", "at_ms"), F.col("p")).alias("last")
+    return steps.groupBy("id").agg(last, F.sum("versions").cast("int").alias("versions")).select("id", "last.*", "versions")
+
+
+def open_versions(last: DataFrame) -> DataFrame:
+    """Versions that nothing has ended, from ``last_steps``, in the columns of ``ended_versions``."""
+    return last.filter(F.col("img").isNotNull()).select(
+        "id", F.col("versions").alias("version"), "img", F.col("at_ms").alias("from_ms"), F.lit(None).cast("bigint").alias("to_ms"))

@@ -146,3 +146,21 @@ def as_of_join(events: DataFrame, ranges: DataFrame, event_ts: str, bucket_ms: i
     cond = ((F.col("valid_from").isNull() | (t >= F.col("valid_from")))
             & (F.col("valid_to").isNull() | (t < F.col("valid_to"))))
     return events.withColumn("_b", F.floor(t / bucket_ms)).join(r, ["_b"]).filter(cond).drop("_b")
+
+
+def with_rule_in_force(events: DataFrame, rules: DataFrame, ts: str, tiebreak: str, out: str = "rule",
+                       chunk_ms: int = O.DEFAULT_CHUNK_MS) -> DataFrame:
+    """Add to each event the latest rule whose time is at or before its own, or null.
+
+    Both inputs have the epoch-millisecond column ``ts``; among rules of one time the one
+    with the largest ``tiebreak`` holds. ``out`` is a struct of the rule's columns. Events
+    and rules are merged into one chunked scan in time order, so a chunk takes its rule
+    from the chunks before it, and neither many rules nor a busy day end up in one task.
+    """
+    rule = F.struct(*rules.columns)
+    merged = events.withColumn(out, F.lit(None).cast(rules.select(rule).schema[0].dataType)).withColumn("_rule", F.lit(False))
+    merged = merged.unionByName(rules.select(ts, rule.alias(out), F.lit(True).alias("_rule")), allowMissingColumns=True)
+    merged = merged.withColumn(O.CHUNK, O.time_chunk(F.col(ts), chunk_ms))
+    order = [F.col(ts), ~F.col("_rule"), F.col(out)[tiebreak]]
+    d = O.running(merged, [], order, {"_held": ("last_nonnull", F.when(F.col("_rule"), F.col(out)))})
+    return d.filter(~F.col("_rule")).select(*events.columns, F.col("_held").alias(out))

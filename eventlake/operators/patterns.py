@@ -9,7 +9,11 @@ language to parse; Spark evaluates the predicates as ordinary expressions.
 - relaxed contiguity (``followedBy``) needs "the first later row that
   qualifies", a reverse chunked running value;
 - ``followedByAny`` takes every qualifying combination, found by time-bucketed
-  self joins bounded by the ``within`` limit.
+  self joins bounded by the ``within`` limit;
+- loops (one or more, greedy, other rows skipped) group rows by the event that opened
+  them, which a running value names; the rows themselves are never collected;
+- absence (``notFollowedBy``) looks for the next forbidden event in the same reverse
+  scan that finds the end of the interval it must stay out of.
 """
 
 from __future__ import annotations
@@ -103,6 +107,79 @@ def match_any(a: DataFrame, b: DataFrame, c: DataFrame, key: str, within_ms: int
     return abc.drop("_b")
 
 
+def match_loops(df: DataFrame, key: str, at: Sequence[str], edge: Column, repeat: Column, settle: Column,
+                within_ms: int, measures: dict[str, Column], chunk_ms: int = O.DEFAULT_CHUNK_MS) -> DataFrame:
+    """An ``edge`` row, one or more ``repeat`` rows, perhaps a ``settle`` row, and the next ``edge`` row.
+
+    The first repeat comes directly after the opening edge; later ones may have other
+    rows between them, and all up to the closing edge belong to the match. The settling
+    row is the first such row after the last repeat. ``at`` names the columns that order a
+    key's rows, epoch milliseconds first. The closing edge comes less than ``within_ms``
+    after the opening one and may open the next match.
+
+    Columns: the key; ``start``, ``settled`` (or null) and ``end``, structs of ``at``; and
+    ``measures``, aggregates over the rows after the opening edge up to the closing one.
+    One chunked scan tells each row its opening edge, so a match may span any number of
+    chunks, and partial aggregates join its parts.
+    """
+    here, time = F.struct(*at), F.col(at[0])
+    edge, repeat, settle = (F.coalesce(c, F.lit(False)) for c in (edge, repeat, settle))
+    d = df.withColumn(O.CHUNK, O.time_chunk(time, chunk_ms))
+    d = O.running(d, [key], [F.col(c) for c in at], {
+        "_start": ("last_nonnull", F.when(edge, here)),
+        "_after_edge": ("last", edge),
+        "_after_repeat": ("last_nonnull", F.when(edge | repeat | settle, repeat)),
+    }, exclusive=True)
+    in_time = d.filter(time - F.col("_start")[at[0]] < within_ms)
+    settled, last = F.max(F.when(settle & F.col("_after_repeat"), here)), F.max(F.when(repeat, here))
+    found = in_time.groupBy(key, F.col("_start").alias("start")).agg(
+        F.when(settled > last, settled).alias("settled"), F.max(F.when(edge, here)).alias("end"),
+        F.count_if(repeat & F.col("_after_edge")).alias("_opened"), *[m.alias(n) for n, m in measures.items()])
+    return found.filter((F.col("_opened") > 0) & F.col("end").isNotNull()).drop("_opened")
+
+
+def runs(df: DataFrame, key: str, at: Sequence[str], holds: Column, carry: Sequence[str], measures: dict[str, Column],
+         chunk_ms: int = O.DEFAULT_CHUNK_MS) -> DataFrame:
+    """Unbroken runs of a key's rows for which ``holds`` is true, in the order of the columns ``at``.
+
+    Columns: the key; ``start``, a struct of ``at`` and ``carry`` of the run's first row;
+    ``end``, a struct of ``at`` of the row that ended it, null if none did; and ``measures``,
+    aggregates over the run's rows. The number of breaks before a row names its run.
+    """
+    holds = F.coalesce(holds, F.lit(False))
+    d = df.withColumn("_holds", holds).withColumn(O.CHUNK, O.time_chunk(F.col(at[0]), chunk_ms))
+    d = O.running(d, [key], [F.col(c) for c in at], {"_breaks": ("count", F.when(~F.col("_holds"), 1))}, exclusive=True)
+    # a run and the row that ends it have the same number of breaks before them
+    both = d.groupBy(key, "_breaks", "_holds").agg(
+        F.min(F.struct(*at, *carry)).alias("start"), *[m.alias(n) for n, m in measures.items()])
+    ended = F.min(F.when(~F.col("_holds"), F.struct(*[F.col("start")[c].alias(c) for c in at]))).alias("end")
+    run = [F.max(F.when(F.col("_holds"), F.col(c))).alias(c) for c in ("start", *measures)]
+    return both.groupBy(key, "_breaks").agg(ended, *run).filter(F.col("start").isNotNull()).drop("_breaks")
+
+
+def match_without(df: DataFrame, forbidden: DataFrame, key: str, at: Sequence[str], opens: Column, closes: Column,
+                  within_ms: int, chunk_ms: int = O.DEFAULT_CHUNK_MS) -> DataFrame:
+    """Rows that ``opens`` marks whose next ``closes`` row comes in time, with no forbidden event until then.
+
+    ``at`` names the columns that order a key's rows, epoch milliseconds first;
+    ``forbidden`` has the key and that time. An event at the time of either end counts as
+    between them. The result is the opening rows of ``df`` with ``end``, a struct of ``at``.
+    Every opening row is judged by itself, so several may share an end.
+    """
+    time = at[0]
+    rows = df.withColumn("_event", F.lit(None).cast("bigint"))
+    events = forbidden.select(key, time, F.col(time).alias("_event"))
+    merged = rows.unionByName(events, allowMissingColumns=True)
+    # Scanned backwards, events come before the rows of their own time: they are after or at the opening row.
+    order = [-F.col(time), F.col("_event").isNull(), *[-F.col(c) for c in at[1:]]]
+    is_row = F.col("_event").isNull()
+    d = first_after(merged, key, order, time, {
+        "end": F.when(is_row & closes, F.struct(*at)), "_next_event": F.col("_event")}, chunk_ms)
+    clean = F.col("_next_event").isNull() | (F.col("_next_event") > F.col("end")[time])
+    in_time = F.col("end")[time] - F.col(time) < within_ms
+    return d.filter(is_row & opens & in_time & clean).select(*df.columns, "end")
+
+
 # ---------------------------------------------------------------- skipping overlapping matches
 
 SKIP_STRATEGIES = ("no_skip", "skip_to_next", "skip_past_last_event", "skip_to_first", "skip_to_last")

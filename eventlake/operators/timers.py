@@ -1,22 +1,28 @@
 """Timer-driven keyed logic as batch computations.
 
 Timers fire "after all rows at or before their time and before later rows", so
-in a batch a firing is decided by the rows of its key in event order. Logic
-where each decision depends on the previous one (re-arming a timer) runs as a
-*sorted scan*: rows are hash-partitioned by key and segment, sorted within the
-partition, and a small stateful fold walks the Arrow batches in order. The
-fold carries its state across batches, so a segment never has to fit in
-memory, and segments are cut at gaps longer than the timer period, where the
-state provably resets; a busy key is therefore spread over many tasks.
+in a batch a firing is decided by the rows of its key in event order. A timer is
+armed only while none is, so each decision depends on the one before it. To keep a
+busy key parallel all the same, ``timer_firings`` cuts its rows into time chunks:
+
+1. every chunk is summed up as a map from the timer that enters it to the one that
+   leaves it, without knowing which one will;
+2. the maps of a key are joined in order, which gives each chunk its entering timer;
+3. all chunks are walked at once, each from its own entering timer.
+
+Chunks are walked as *sorted scans*: rows are hash-partitioned by key and chunk,
+sorted within the partition, and a small stateful fold takes the Arrow batches in
+order, so a chunk never has to fit in memory.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,120 +81,199 @@ def sorted_scan(df: DataFrame, group: Sequence[str], order: Sequence[str],
     return d.mapInPandas(run, schema)
 
 
-def segments(df: DataFrame, key: str, order: Sequence[Column], time_ms: str, gap_ms: int,
-             out: str = "segment", chunk_ms: int = O.DEFAULT_CHUNK_MS,
-             carry: dict[str, Column] | None = None, before: dict[str, tuple[str, Column]] | None = None
-             ) -> DataFrame:
-    """Number each key's runs of rows separated by gaps longer than ``gap_ms``.
+#: Stands for "no timer is armed" where a time in milliseconds is expected.
+IDLE = -(2**63)
 
-    Also adds ``carry`` columns holding the previous row's values (the state a
-    segment starts from) and ``before`` running aggregates over the earlier
-    rows of the key (``ordering.running`` kinds, exclusive frame). Two chunked
-    scans: previous row and ``before`` together, then a running sum of
-    segment starts.
+
+class TimerRule:
+    """When a row arms a timer and when it cancels one.
+
+    A row of which ``arms(value, last)`` is true arms a timer ``delay_ms`` after it, if
+    none is armed; any other row cancels an armed one. ``last`` is the value of the key's
+    row before, and ``start`` before the first.
     """
-    d = df.withColumn(O.CHUNK, O.time_chunk(F.col(time_ms), chunk_ms))
-    prev = {"_pt": ("last", F.col(time_ms))}
-    for n, e in (carry or {}).items():
-        prev[n] = ("last", e)
-    prev.update(before or {})
-    d = O.running(d, [key], order, prev, exclusive=True)
-    d = d.withColumn("_new", F.when(F.col("_pt").isNull() | (F.col(time_ms) - F.col("_pt") > gap_ms), 1)
-                     .otherwise(0))
-    d = O.running(d, [key], order, {out: ("sum", F.col("_new"))})
-    return d.drop("_pt", "_new", O.CHUNK)
 
+    def __init__(self, delay_ms: int, arms: Callable[[float, float], bool], start: float = 0.0):
+        self.delay_ms, self.arms, self.start = delay_ms, arms, start
 
-class PeriodicCountFold(Fold):
-    """Arms at ``ts + period - 1``; a firing reports the key's row count up to the timer, then disarms."""
+    def after(self, timer: int, t: int, value: float, last: float) -> int:
+        """The timer armed after a row at ``t``, if ``timer`` was armed before it."""
+        if not self.arms(value, last):
+            return IDLE
+        return timer if timer >= t else t + self.delay_ms
 
-    def __init__(self, key: str, period_ms: int):
-        self.key_col, self.delay = key, period_ms - 1
-        self.key, self.timer, self.last_rn = None, None, 0
+
+class _ChunkMap(Fold):
+    """Sums up each chunk as a map from the timer after its first row to the timer after its last.
+
+    Entering timers between two bounds fire at the same row and share their fate from
+    then on. ``running`` holds such groups with the timer they have now, soonest first,
+    ``idle`` those with none. Entering timers at or after the last bound have not fired.
+    """
+
+    def __init__(self, key: str, rule: TimerRule):
+        self.key, self.rule, self.at = key, rule, None
 
     def scan(self, cols: dict[str, list], new_group: list[bool]) -> list[tuple]:
-        out = []
-        for k, t, rn, new in zip(cols[self.key_col], cols["ts_ms"], cols["rn"], new_group):
+        out, rule = [], self.rule
+        for k, chunk, t, v, new in zip(cols[self.key], cols[O.CHUNK], cols["ts_ms"], cols["value"], new_group):
             if new:
                 out.extend(self.finish())
-                self.key = k
-            if self.timer is not None and t > self.timer:
-                out.append((self.key, self.timer, self.last_rn))
-                self.timer = None
-            if self.timer is None:
-                self.timer = t + self.delay
-            self.last_rn = rn
+                self.at, self.first, self.rows, self.last = (k, chunk), (t, v), 1, v
+                self.bounds, self.idle, self.running = [IDLE], [0], deque()
+                self.open = True
+                continue
+            self.rows += 1
+            if self.open and t > max(self.bounds[-1], self.first[0]):
+                self.idle.append(len(self.bounds))
+                self.bounds.append(t)
+                self.open = t <= self.first[0] + rule.delay_ms
+            while self.running and self.running[0][0] < t:
+                self._join(self.running.popleft()[1])
+            if not rule.arms(v, self.last):
+                while self.running:
+                    self._join(self.running.popleft()[1])
+                if self.open:
+                    self.idle.append(len(self.bounds))
+                    self.bounds.append(-IDLE - 1)
+                    self.open = False
+            elif self.idle:
+                self.running.append((t + rule.delay_ms, self.idle))
+                self.idle = []
+            self.last = v
         return out
 
+    def _join(self, group: list[int]) -> None:
+        small, large = sorted((self.idle, group), key=len)
+        large.extend(small)
+        self.idle = large
+
     def finish(self) -> list[tuple]:
-        out = [(self.key, self.timer, self.last_rn)] if self.timer is not None else []
-        self.timer = None
-        return out
+        if self.at is None:
+            return []
+        leaves = [IDLE] * len(self.bounds)
+        for timer, group in self.running:
+            for i in group:
+                leaves[i] = timer
+        # neighbours with one fate need one bound; the first entry is for no timer at all
+        ends = [i for i in range(len(leaves)) if i in (0, len(leaves) - 1) or leaves[i] != leaves[i + 1]]
+        out = (*self.at, *self.first, self.last, self.rows, [self.bounds[i] for i in ends], [leaves[i] for i in ends])
+        self.at = None
+        return [out]
 
 
-def periodic_count(df: DataFrame, key: str, period_ms: int = 5000, chunk_ms: int = O.DEFAULT_CHUNK_MS) -> DataFrame:
-    """Report each key's cumulative row count ``period_ms - 1`` after a row arms a timer.
+class _Entering(Fold):
+    """Joins the maps of a key's chunks in order: the timer, last value and rows before each chunk."""
 
-    A row arriving while no timer is armed arms one; the firing counts the
-    key's rows with ``ts_ms`` at or before the timer (never reset). Input needs
-    ``seq`` and ``ts_ms``. Gaps longer than the delay always disarm, so keys
-    are cut there into independent segments.
-    """
-    order = [F.col("ts_ms"), F.col("seq")]
-    d = segments(df.select(key, "seq", "ts_ms"), key, order, "ts_ms", period_ms - 1, chunk_ms=chunk_ms,
-                 before={"_rn0": ("count", F.lit(1))})
-    d = d.withColumn("rn", F.col("_rn0") + 1).drop("_rn0")
-    return sorted_scan(d, [key, "segment"], ["ts_ms", "seq"],
-                       lambda: PeriodicCountFold(key, period_ms),
-                       f"{key} bigint, report_ms bigint, cnt bigint")
+    def __init__(self, key: str, rule: TimerRule):
+        self.key, self.rule, self.held = key, rule, None
+
+    def scan(self, cols: dict[str, list], new_group: list[bool]) -> list[tuple]:
+        out = []
+        names = (self.key, O.CHUNK, "ts_ms", "value", "last", "rows", "bounds", "leaves")
+        for (k, chunk, t, v, last, rows, bounds, leaves), new in zip(zip(*[cols[n] for n in names]), new_group):
+            if new:
+                out.extend(self.finish())
+                self.timer, self.last, self.before = IDLE, self.rule.start, 0
+            elif self.held:
+                out.append((*self.held, False))
+            self.held = (k, chunk, self.timer, self.last, self.before)
+            timer = self.rule.after(self.timer, t, v, self.last)
+            if timer == IDLE:
+                timer = leaves[0]
+            else:
+                timer = next((leave for bound, leave in zip(bounds[1:], leaves[1:]) if timer < bound), timer)
+            self.timer, self.last, self.before = timer, last, self.before + rows
+        return out
+
+    def finish(self) -> list[tuple]:
+        out = [(*self.held, True)] if self.held else []
+        self.held = None
+        return out
 
 
-class RisingFold(Fold):
-    """A rise arms a timer if none is armed; an equal or lower value cancels it; a firing reports the last value."""
+class _Firings(Fold):
+    """Walks a chunk from its entering timer. Its first row, a header, holds what enters the chunk."""
 
-    def __init__(self, key: str, duration_ms: int, start: float):
-        self.key_col, self.duration, self.start = key, duration_ms, start
-        self.key, self.last, self.timer = None, None, None
+    def __init__(self, key: str, rule: TimerRule):
+        self.key, self.rule, self.timer, self.ends = key, rule, IDLE, False
 
     def scan(self, cols: dict[str, list], new_group: list[bool]) -> list[tuple]:
-        out = []
-        for k, t, v, p, new in zip(cols[self.key_col], cols["ts_ms"], cols["value"], cols["_prev"], new_group):
+        out, rule = [], self.rule
+        for k, t, n, v, part, new in zip(cols[self.key], cols["ts_ms"], cols["seq"], cols["value"], cols["part"], new_group):
             if new:
                 out.extend(self.finish())
-                self.key = k
-                self.last = self.start if p is None or p != p else p
-            if self.timer is not None and t > self.timer:
-                out.append((self.key, self.timer, self.last))
-                self.timer = None
-            if v > self.last:
-                if self.timer is None:
-                    self.timer = t + self.duration
-            else:
-                self.timer = None
+                self.at, self.timer, self.rows, self.last, self.ends = k, t, n, v, part == _LAST_HEADER
+                continue
+            if IDLE < self.timer < t:
+                out.append((k, self.timer, self.rows, self.last))
+            self.timer = rule.after(self.timer, t, v, self.last)
+            self.rows += 1
             self.last = v
         return out
 
     def finish(self) -> list[tuple]:
-        out = [(self.key, self.timer, self.last)] if self.timer is not None else []
-        self.timer = None
-        return out
+        return [(self.at, self.timer, self.rows, self.last)] if self.ends and self.timer > IDLE else []
+
+
+_HEADER, _LAST_HEADER, _ROW = 0, 1, 2
+
+
+def _in_chunks(df: DataFrame, key: str, chunk_ms: int) -> DataFrame:
+    return df.select(key, O.time_chunk(F.col("ts_ms"), chunk_ms).alias(O.CHUNK), "seq", "ts_ms", "value")
+
+
+def chunk_maps(df: DataFrame, key: str, rule: TimerRule, chunk_ms: int) -> DataFrame:
+    """One row for each key and time chunk: how any timer that enters it leaves it.
+
+    ``ts_ms`` and ``value`` are those of the chunk's first row, ``last`` is its last value and
+    ``rows`` their number. A timer armed after the first row leaves as the entry of ``leaves``
+    at the first of ``bounds`` above it, as itself if none is; the first entry is for no timer.
+    """
+    kind = df.schema[key].dataType.simpleString()
+    return sorted_scan(_in_chunks(df, key, chunk_ms), [key, O.CHUNK], ["ts_ms", "seq"], lambda: _ChunkMap(key, rule),
+                       f"{key} {kind}, {O.CHUNK} bigint, ts_ms bigint, value double, last double, rows bigint, "
+                       "bounds array<bigint>, leaves array<bigint>")
+
+
+def timer_firings(df: DataFrame, key: str, rule: TimerRule, chunk_ms: int = O.DEFAULT_CHUNK_MS) -> DataFrame:
+    """Every firing of each key's timer, armed and cancelled as ``rule`` says.
+
+    ``df`` has ``key``, ``seq``, ``ts_ms`` and ``value``; rows count in the order of time,
+    then ``seq``. A timer still armed after the last row fires too. Columns: the key,
+    ``fire_ms``, ``rows``, how many rows of the key came up to then, and ``value``, the last of them.
+    """
+    kind = df.schema[key].dataType.simpleString()
+    d = _in_chunks(df, key, chunk_ms)
+    entering = sorted_scan(chunk_maps(df, key, rule, chunk_ms), [key], [O.CHUNK], lambda: _Entering(key, rule),
+                           f"{key} {kind}, {O.CHUNK} bigint, ts_ms bigint, value double, seq bigint, ends boolean")
+    headers = entering.select(key, O.CHUNK, "seq", "ts_ms", "value",
+                              F.when(F.col("ends"), _LAST_HEADER).otherwise(_HEADER).alias("part"))
+    return sorted_scan(headers.unionByName(d.withColumn("part", F.lit(_ROW))), [key, O.CHUNK], ["part", "ts_ms", "seq"],
+                       lambda: _Firings(key, rule), f"{key} {kind}, fire_ms bigint, rows bigint, value double")
+
+
+def periodic_count(df: DataFrame, key: str, period_ms: int = 5000, chunk_ms: int = O.DEFAULT_CHUNK_MS) -> DataFrame:
+    """Report each key's cumulative row count ``period_ms - 1`` after a row arms a timer.
+
+    A row arriving while no timer is armed arms one; the firing counts the
+    key's rows with ``ts_ms`` at or before the timer (never reset). Input needs
+    ``seq`` and ``ts_ms``.
+    """
+    rule = TimerRule(period_ms - 1, lambda value, last: True)
+    fired = timer_firings(df.select(key, "seq", "ts_ms", F.lit(0.0).alias("value")), key, rule, chunk_ms)
+    return fired.select(key, F.col("fire_ms").alias("report_ms"), F.col("rows").alias("cnt"))
 
 
 def rising_alerts(df: DataFrame, key: str, duration_ms: int = 10_000, start: float = 0.0,
                   chunk_ms: int = O.DEFAULT_CHUNK_MS) -> DataFrame:
     """Alert when a key's values keep rising for ``duration_ms``.
 
-    Null values are skipped. The comparison state starts at ``start``. A gap
-    longer than the duration fires any armed timer, so keys are cut there;
-    each segment starts from the previous non-null value, carried in by a
-    chunked scan.
+    A rise arms a timer if none is armed, an equal or lower value cancels it. Null
+    values are skipped. The first value is compared with ``start``.
     """
-    order = [F.col("ts_ms"), F.col("seq")]
-    d = df.select(key, "seq", "ts_ms", "value").filter(F.col("value").isNotNull())
-    d = segments(d, key, order, "ts_ms", duration_ms, chunk_ms=chunk_ms, carry={"_prev": F.col("value")})
-    return sorted_scan(d, [key, "segment"], ["ts_ms", "seq"],
-                       lambda: RisingFold(key, duration_ms, start),
-                       f"{key} bigint, fire_ms bigint, value double")
+    rule = TimerRule(duration_ms, lambda value, last: value > last, start)
+    return timer_firings(df.filter(F.col("value").isNotNull()), key, rule, chunk_ms).select(key, "fire_ms", "value")
 
 
 def delayed_followups(df: DataFrame, key: str, delay_ms: int = 3000, marker: float = 123.0) -> DataFrame:

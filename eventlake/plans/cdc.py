@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators import cdc as C
@@ -132,3 +132,43 @@ SELECT op, coalesce(after.id, before.id) AS id, source.file AS file, source.pos
        source."row" AS "row", source.ts_ms AS source_ts_ms
 FROM c WHERE op IN ('c', 'u', 'd') AND source.ts_ms >= 1772668800000
 """
+
+
+OPEN_END = "9999-12-31 00:00:00"
+
+
+def spelled_versions(versions: DataFrame) -> DataFrame:
+    """Row versions with the user fields as columns and their span as UTC text."""
+    def text(ms: str) -> Column:
+        return F.date_format(F.timestamp_millis(F.col(ms)), "yyyy-MM-dd HH:mm:ss")
+
+    return versions.select(
+        "id", "version", *[F.col(f"img.{f}").alias(f) for f in ROW_FIELDS if f != "id"],
+        text("from_ms").alias("valid_from"), F.coalesce(text("to_ms"), F.lit(OPEN_END)).alias("valid_to"))
+
+
+def user_version_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each user row with the time span in which it held.
+
+    A version lasts until the next change of its id, whatever that is. To see the table
+    as it was at some time, keep the rows with ``valid_from <= time < valid_to``.
+    """
+    steps = C.steps(C.of_table(read_table(spark, base, CHANGES), "appdb", "user"))
+    return spelled_versions(C.ended_versions(steps).unionByName(C.open_versions(C.last_steps(steps))))
+
+
+USER_VERSION_HISTORY_SQL = """
+WITH c AS (
+  SELECT coalesce(after.id, before.id) AS id, {'f': source.file, 'p': source.pos, 'r': source."row"} AS p,
+         max(CASE WHEN op <> 'd' THEN after END) AS img, max(source.ts_ms) AS ms
+  FROM changes WHERE source.db = 'appdb' AND source."table" = 'user' AND coalesce(after.id, before.id) IS NOT NULL
+  GROUP BY 1, 2
+), n AS (
+  SELECT *, lead(ms) OVER w AS next_ms, count(img.id) OVER (w ROWS UNBOUNDED PRECEDING) AS version
+  FROM c WINDOW w AS (PARTITION BY id ORDER BY p)
+)
+SELECT id, CAST(version AS INTEGER) AS version, img.name AS name, img.sex AS sex, img.update_time AS update_time,
+       img.created_at AS created_at, strftime(make_timestamp(ms * 1000), '%Y-%m-%d %H:%M:%S') AS valid_from,
+       coalesce(strftime(make_timestamp(next_ms * 1000), '%Y-%m-%d %H:%M:%S'), '9999-12-31 00:00:00') AS valid_to
+FROM n WHERE img IS NOT NULL
+"""

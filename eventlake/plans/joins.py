@@ -152,18 +152,18 @@ def dynamic_threshold_filter(spark: SparkSession, base: str, default: float = 0.
     """Keep readings whose value exceeds the global threshold in force at their event time.
 
     A rule applies from its own time, inclusive, until the next rule; before
-    the first rule the threshold is ``default``. Readings and rules meet by
-    time bucket.
+    the first rule the threshold is ``default``.
     """
     r = read_table(spark, base, READINGS).select("seq", "id", "value", "ts_ms").filter(F.col("value").isNotNull())
+    return with_threshold(spark, base, r, default).filter(F.col("value") > F.col("threshold")).select(
+        "seq", "id", "value", "threshold", "rule_id")
+
+
+def with_threshold(spark: SparkSession, base: str, readings: DataFrame, default: float = 0.0) -> DataFrame:
+    """Add to each reading the ``threshold`` in force at its ``ts_ms`` and its ``rule_id``."""
     rules = read_table(spark, base, THRESHOLDS).select("rule_id", "ts_ms", "threshold")
-    ranges = J.validity_ranges(rules, "ts_ms", "rule_id").select(
-        "rule_id", "threshold", "valid_from", "valid_to")
-    first = rules.agg(F.min("ts_ms").alias("valid_to")).select(
-        F.lit(None).cast("bigint").alias("rule_id"), F.lit(default).alias("threshold"),
-        F.lit(None).cast("bigint").alias("valid_from"), "valid_to")
-    j = J.as_of_join(r, ranges.unionByName(first), "ts_ms")
-    return j.filter(F.col("value") > F.col("threshold")).select("seq", "id", "value", "threshold", "rule_id")
+    d = J.with_rule_in_force(readings, rules, "ts_ms", "rule_id", chunk_ms=event_width(spark, base, None))
+    return d.select(*readings.columns, F.coalesce("rule.threshold", F.lit(default)).alias("threshold"), "rule.rule_id")
 
 
 DYNAMIC_THRESHOLD_FILTER_SQL = """

@@ -12,7 +12,7 @@ import os
 import pytest
 
 from eventlake.operators import ordering
-from eventlake.plans import joins, lateness, loads, patterns, rolling, timers, windows
+from eventlake.plans import episodes, joins, lateness, loads, patterns, rolling, timers, windows
 from tests.conftest import data_root
 from tests.oracle import assert_same, duckdb_result
 
@@ -24,7 +24,8 @@ JOBS = [
     (windows, "sliding_count_avg"), (lateness, "late_window_max"), (lateness, "event_window_max"),
     (patterns, "spike_pattern_matches"), (patterns, "timed_out_spikes"), (patterns, "relaxed_spike_matches"),
     (patterns, "absence_matches"), (patterns, "repeated_spikes"), (timers, "periodic_count"),
-    (joins, "timed_master_detail"), (joins, "dynamic_threshold_filter"),
+    (joins, "timed_master_detail"), (joins, "dynamic_threshold_filter"), (episodes, "spike_episodes"),
+    (episodes, "unconfirmed_spikes"), (episodes, "threshold_alarm_log"),
 ]
 
 
