@@ -167,7 +167,7 @@ def last_steps(steps: DataFrame) -> DataFrame:
 
     Put before later steps, it stands for all that it sums up.
     """
-    last = F.max_by(F.struct("p", "img", "at_ms"), F.col("p")).alias("last")
+    last = F.max_by(F.struct("p", "img", "at_ms"), F.struct("p", F.col("img").isNotNull())).alias("last")
     return steps.groupBy("id").agg(last, F.sum("versions").cast("int").alias("versions")).select("id", "last.*", "versions")
 
 

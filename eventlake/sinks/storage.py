@@ -11,15 +11,17 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_versions(spark: SparkSession, path: str, prefix: str = "v=") -> list[int]:
-    """Numbers of ``<path>/<prefix><n>`` folders whose write completed (they hold ``_SUCCESS``)."""
+def numbered_folders(spark: SparkSession, path: str, prefix: str, marker: str | None = None) -> list[int]:
+    """Numbers of the ``<path>/<prefix><n>`` folders, or only of those that hold the file ``marker``."""
     p, fs = _fs(spark, path)
     if not fs.exists(p):
         return []
-    out = []
-    jvm = spark.sparkContext._jvm
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[len(prefix):]))
-    return sorted(out)
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folders = [st.getPath() for st in fs.listStatus(p) if st.isDirectory()]
+    return sorted(int(f.getName()[len(prefix):]) for f in folders if f.getName().startswith(prefix)
+                  and (marker is None or fs.exists(new_path(f, marker))))
+
+
+def committed_versions(spark: SparkSession, path: str, prefix: str = "v=") -> list[int]:
+    """Numbers of ``<path>/<prefix><n>`` folders whose write completed (they hold ``_SUCCESS``)."""
+    return numbered_folders(spark, path, prefix, "_SUCCESS")

@@ -1,10 +1,11 @@
 """Idempotent table writes for micro-batches (``foreachBatch``) and replays.
 
-Parquet has no ``MERGE``, so a keyed table is kept as versioned snapshots:
-``<path>/v=<batch_id>``. A batch reads the latest committed snapshot, merges,
-and writes a new one; a batch id at or below the latest committed one is
-skipped, so a replay after a restart changes nothing. Readers take the latest
-committed snapshot. Appends go to ``<path>/batch=<id>`` with overwrite, so a
+Parquet has no ``MERGE``, so a keyed table is cut into buckets of keys or days, one
+partition folder each. A batch reads the buckets that its rows fall into, merges, and
+replaces just those (Spark's dynamic partition overwrite). Every bucket holds the number of
+the batch that wrote it, and a finished batch leaves a mark, so a replay after a restart
+changes nothing. Small states are kept as whole snapshots instead, ``<path>/v=<batch_id>``.
+Appends go to ``<path>/batch=<id>`` with overwrite, so a
 replayed batch replaces its own earlier attempt instead of adding rows.
 """
 
@@ -12,9 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventlake.sinks.storage import committed_versions
+from eventlake.sinks.storage import committed_versions, numbered_folders
+
+_BUCKET, _BATCH, _DONE = "_bucket", "_batch", "_done"
 
 
 def append_once(batch: DataFrame, batch_id: int, path: str) -> None:
@@ -27,32 +31,62 @@ def read_appended(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def key_bucket(*keys: str, buckets: int = 256) -> Column:
+    """The bucket of a row by its key, for ``merge_batch``. Choose more buckets for larger tables."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+
+
+def day_bucket(time: Column) -> Column:
+    """The day of a timestamp as a bucket for ``merge_batch``: days that no row reaches any more stay as they are."""
+    return F.unix_date(F.to_date(time))
+
+
 def latest_snapshot(spark: SparkSession, path: str, schema: str) -> tuple[int | None, DataFrame]:
-    """``(version, rows)`` of the latest committed snapshot of a keyed table (empty when none)."""
-    versions = committed_versions(spark, path)
-    if not versions:
-        return None, spark.createDataFrame([], schema)
-    v = versions[-1]
-    return v, spark.read.schema(schema).parquet(f"{path.rstrip('/')}/v={v}")
+    """``(last merged batch, rows)`` of a keyed table (empty when there is none)."""
+    done = committed_versions(spark, f"{path.rstrip('/')}/{_DONE}")
+    return (done[-1] if done else None), _stored(spark, path, schema).drop(_BUCKET, _BATCH)
+
+
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    full = f"{schema}, {_BATCH} bigint, {_BUCKET} bigint"
+    if not numbered_folders(spark, path, f"{_BUCKET}="):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path)
+
+
+def _replace_buckets(rows: DataFrame, batch_id: int, path: str, bucket: Column) -> None:
+    out = rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint")).withColumn(_BUCKET, bucket.cast("bigint"))
+    (out.repartition(_BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(_BUCKET).parquet(path))
 
 
 def merge_batch(batch: DataFrame, batch_id: int, path: str, schema: str,
-                merge: Callable[[DataFrame, DataFrame], DataFrame], initial: DataFrame | None = None) -> bool:
-    """Merge one micro-batch into a keyed table as a new snapshot; False when already committed.
-
-    ``merge(current, batch)`` returns the new table content (e.g. an upsert
-    from ``operators.loads``); before the first snapshot, ``current`` is
-    ``initial`` (an existing table) or empty. The new snapshot is read back
-    from storage by the next batch, which also cuts the lineage of the running
-    table.
+                merge: Callable[[DataFrame, DataFrame], DataFrame], bucket: Column,
+                initial: DataFrame | None = None) -> bool:
+    """Merge one micro-batch into a keyed table, rewriting only the buckets it touches.
+
+    ``merge(current, batch)`` returns the new content of those buckets (e.g. an upsert from
+    ``operators.loads``) and keeps every key. ``bucket`` is computed from key columns, so that
+    all rows of a key share one; see ``key_bucket``. An empty table starts from ``initial``.
+    False if the batch was merged before; if an attempt stopped half-way, the buckets that it
+    had already replaced are left alone.
     """
-    spark = batch.sparkSession
-    v, current = latest_snapshot(spark, path, schema)
-    if v is not None and batch_id <= v:
+    spark, done_path = batch.sparkSession, f"{path.rstrip('/')}/{_DONE}"
+    done = committed_versions(spark, done_path)
+    if done and batch_id <= done[-1]:
         return False
-    if v is None and initial is not None:
-        current = initial
-    merge(current, batch).write.mode("overwrite").parquet(f"{path.rstrip('/')}/v={batch_id}")
+    if not done and initial is not None:
+        _replace_buckets(initial, -1, path, bucket)
+    new = batch.withColumn(_BUCKET, bucket.cast("bigint")).persist()
+    touched = [r[0] for r in new.select(_BUCKET).distinct().collect()]  # at most one row for each bucket
+    current = _stored(spark, path, schema).filter(F.col(_BUCKET).isin(touched))
+    stamps = current.groupBy(_BUCKET).agg(F.max(_BATCH).alias(_BATCH)).filter(F.col(_BATCH) >= batch_id)
+    left = sorted(set(touched) - {r[0] for r in stamps.collect()})
+    if left:
+        here = F.col(_BUCKET).isin(left)
+        _replace_buckets(merge(current.filter(here).drop(_BUCKET, _BATCH), new.filter(here).drop(_BUCKET)), batch_id, path, bucket)
+    new.unpersist()
+    write_snapshot(spark.range(1), done_path, batch_id)
     return True
 
 

@@ -51,14 +51,15 @@ def resumable_max(stream: DataFrame, table: str, checkpoint: str, trigger: dict
     """Per sensor maximum value, kept in a keyed table that survives stops and restarts.
 
     The running maxima live in the checkpointed state store; each micro-batch
-    carries the new maximum of every changed sensor, merged into the table as
-    a new snapshot unless that batch was already committed.
+    carries the new maximum of every changed sensor, merged into the table
+    unless that batch was already committed.
     """
     agg = stream.groupBy("id").agg(F.max("value").alias("max_value"))
     schema = "id bigint, max_value double"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ST.merge_batch(batch, batch_id, table, schema, lambda cur, b: L.replace_keys(cur, b, ["id"]))
+        ST.merge_batch(batch, batch_id, table, schema, lambda cur, b: L.replace_keys(cur, b, ["id"]),
+                       bucket=ST.key_bucket("id"))
 
     return _start(agg, checkpoint, handle, trigger)
 
@@ -69,7 +70,8 @@ def group_max_count(stream: DataFrame, table: str, checkpoint: str, trigger: dic
     schema = "id bigint, max_value double, cnt bigint"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ST.merge_batch(batch, batch_id, table, schema, lambda cur, b: L.replace_keys(cur, b, ["id"]))
+        ST.merge_batch(batch, batch_id, table, schema, lambda cur, b: L.replace_keys(cur, b, ["id"]),
+                       bucket=ST.key_bucket("id"))
 
     return _start(agg, checkpoint, handle, trigger)
 
@@ -125,7 +127,7 @@ def keyed_upsert(stream: DataFrame, table: str, checkpoint: str, trigger: dict |
         return L.upsert_columns(cur, b, "id", cols, update_cols, arrival)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ST.merge_batch(batch, batch_id, table, schema, merge, initial=initial)
+        ST.merge_batch(batch, batch_id, table, schema, merge, ST.key_bucket("id"), initial)
 
     return _start(rows, checkpoint, handle, trigger, mode="append")
 
@@ -150,7 +152,7 @@ def sensor_minute_stats(stream: DataFrame, table: str, checkpoint: str, trigger:
         new = batch.groupBy("id", start.alias("window_start")).agg(
             F.count(F.lit(1)).alias("cnt"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
             F.count("value").alias("counted"), F.sum("value").alias("total"))
-        ST.merge_batch(new, batch_id, table, MINUTE_STATS_SCHEMA, merge)
+        ST.merge_batch(new, batch_id, table, MINUTE_STATS_SCHEMA, merge, ST.day_bucket(F.col("window_start")))
 
     return _start(dedupe(stream), checkpoint, handle, trigger, mode="append")
 
@@ -206,26 +208,25 @@ def cdc_table(changes: DataFrame, table: str, checkpoint: str, trigger: dict | N
     ``read_cdc_table`` hides the tombstones. Redelivered envelopes change nothing.
     """
     from eventlake.operators import cdc as C
-    img_type = changes.schema["after"].dataType.simpleString()
-    rows = changes.select(C.image_id().alias("id"), "op", C.position().alias("pos"), F.col("after").alias("img"))
-    schema = f"id bigint, op string, pos struct<file:string,pos:bigint,row:int>, img {img_type}"
+    schema = cdc_schema(changes.schema["after"].dataType.simpleString())
 
     def merge(cur: DataFrame, b: DataFrame) -> DataFrame:
-        both = cur.unionByName(b)
-        last = F.max_by(F.struct("op", "pos", "img"), F.col("pos"))
-        return both.groupBy("id").agg(last.alias("_l")).select("id", "_l.op", "_l.pos", "_l.img")
+        return C.last_steps(cur.unionByName(b))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ST.merge_batch(batch, batch_id, table, schema, merge)
+        ST.merge_batch(C.steps(batch), batch_id, table, schema, merge, ST.key_bucket("id"))
 
-    return _start(rows, checkpoint, handle, trigger, mode="append")
+    return _start(changes, checkpoint, handle, trigger, mode="append")
+
+
+def cdc_schema(img_type: str) -> str:
+    return f"id bigint, p struct<file:string,pos:bigint,row:int>, img {img_type}, at_ms bigint, versions int"
 
 
 def read_cdc_table(spark: SparkSession, table: str, img_type: str, row_fields: Sequence[str]) -> DataFrame:
     """The current rows of a table kept by ``cdc_table`` (tombstones hidden)."""
-    schema = f"id bigint, op string, pos struct<file:string,pos:bigint,row:int>, img {img_type}"
-    _, t = ST.latest_snapshot(spark, table, schema)
-    return t.filter(F.col("op") != "d").select(*[F.col(f"img.{f}").alias(f) for f in row_fields])
+    _, t = ST.latest_snapshot(spark, table, cdc_schema(img_type))
+    return t.filter(F.col("img").isNotNull()).select(*[F.col(f"img.{f}").alias(f) for f in row_fields])
 
 
 def site_pv_load(messages: DataFrame, table: str, checkpoint: str, initial: DataFrame,
@@ -247,7 +248,7 @@ def site_pv_load(messages: DataFrame, table: str, checkpoint: str, initial: Data
         # First, on every attempt: a stop after the merge would otherwise lose them.
         ST.append_once(rejected, batch_id, f"{table.rstrip('/')}/_rejected")
         ST.merge_batch(rows, batch_id, table, schema, lambda cur, b: L.aggregate_load(cur, b, keys, ["pv"]),
-                       initial=initial)
+                       ST.key_bucket(*keys), initial)
 
     return _start(src, checkpoint, handle, trigger, mode="append")
 
@@ -275,7 +276,7 @@ def continuous_max_upsert(stream: DataFrame, table: str, checkpoint: str, initia
         return both.groupBy("id").agg(best.alias("_r")).select(*[F.col(f"_r.{c}").alias(c) for c in cols])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ST.merge_batch(batch, batch_id, table, schema, merge, initial=start)
+        ST.merge_batch(batch, batch_id, table, schema, merge, ST.key_bucket("id"), start)
 
     return _start(agg, checkpoint, handle, trigger)
 
@@ -291,7 +292,7 @@ def word_counts(lines: DataFrame, table: str, checkpoint: str, trigger: dict | N
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ST.merge_batch(batch, batch_id, table, "word string, cnt bigint",
-                       lambda cur, b: L.replace_keys(cur, b, ["word"]))
+                       lambda cur, b: L.replace_keys(cur, b, ["word"]), ST.key_bucket("word"))
 
     return _start(counts, checkpoint, handle, trigger)
 
@@ -330,9 +331,9 @@ def window_max_with_late_output(stream: DataFrame, table: str, late_table: str,
             both = cur.unionByName(new)
             return both.groupBy("id", "ws").agg(F.max("best").alias("best"))
 
-        ST.merge_batch(upd, batch_id, table, schema, merge)
-        ST.merge_batch(b.agg(F.max("ts_ms").alias("max_ts")), batch_id, wm_path, "max_ts bigint",
-                       lambda cur, new: cur.unionByName(new).agg(F.max("max_ts").alias("max_ts")))
+        ST.merge_batch(upd, batch_id, table, schema, merge, ST.day_bucket(F.timestamp_millis("ws")))
+        largest = F.greatest(F.max("ts_ms"), F.lit(None if row is None else row[0]).cast("bigint"))
+        ST.write_snapshot(b.agg(largest.alias("max_ts")), wm_path, batch_id)
         b.unpersist()
 
     return _start(stream, checkpoint, handle, trigger, mode="append")
@@ -421,7 +422,8 @@ def score_load(messages: DataFrame, table: str, rejected: str, checkpoint: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows, bad = score_rows(batch)
         ST.append_once(bad, batch_id, rejected)
-        ST.merge_batch(rows, batch_id, table, "score int, name string", L.distinct_load, initial=initial)
+        ST.merge_batch(rows, batch_id, table, "score int, name string", L.distinct_load,
+                       ST.key_bucket("score", "name"), initial)
 
     return _start(messages.filter(F.col("topic") == "score_json"), checkpoint, handle, trigger, mode="append")
 

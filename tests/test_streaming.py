@@ -124,13 +124,38 @@ def test_merge_batch_skips_committed_batches(spark):
     from eventlake.operators.loads import replace_keys
     b1 = spark.createDataFrame([(1, 10), (2, 20)], schema)
     b2 = spark.createDataFrame([(2, 21), (3, 30)], schema)
-    assert ST.merge_batch(b1, 0, root, schema, lambda c, b: replace_keys(c, b, ["id"]))
-    assert ST.merge_batch(b2, 1, root, schema, lambda c, b: replace_keys(c, b, ["id"]))
-    assert not ST.merge_batch(b2, 1, root, schema, lambda c, b: replace_keys(c, b, ["id"]))
+    assert ST.merge_batch(b1, 0, root, schema, lambda c, b: replace_keys(c, b, ["id"]), ST.key_bucket("id"))
+    assert ST.merge_batch(b2, 1, root, schema, lambda c, b: replace_keys(c, b, ["id"]), ST.key_bucket("id"))
+    assert not ST.merge_batch(b2, 1, root, schema, lambda c, b: replace_keys(c, b, ["id"]), ST.key_bucket("id"))
     _, t = ST.latest_snapshot(spark, root, schema)
     assert sorted(tuple(r) for r in t.collect()) == [(1, 10), (2, 21), (3, 30)]
 
 
+def test_merge_batch_rewrites_only_the_buckets_it_touches(spark):
+    """Also after a stop half-way: the bucket already replaced isn't merged twice."""
+    root, schema = tempfile.mkdtemp(prefix="merge-"), "id bigint, n bigint"
+    bucket = F.col("id") % 4
+
+    def merge(current, new):
+        return current.unionByName(new).groupBy("id").agg(F.sum("n").alias("n"))
+
+    def files() -> dict[str, set]:
+        return {d: set(os.listdir(os.path.join(root, d))) for d in os.listdir(root) if d.startswith("_bucket=")}
+
+    initial = spark.createDataFrame([(i, 100) for i in range(8)], schema)
+    ST.merge_batch(spark.createDataFrame([(1, 1)], schema), 0, root, schema, merge, bucket, initial)
+    before = files()
+    ST.merge_batch(spark.createDataFrame([(2, 1), (6, 1)], schema), 1, root, schema, merge, bucket)
+    assert {d for d, names in files().items() if names != before[d]} == {"_bucket=2"}
+    two = spark.createDataFrame([(1, 5), (3, 5)], schema)
+    # the state that a stop leaves between the two buckets of a batch
+    ST._replace_buckets(merge(ST.latest_snapshot(spark, root, schema)[1].filter("id % 4 = 1"), two.filter("id = 1")),
+                        2, root, bucket)
+    assert ST.merge_batch(two, 2, root, schema, merge, bucket)
+    got = {r.id: r.n for r in ST.latest_snapshot(spark, root, schema)[1].collect()}
+    assert got == {0: 100, 1: 106, 2: 101, 3: 105, 4: 100, 5: 100, 6: 101, 7: 100}
+
+
 def _parts_of(table: str, n: int) -> list[pa.Table]:
     t = pq.read_table(os.path.join(BASE, f"{table}.parquet"))
     size = (t.num_rows + n - 1) // n
@@ -177,7 +202,8 @@ def test_site_pv_stream_is_replay_safe(spark):
     rows, _ = TP.site_pv_rows(batch)
     from eventlake.operators.loads import aggregate_load
     assert not ST.merge_batch(rows, v, table, "siteid int, citycode smallint, username string, pv bigint",
-                              lambda c, b: aggregate_load(c, b, ["siteid", "citycode", "username"], ["pv"]))
+                              lambda c, b: aggregate_load(c, b, ["siteid", "citycode", "username"], ["pv"]),
+                              ST.key_bucket("siteid", "citycode", "username"))
 
 
 def test_continuous_max_upsert_stream_equals_batch(spark):
