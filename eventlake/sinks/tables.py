@@ -60,6 +60,16 @@ def _replace_buckets(rows: DataFrame, batch_id: int, path: str, bucket: Column)
      .partitionBy(_BUCKET).parquet(path))
 
 
+def _buckets(rows: DataFrame) -> list[int]:
+    return [r[0] for r in rows.select(_BUCKET).distinct().collect()]  # at most one row for each bucket
+
+
+def rows_to_merge(batch: DataFrame, path: str, schema: str, bucket: Column) -> DataFrame:
+    """The stored rows that share a bucket with a row of ``batch``, as ``merge_batch`` gives them to its ``merge``."""
+    touched = _buckets(batch.select(bucket.cast("bigint").alias(_BUCKET)))
+    return _stored(batch.sparkSession, path, schema).filter(F.col(_BUCKET).isin(touched)).drop(_BUCKET, _BATCH)
+
+
 def merge_batch(batch: DataFrame, batch_id: int, path: str, schema: str,
                 merge: Callable[[DataFrame, DataFrame], DataFrame], bucket: Column,
                 initial: DataFrame | None = None) -> bool:
@@ -78,7 +88,7 @@ def merge_batch(batch: DataFrame, batch_id: int, path: str, schema: str,
     if not done and initial is not None:
         _replace_buckets(initial, -1, path, bucket)
     new = batch.withColumn(_BUCKET, bucket.cast("bigint")).persist()
-    touched = [r[0] for r in new.select(_BUCKET).distinct().collect()]  # at most one row for each bucket
+    touched = _buckets(new)
     current = _stored(spark, path, schema).filter(F.col(_BUCKET).isin(touched))
     stamps = current.groupBy(_BUCKET).agg(F.max(_BATCH).alias(_BATCH)).filter(F.col(_BATCH) >= batch_id)
     left = sorted(set(touched) - {r[0] for r in stamps.collect()})
