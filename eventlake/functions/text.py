@@ -93,8 +93,10 @@ def decimal_2(text: Column | str, precision: int = 10) -> Column:
     """Decimal text (blanks trimmed) rounded half up to two places as ``DECIMAL(precision, 2)``.
 
     Rounds from the exact text, never through a double; null when the text is
-    not a decimal number or the rounded value does not fit.
+    not a decimal number or the rounded value does not fit. The third place decides, so
+    the text is cut after it; a cast of more places would round a first time.
     """
     t = F.trim(_col(text))
-    exact = F.when(t.rlike(DECIMAL_TEXT), t.try_cast("decimal(38,18)"))
+    cut = F.regexp_replace(t, r"(\.[0-9]{3})[0-9]+\z", "$1")
+    exact = F.when(t.rlike(DECIMAL_TEXT), cut.try_cast("decimal(38,18)"))
     return F.round(exact, 2).try_cast(f"decimal({precision},2)")

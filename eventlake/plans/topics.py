@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,8 +170,8 @@ FROM text_lines
 # ---------------------------------------------------------------- loads from JSON topics
 
 
-def site_pv_rows(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Page-view messages as table rows, and the rejected messages with a reason.
+def site_pv_rows(log: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Page-view messages as table rows with the ``keep`` columns, and the rejected messages with a reason.
 
     Missing fields take the table defaults (siteid 10, username empty, pv 0;
     citycode null). A row is rejected when the value is not one JSON object,
@@ -177,7 +179,7 @@ def site_pv_rows(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     longer than 32 characters.
     """
     o = J.parse_object("value")
-    d = log.select("partition", "offset", "value", o.alias("o"))
+    d = log.select("partition", "offset", "value", *keep, o.alias("o"))
     obj = F.col("o")
     siteid = F.when(J.is_missing(obj, "siteid"), F.lit(10)).otherwise(J.integer_field(obj, "siteid", "int"))
     city_null = J.is_missing(obj, "citycode") | (J.field_type(obj, "citycode") == "VOID")
@@ -189,10 +191,10 @@ def site_pv_rows(log: DataFrame) -> tuple[DataFrame, DataFrame]:
               .when(~city_null & city.isNull(), F.lit("citycode is not a SMALLINT"))
               .when(user.isNull() | (F.length(user) > 32), F.lit("username missing type or longer than 32"))
               .when(pv.isNull(), F.lit("pv is not an integer")))
-    p = d.select("partition", "offset", "value", siteid.alias("siteid"),
+    p = d.select("partition", "offset", "value", *keep, siteid.alias("siteid"),
                  F.when(city_null, F.lit(None).cast("smallint")).otherwise(city).alias("citycode"),
                  user.alias("username"), pv.alias("pv"), reason.alias("reason"))
-    return (p.filter(F.col("reason").isNull()).select("siteid", "citycode", "username", "pv"),
+    return (p.filter(F.col("reason").isNull()).select("siteid", "citycode", "username", "pv", *keep),
             p.filter(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason"))
 
 

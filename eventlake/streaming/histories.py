@@ -1,16 +1,20 @@
-"""Streams that find patterns in event time and keep histories: episodes, unconfirmed spikes, row versions."""
+"""Streams that find patterns in event time and keep histories.
+
+Spike episodes, unconfirmed spikes, versions of table rows, visits by day, and one reading
+table from all sources.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.operators import cdc as C
 from eventlake.operators import ordering as O
-from eventlake.plans import cdc, episodes
+from eventlake.plans import cdc, episodes, unified, visits
 from eventlake.plans.patterns import WITHIN_MS
 from eventlake.sinks import tables as ST
 from eventlake.sinks.storage import committed_versions
@@ -112,3 +116,52 @@ def read_version_history(spark: SparkSession, table: str, img_type: str) -> Data
     _, last = ST.latest_snapshot(spark, f"{table.rstrip('/')}/last", _last_schema(img_type))
     ended = ST.read_appended(spark, f"{table.rstrip('/')}/ended").drop("batch")
     return cdc.spelled_versions(ended.unionByName(C.open_versions(last)))
+
+
+def _spread_days(day: str, *keys: str) -> Column:
+    """Buckets for a table that grows by days: old days stay as they are, and a day has several buckets."""
+    return F.unix_date(day) * 32 + ST.key_bucket(*keys, buckets=32)
+
+
+VISITOR_DAYS_SCHEMA = "siteid int, day date, username string, pv bigint"
+
+
+def daily_visits(messages: DataFrame, table: str, rejected: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the page views of every site, day and visitor current, from a stream of messages.
+
+    The visitors seen are stored, so distinct counts stay exact from batch to batch; see
+    ``read_daily_visits``. Rejected messages go to ``rejected`` with a reason.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        days, bad = visits.visitor_days(batch)
+        ST.append_once(bad, batch_id, rejected)
+        ST.merge_batch(days, batch_id, table, VISITOR_DAYS_SCHEMA, lambda cur, new: (
+            cur.unionByName(new).groupBy(*visits.VISITOR_DAY).agg(F.sum("pv").alias("pv"))), _spread_days("day", "username"))
+
+    return _start(messages.filter(F.col("topic") == "site_pv_json"), checkpoint, handle, trigger, mode="append")
+
+
+def read_daily_visits(spark: SparkSession, table: str) -> DataFrame:
+    """Page views and distinct visitors of each site and day so far."""
+    return visits.daily_visits(ST.latest_snapshot(spark, table, VISITOR_DAYS_SCHEMA)[1])
+
+
+READINGS_TABLE_SCHEMA = ("id bigint, name string, value double, ts_ms bigint, "
+                         "file_lines bigint, csv_messages bigint, json_messages bigint")
+
+
+def unified_readings(lines: DataFrame, messages: DataFrame, table: str, rejected: str, checkpoint: str,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Keep the reading table of all sources current from new landing-file lines and messages.
+
+    A batch replayed after a stop is not counted twice. Invalid lines and payloads go to
+    ``rejected`` with their origin and a reason.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        readings, bad = unified.counted_readings(batch)
+        ST.append_once(bad, batch_id, rejected)
+        day = F.floor(F.col("ts_ms") / 86_400_000) * 32 + ST.key_bucket("id", buckets=32)
+        ST.merge_batch(readings, batch_id, table, READINGS_TABLE_SCHEMA, unified.add_counts, day)
+
+    both = unified.delivered_lines(lines).unionByName(unified.delivered_messages(messages))
+    return _start(both, checkpoint, handle, trigger, mode="append")

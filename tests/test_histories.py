@@ -1,4 +1,4 @@
-"""Streams of episodes, unconfirmed spikes and row versions give what the batch jobs give, across restarts."""
+"""Streams of episodes, versions, visits and unified readings give what the batch jobs give, across restarts."""
 
 from __future__ import annotations
 
@@ -10,7 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from eventlake.plans import cdc, episodes
+from eventlake.plans import cdc, episodes, unified, visits
+from eventlake.sinks.tables import latest_snapshot
 from eventlake.streaming import histories
 from eventlake.streaming.jobs import readings_stream, run_to_end
 from tests.conftest import data_root
@@ -87,3 +88,37 @@ def test_version_history_goes_on_after_a_stop(spark):
     run()
     assert_same(histories.read_version_history(spark, table, image), expected.toPandas())
     assert expected.filter(F.col("valid_to") != cdc.OPEN_END).count() > 0
+
+
+def _halves(table: str, folder: str, half: int) -> None:
+    os.makedirs(folder, exist_ok=True)
+    t = pq.read_table(os.path.join(_base(), f"{table}.parquet"))
+    middle = t.num_rows // 2
+    pq.write_table(t.slice(0, middle) if half == 0 else t.slice(middle), os.path.join(folder, f"{half}.parquet"))
+
+
+def _stream(spark, table: str, folder: str):
+    return spark.readStream.schema(spark.read.parquet(os.path.join(_base(), f"{table}.parquet")).schema).parquet(folder)
+
+
+def test_daily_visits_grow_with_the_messages(spark):
+    src, table, rejected, checkpoint = _folders("in", "table", "rejected", "checkpoint")
+    for half in (0, 1):
+        _halves("messages", src, half)
+        run_to_end(histories.daily_visits(_stream(spark, "messages", src), table, rejected, checkpoint, ONCE))
+    assert_same(histories.read_daily_visits(spark, table), visits.site_daily_visits(spark, _base()).toPandas())
+
+
+def test_unified_readings_grow_with_lines_and_messages(spark):
+    lines, messages, table, rejected, checkpoint = _folders("lines", "messages", "table", "rejected", "checkpoint")
+    for half in (0, 1):
+        _halves("reading_lines", lines, half)
+        _halves("messages", messages, half)
+        run_to_end(histories.unified_readings(_stream(spark, "reading_lines", lines), _stream(spark, "messages", messages),
+                                              table, rejected, checkpoint, ONCE))
+    got = latest_snapshot(spark, table, histories.READINGS_TABLE_SCHEMA)[1]
+    assert_same(got, unified.unified_reading_table(spark, _base()).toPandas())
+    counted = got.agg(F.sum(F.expr("file_lines + csv_messages + json_messages"))).first()[0]
+    deliveries = (spark.read.parquet(f"{_base()}/reading_lines.parquet").count()
+                  + spark.read.parquet(f"{_base()}/messages.parquet").filter("topic IN ('sensor_csv', 'sensor_json')").count())
+    assert counted + spark.read.parquet(rejected).count() == deliveries

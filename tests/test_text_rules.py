@@ -33,6 +33,13 @@ def test_doubles_keep_their_digits(spark):
     assert {r.v: r.t for r in rows} == texts
 
 
+def test_decimals_are_rounded_once(spark):
+    texts = {"0.0049999999999999999999": "0.00", "0.005": "0.01", "-1.995": "-2.00", " 7 ": "7.00", "1.5e1": "15.00",
+             "12.": "12.00", "99999999.995": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", T.decimal_2("t").cast("string").alias("d"))
+    assert {r.t: r.d for r in rows.collect()} == texts
+
+
 def test_an_undrained_query_is_an_error():
     class Slow:
         def awaitTermination(self, timeout=None):
