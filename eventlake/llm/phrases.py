@@ -30,6 +30,8 @@ from eventlake.sources.tables import read_table
 CHUNK_WORDS = 16
 LEAST = 10
 TOP = 2000
+#: Parts in which the phrases of a language are ranked first.
+PARTS = 64
 #: A phrase is dropped if a longer one around it has at least this share of its occurrences, in percent.
 COVERED = 50
 
@@ -206,10 +208,13 @@ def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFra
               .groupBy("lang", "phrase").agg(F.max("around").alias("around")))
     kept = phrases.join(around, ["lang", "phrase"], "left").filter(
         F.col("around").isNull() | (100 * F.col("around") < COVERED * F.col("a")))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+    # The best of each language are among the best of its parts, so no task sorts a whole language.
+    part = F.pmod(F.xxhash64("phrase"), F.lit(PARTS))
+    for group in (["lang", part], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        kept = kept.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
     totals = counts.filter(F.col("phrase") == "").select("lang", "n")  # one row for each language
-    return best.join(totals, "lang").select(
+    return kept.join(totals, "lang").select(
         "lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
