@@ -94,7 +94,7 @@ WHERE id IS NOT NULL AND ts_ms IS NOT NULL AND value IS NOT NULL AND isfinite(va
 def watch_reading_files(spark: SparkSession, base: str) -> DataFrame:
     """Every line of every landed file, once per file (a retry copy is another file).
 
-    ``sources.files.watch_directory`` produces the same rows from a live folder,
+    ``streaming.jobs.watch_lines`` produces the same rows from a live folder,
     polling every 5 s and remembering seen files in its checkpoint.
     """
     return read_table(spark, base, READING_LINES).select("path", "line_no", "line")

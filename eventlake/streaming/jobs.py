@@ -27,6 +27,7 @@ from eventlake.operators.transforms import parse_reading_line
 from eventlake.plans.chunks import arrival_ms
 from eventlake.sinks import tables as ST
 from eventlake.sinks.topics import as_messages
+from eventlake.sources.files import numbered_lines, watch_directory
 
 READINGS_SCHEMA = "seq bigint, id bigint, name string, value double, ts_ms bigint, ingest_time timestamp"
 #: Delivers the rows of a micro-batch, given its number, for example to a topic or a folder.
@@ -164,6 +165,15 @@ def read_minute_stats(spark: SparkSession, table: str) -> DataFrame:
     return t.select("id", "window_start", "cnt", "min_value", "max_value", average.alias("avg_value"))
 
 
+def watch_lines(spark: SparkSession, src: str, out: str, checkpoint: str, max_files: int | None = None,
+                trigger: dict | None = None) -> StreamingQuery:
+    """Append the numbered lines of every new file in ``src`` to ``out``, looking every 5 s."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        ST.append_once(numbered_lines(batch), batch_id, out)
+
+    return _start(watch_directory(spark, src, max_files), checkpoint, handle, trigger or {"processingTime": "5 seconds"}, "append")
+
+
 def copy_csv_stream(spark: SparkSession, src: str, out: str, quarantine: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """Copy valid reading lines of new landing files to CSV output; invalid lines go to quarantine.

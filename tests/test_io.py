@@ -156,3 +156,19 @@ def test_write_csv_stream_copies_a_stream(spark):
     q.processAllAvailable()
     q.stop()
     assert spark.read.schema("seq bigint, id bigint").csv(out).count() == spark.read.parquet(src).count()
+
+
+def test_a_large_file_is_numbered_by_many_tasks(spark):
+    root = tempfile.mkdtemp(prefix="lines-")
+    texts = {"a.txt": ["x" * (i % 90) if i % 7 else "" for i in range(5_000)], "b.txt": ["é\r", "", "last"], "c.txt": []}
+    for name, lines in texts.items():
+        with open(os.path.join(root, name), "w", encoding="utf-8", newline="") as f:
+            f.write("".join(f"{line}\n" for line in lines))
+    whole = "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(whole, "20000")
+    got = SRC.read_numbered_lines(spark, root).collect()
+    blocks = SRC.split_lines(spark.read.text(root, lineSep="\n")).filter("path LIKE '%a.txt'").select("block").distinct().count()
+    spark.conf.unset(whole)
+    assert blocks >= 8
+    assert sorted((os.path.basename(r.path), r.line_no, r.line) for r in got) == sorted(
+        (name, i + 1, line) for name, lines in texts.items() for i, line in enumerate(lines))

@@ -14,7 +14,6 @@ from eventlake.plans import files as FP
 from eventlake.plans import loads as LP
 from eventlake.plans import windows as WP
 from eventlake.sinks import tables as ST
-from eventlake.sources.files import watch_directory
 from eventlake.streaming import jobs as SJ
 from tests.conftest import data_root
 from tests.oracle import assert_same
@@ -92,17 +91,9 @@ def test_watch_directory_reads_every_line_once(spark):
     root = tempfile.mkdtemp(prefix="stream-watch-")
     src = _landing_files(root)
     out, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")
-
-    def handle(batch, batch_id):
-        ST.append_once(batch, batch_id, out)
-
-    stream = watch_directory(spark, src, max_files=5)
-    q = stream.writeStream.option("checkpointLocation", ckpt).foreachBatch(handle).trigger(availableNow=True).start()
-    SJ.run_to_end(q)
+    SJ.run_to_end(SJ.watch_lines(spark, src, out, ckpt, max_files=5, trigger=ONCE))
     # a second run over the same folder must not read the files again
-    q = watch_directory(spark, src).writeStream.option("checkpointLocation", ckpt) \
-        .foreachBatch(handle).trigger(availableNow=True).start()
-    SJ.run_to_end(q)
+    SJ.run_to_end(SJ.watch_lines(spark, src, out, ckpt, trigger=ONCE))
     got = ST.read_appended(spark, out)
     assert got.count() == len(pd.read_parquet(os.path.join(BASE, "reading_lines.parquet")))
     per_file = got.groupBy("path").agg(F.max("line_no").alias("n"), F.count(F.lit(1)).alias("c"))
