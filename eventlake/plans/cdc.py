@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators import cdc as C
+from eventlake.sinks.topics import Send, as_messages, publish_in_order
 from eventlake.sources.tables import CHANGES, read_table
 
 ROW_FIELDS = ["id", "name", "sex", "update_time", "created_at"]
@@ -19,13 +20,23 @@ def _user_changes(spark: SparkSession, base: str) -> DataFrame:
 def cdc_history_publish(spark: SparkSession, base: str) -> DataFrame:
     """Before and after images of the user table as JSON history rows with formatted times.
 
-    The rows are what a publisher sends to its topic in log order; see
-    ``sinks.topics`` for the resumable publishing loop.
+    ``publish_history`` sends them to a topic in log order.
     """
     h = C.history_rows(_user_changes(spark, base), ["update_time", "created_at"])
     return h.select("x.id", "p.file", "p.pos", "p.row", "x.image", "x.value")
 
 
+def publish_history(spark: SparkSession, base: str, topic: str, send: Send, state: str, part_rows: int = 1_000_000) -> int:
+    """Send the history rows to one topic, snapshot first, then in log order; a stopped run goes on where it was.
+
+    ``send`` gets one part after the other, as messages keyed by user. Returns how many it sent.
+    """
+    def send_messages(part: DataFrame, number: int) -> None:
+        send(as_messages(part, F.col("value"), topic, F.col("id")), number)
+
+    return publish_in_order(cdc_history_publish(spark, base), ["file", "pos", "row"], ["image"], send_messages, state, part_rows)
+
+
 _FMT = "strftime(make_timestamp({c} * 1000), '%Y-%m-%d %H:%M:%S')"
 
 CDC_HISTORY_PUBLISH_SQL = f"""

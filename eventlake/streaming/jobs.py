@@ -13,7 +13,7 @@ with a far-future row and filters it out downstream.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,12 +26,10 @@ from eventlake.operators import rolling as R
 from eventlake.operators.transforms import parse_reading_line
 from eventlake.plans.chunks import arrival_ms
 from eventlake.sinks import tables as ST
-from eventlake.sinks.topics import as_messages
+from eventlake.sinks.topics import Send, as_messages
 from eventlake.sources.files import numbered_lines, watch_directory
 
 READINGS_SCHEMA = "seq bigint, id bigint, name string, value double, ts_ms bigint, ingest_time timestamp"
-#: Delivers the rows of a micro-batch, given its number, for example to a topic or a folder.
-Send = Callable[[DataFrame, int], None]
 
 
 def readings_stream(spark: SparkSession, folder: str, max_files: int | None = None,

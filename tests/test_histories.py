@@ -8,6 +8,7 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from eventlake.plans import cdc, episodes, unified, visits
@@ -122,3 +123,24 @@ def test_unified_readings_grow_with_lines_and_messages(spark):
     deliveries = (spark.read.parquet(f"{_base()}/reading_lines.parquet").count()
                   + spark.read.parquet(f"{_base()}/messages.parquet").filter("topic IN ('sensor_csv', 'sensor_json')").count())
     assert counted + spark.read.parquet(rejected).count() == deliveries
+
+
+def test_a_stopped_publisher_goes_on_in_log_order(spark):
+    (state,) = _folders("state")
+    received: dict[int, list[str]] = {}
+
+    def send(part, number):
+        assert part.rdd.getNumPartitions() == 1
+        received[number] = [r.value for r in part.collect()]
+        if number == 2 and len(received) == 3 and not stopped:
+            stopped.append(number)
+            raise ConnectionError("made up for the test: the topic is gone after the part was sent")
+
+    stopped: list[int] = []
+    expected = [r.value for r in cdc.cdc_history_publish(spark, _base()).orderBy("file", "pos", "row", "image").collect()]
+    size = len(expected) // 6
+    with pytest.raises(ConnectionError):
+        cdc.publish_history(spark, _base(), "history", send, state, size)
+    assert cdc.publish_history(spark, _base(), "history", send, state, size) >= 3
+    assert [v for n in sorted(received) for v in received[n]] == expected
+    assert cdc.publish_history(spark, _base(), "history", send, state, size) == 0
