@@ -29,6 +29,8 @@ SHARDS = 16
 BLOCKS = 1 << 24
 #: Documents that are put in order at a time, on average.
 RUN = 1_000
+#: Documents of a shard that one task puts in order, on average.
+RANGE = 5_000
 
 
 def word_count(text: Column) -> Column:
@@ -81,7 +83,7 @@ def mixed(docs: DataFrame, shares: tuple[int, ...] = SHARES, total: float = TOTA
     """The stretches of documents that make up the mix.
 
     Returns one row for each document and time that it is taken, or one with ``taken`` 0
-    if it is not: the columns of ``docs``, or those in ``carry``, in a struct ``doc``, ``size``, ``source_size``,
+    if it is not: the columns of ``docs``, or those in ``carry``, in a struct ``doc``, ``row``, which tells repeated rows apart, ``size``, ``source_size``,
     ``target``, ``shard``, the ``start`` in words, the words ``taken``, and ``place``, a random
     order within the shard. Sources rank by code point, null last, and weigh ``shares`` in
     turn; all together give ``total`` times their size. Documents without words are never
@@ -103,7 +105,7 @@ def mixed(docs: DataFrame, shares: tuple[int, ...] = SHARES, total: float = TOTA
     starts = rows.groupBy("_source", "_run").agg(F.sum("size").alias("words")).select(
         "_source", "_run", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("_before"))
     within = Window.partitionBy("_source", "_run").orderBy("_key").rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("_upto", F.sum("size").over(within))
+    rows = rows.withColumn("_upto", F.sum("size").over(within)).withColumn("_nth", F.row_number().over(within))
     rows = rows.join(starts, ["_source", "_run"]).join(F.broadcast(plan), "_source")
 
     first = F.col("_before") + F.col("_upto") - F.col("size")
@@ -114,8 +116,9 @@ def mixed(docs: DataFrame, shares: tuple[int, ...] = SHARES, total: float = TOTA
             F.greatest(F.get("cuts", s) - time * F.col("source_size") - first, F.lit(0)).alias("start"),
             F.least(F.get("cuts", s + 1) - time * F.col("source_size") - first, F.col("size")).alias("end")))))
     taken = F.filter(meets, lambda m: m["end"] > m["start"])
-    rows = rows.select("doc", "size", "source_size", "target", "_key", F.explode_outer(taken).alias("m"))
-    return rows.select("doc", "size", "source_size", "target", "m.shard", "m.start",
+    row = F.struct("_source", "_run", "_nth").alias("row")
+    rows = rows.select("doc", row, "size", "source_size", "target", "_key", F.explode_outer(taken).alias("m"))
+    return rows.select("doc", "row", "size", "source_size", "target", "m.shard", "m.start",
                        F.coalesce(F.col("m.end") - F.col("m.start"), F.lit(0)).alias("taken"),
                        F.xxhash64("_key", "m.shard", "m.time").alias("place"))
 
@@ -123,14 +126,18 @@ def mixed(docs: DataFrame, shares: tuple[int, ...] = SHARES, total: float = TOTA
 def mixed_texts(docs: DataFrame) -> DataFrame:
     """The mix as documents with the columns of ``docs``, in random order within each shard.
 
-    A document that is taken in part has the words taken, joined by blanks.
+    A document that is taken in part has the words taken, joined by blanks. Each shard is
+    written as ranges of its order, one partition each, with as many as the documents need.
     """
+    ranges = 1 + docs.count() // (SHARDS * RANGE)
+    place = F.floor((F.col("place") / F.lit(2.0**64) + 0.5) * ranges)  # hashes are spread evenly
+    partition = (F.col("shard") * ranges + F.least(place, F.lit(ranges - 1))).cast("int")
     mix = mixed(docs).filter(F.col("taken") > 0)
     words = F.filter(F.split("doc.text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
     part = F.array_join(F.slice(words, (F.col("start") + 1).cast("int"), F.col("taken").cast("int")), " ")
     text = F.when(F.col("taken") == F.col("size"), F.col("doc.text")).otherwise(part)
     columns = {"text": text} | ({"n_chars": F.char_length(text).cast("bigint")} if "n_chars" in docs.columns else {})
-    return (mix.repartition("shard").sortWithinPartitions("shard", "place")
+    return (mix.repartitionById(SHARDS * ranges, partition).sortWithinPartitions("shard", "place")
             .select(*[columns.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns]))
 
 
@@ -138,5 +145,5 @@ def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Words that the mix takes of every document, with the size and target of its source."""
     docs = read_table(spark, base, "documents")
     mix = mixed(docs, carry=["doc_id"])
-    return (mix.groupBy("doc.doc_id", "size", "source_size", "target").agg(F.sum("taken").alias("taken"))
+    return (mix.groupBy("doc.doc_id", "row", "size", "source_size", "target").agg(F.sum("taken").alias("taken"))
             .select("doc_id", "size", "source_size", "target", "taken"))

@@ -162,6 +162,18 @@ def test_mix_meets_targets(odd, spark):
     assert texts.select(F.sum(mixing.word_count(F.col("text")))).first()[0] > 0
 
 
+def test_repeated_rows_are_mixed_apart_and_shards_are_cut_into_ranges(spark, monkeypatch):
+    # made-up texts: one that stands in two equal rows, and many others
+    rows = [(1, "a b c d", "x")] * 2 + [(2, None, "x")] * 2 + [(i, f"w{i} " * 9, "x") for i in range(3, 900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = mixing.mixed(docs, carry=["doc_id"]).groupBy("doc.doc_id", "row", "size").agg(F.sum("taken").alias("taken")).collect()
+    assert len(mix) == len(rows) and all(r.taken <= 2 * r.size for r in mix)
+    monkeypatch.setattr(mixing, "RANGE", 5)
+    texts = mixing.mixed_texts(docs)
+    sizes = [r["count"] for r in texts.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 100 and max(sizes) < 30
+
+
 def test_splitting_tree_keeps_quotas():
     quotas = np.array([1000, 10, 0, 333])
     parts = mixing.split(quotas, 7, np.random.default_rng(1))
