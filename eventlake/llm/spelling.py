@@ -10,6 +10,9 @@ that meet are then compared in full.
 A chunk that many words share would still bring together every pair of them. So the
 half that an edit may have changed is cut in two again: one of its quarters is whole as
 well, and words only meet if they also agree in that quarter.
+
+Joins of whole vocabularies are merge joins by hint. Spark judges a table by its size in
+Parquet, which says nothing of the many keys of each word, and would broadcast it.
 """
 
 from __future__ import annotations
@@ -86,7 +89,7 @@ def near_words(words: DataFrame) -> DataFrame:
     chunks = words.select(F.col("word").alias("a"), F.col("n").alias("a_n"), F.explode(_chunk_keys()).alias("key"))
     grams = words.select(F.col("word").alias("b"), F.col("n").alias("b_n"), F.explode(_gram_keys()).alias("key"))
     # Each of two words meets the other's grams, so one order is enough.
-    met = chunks.join(grams, "key").filter((F.col("a") < F.col("b")) & (F.levenshtein("a", "b", 1) == 1))
+    met = chunks.join(grams.hint("merge"), "key").filter((F.col("a") < F.col("b")) & (F.levenshtein("a", "b", 1) == 1))
     pairs = met.select("a", "a_n", "b", "b_n").distinct()
     way = F.array(F.struct("a", "a_n", "b", "b_n"),
                   F.struct(F.col("b").alias("a"), F.col("b_n").alias("a_n"), F.col("a").alias("b"), F.col("a_n").alias("b_n")))
@@ -102,7 +105,7 @@ def roots(forms: DataFrame) -> DataFrame:
     steps = saved(forms.select("word", F.col("form").alias("root")), "forms")
     while True:
         above = steps.select(F.col("word").alias("root"), F.col("root").alias("top"))
-        longer = saved(steps.join(above, "root", "left").select("word", F.coalesce("top", "root").alias("root"),
+        longer = saved(steps.join(above.hint("merge"), "root", "left").select("word", F.coalesce("top", "root").alias("root"),
                                                                 F.col("top").isNotNull().alias("moved")), "forms")
         if longer.filter("moved").isEmpty():
             return longer.select("word", "root")
@@ -125,9 +128,9 @@ def variants(found: DataFrame, min_chars: int = MIN_CHARS, min_count: int = MIN_
     near = near_words(words).groupBy(F.col("a").alias("word")).agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("b_n")).alias("less"), "b")).alias("best"))
     leads = -F.col("best.less") >= LEAD * F.col("n")
-    rows = saved(words.join(near, "word", "left").select(
+    rows = saved(words.join(near.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(leads, F.col("best.b")).alias("form"), F.when(leads, -F.col("best.less")).alias("form_n")), "near-words")
     ends = roots(rows.filter("form IS NOT NULL"))
-    return rows.join(ends, "word", "left").select(
+    return rows.join(ends.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from eventlake.llm import alignment, pages, phrases, spelling
+from eventlake.llm.storage import saved
 
 DOCS = "doc_id bigint, text string, lang string, word string, n int"
 
@@ -97,6 +98,15 @@ def test_variants_equal_a_loop(spark):
     assert len(got) == len({row.word for row in got}) > 300
 
 
+def test_vocabularies_are_never_broadcast(spark, capsys):
+    words = saved(spark.createDataFrame([("house", 9), ("mouse", 3)], "word string, n bigint"), "words")
+    found = spark.createDataFrame([(w,) for w in ["house"] * 9 + ["mouse"] * 3], "word string")
+    for df in (spelling.near_words(words), spelling.variants(found)):
+        df.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_occurrences_are_whole_runs_of_letters(spark):
     docs = spark.createDataFrame([(1, "Über-ÉTÉ x2y İa", "en", "w", 1), (2, None, "en", "w", 1), (3, "", None, None, None)], DOCS)
     assert [tuple(r) for r in spelling.occurrences(docs).collect()] == [
