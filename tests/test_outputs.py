@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from eventlake.operators import transforms
 from eventlake.operators import udfs as U
 from eventlake.plans import loads, patterns, relational
 from tests.conftest import data_root
@@ -72,6 +73,18 @@ def test_redistribute_and_partition_context(spark):
     assert (p["part"] == p["id"] % 4).all()
 
 
+def test_partitions_of_a_large_input_are_shared_by_tasks(spark):
+    rows = spark.range(0, 1600, 1, 16)
+    for mode in ("random", "round_robin", "rescale", "broadcast"):
+        got = transforms.redistribute(rows, mode, 4).withColumn("task", F.spark_partition_id()).toPandas()
+        held = got.groupby("part")["id"].agg(["size", "nunique"])
+        assert list(held.index) == [0, 1, 2, 3] and (held["size"] == held["nunique"]).all()
+        assert held["size"].sum() == 1600 * (4 if mode == "broadcast" else 1)
+        assert got.groupby("task").size().max() < 200, mode
+        if mode == "rescale":
+            assert (got["part"] == got["id"] // 400).all()
+
+
 def test_rolling_archive_buckets(spark):
     base = os.path.join(data_root(), "sf0.001")
     out = loads.rolling_text_archive(spark, base).toPandas()
