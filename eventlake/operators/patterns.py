@@ -19,12 +19,14 @@ language to parse; Spark evaluates the predicates as ordinary expressions.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.operators import ordering as O
+from eventlake.session import checkpoint_root
 
 Step = tuple[str, Callable[[dict[str, Column]], Column]]
 
@@ -107,6 +109,27 @@ def match_any(a: DataFrame, b: DataFrame, c: DataFrame, key: str, within_ms: int
     return abc.drop("_b")
 
 
+def match_next(df: DataFrame, key: str, a: Column, b: Column, c: Column, within_ms: int,
+               chunk_ms: int = O.DEFAULT_CHUNK_MS) -> DataFrame:
+    """For every ``a`` row the next ``b`` row and the next ``c`` row after that, with ``c.t - a.t < within_ms``.
+
+    This is the match of ``match_any`` that ends first, for each start. Two backward
+    scans find it without listing the others. ``df`` has ``key``, ``t`` and ``s`` as there
+    and the columns that the steps ``a``, ``b`` and ``c`` read.
+    """
+    def latest_first(same: Column) -> list[Column]:
+        # rows of one position don't follow each other: those that look ahead come before those they look for
+        return [-F.col("t"), -F.col("s"), ~F.coalesce(same, F.lit(False))]
+
+    at = F.struct("t", "s")
+    d = df.filter(F.col(key).isNotNull() & (a | b | c))
+    d = first_after(d, key, latest_first(b), "t", {"_c": F.when(c, at)}, chunk_ms)
+    d = first_after(d, key, latest_first(a), "t", {"_b": F.when(b, F.struct("t", "s", F.col("_c").alias("c")))}, chunk_ms)
+    found = d.filter(a & (F.col("_b.c.t") - F.col("t") < within_ms))
+    return found.select(key, F.col("t").alias("a_t"), F.col("s").alias("a_s"), F.col("_b.t").alias("b_t"),
+                        F.col("_b.s").alias("b_s"), F.col("_b.c.t").alias("c_t"), F.col("_b.c.s").alias("c_s"))
+
+
 def match_loops(df: DataFrame, key: str, at: Sequence[str], edge: Column, repeat: Column, settle: Column,
                 within_ms: int, measures: dict[str, Column], chunk_ms: int = O.DEFAULT_CHUNK_MS) -> DataFrame:
     """An ``edge`` row, one or more ``repeat`` rows, perhaps a ``settle`` row, and the next ``edge`` row.
@@ -206,10 +229,14 @@ def skip_matches(matches: DataFrame, key: str, strategy: str, anchor: str = "end
 
 
 def skip_matches_by(matches: DataFrame, key: str, strategies: list[str], anchor: str = "end",
-                    chunk_ms: int = O.DEFAULT_CHUNK_MS) -> DataFrame:
+                    chunk_ms: int = O.DEFAULT_CHUNK_MS, firsts: DataFrame | None = None) -> DataFrame:
     """``skip_matches`` for several strategies at once, tagged with a ``strategy`` column.
 
-    The greedy strategies are sequential, so matches are cut into clusters
+    All strategies but ``no_skip`` keep at most the first match of each start row: once it
+    is kept or skipped, so are the others. ``firsts`` holds these matches, if the caller
+    can find them without sorting all; there may be far more matches than rows.
+
+    The greedy strategies are sequential, so these are cut into clusters
     whose start lies after every earlier match's end (a chunked running
     maximum): no greedy choice reaches across such a start, whatever the
     strategy. All greedy strategies then walk each cluster in one sorted scan.
@@ -223,14 +250,23 @@ def skip_matches_by(matches: DataFrame, key: str, strategies: list[str], anchor:
     parts = []
     if "no_skip" in strategies:
         parts.append(matches.select(F.lit("no_skip").alias("strategy"), *cols))
-    if "skip_to_next" in strategies:
+    if set(strategies) == {"no_skip"}:
+        return parts[0]
+    if firsts is None:
         w = Window.partitionBy(key, "start_t", "start_s").orderBy(*pos_cols[2:])
-        first = matches.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
-        parts.append(first.select(F.lit("skip_to_next").alias("strategy"), *cols))
+        firsts = matches.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
+    else:
+        firsts = firsts.dropDuplicates([key, "start_t", "start_s"])
+    # the scans below read them several times
+    path = f"{checkpoint_root(matches.sparkSession)}/first-matches-{uuid4().hex}"
+    firsts.select(*cols).write.parquet(path)
+    firsts = matches.sparkSession.read.schema(matches.schema).parquet(path)
+    if "skip_to_next" in strategies:
+        parts.append(firsts.select(F.lit("skip_to_next").alias("strategy"), *cols))
     greedy = [s for s in strategies if s not in ("no_skip", "skip_to_next")]
     if greedy:
         order = [F.col(c) for c in pos_cols]
-        m = matches.withColumn(O.CHUNK, O.time_chunk(F.col("start_t"), chunk_ms))
+        m = firsts.withColumn(O.CHUNK, O.time_chunk(F.col("start_t"), chunk_ms))
         m = O.running(m, [key], order, {"_reach": ("max", F.struct("end_t", "end_s"))}, exclusive=True)
         fresh = F.col("_reach").isNull() | (F.struct("start_t", "start_s") > F.col("_reach"))
         m = m.withColumn("_new", F.when(fresh, 1).otherwise(0))

@@ -229,11 +229,15 @@ def skip_strategies(spark: SparkSession, base: str) -> DataFrame:
     per step both anchor at the spike.
     """
     r = _readings(spark, base).select("id", F.col("ts_ms").alias("t"), F.col("seq").alias("s"), "value")
-    lows, spikes = r.filter(F.col("value") < LOW), r.filter(F.col("value") > HIGH)
-    m = PT.match_any(lows, spikes, lows, "id", WITHIN_MS).select(
-        "id", F.col("a_t").alias("start_t"), F.col("a_s").alias("start_s"),
-        F.col("b_t").alias("spike_t"), F.col("b_s").alias("spike_s"),
-        F.col("c_t").alias("end_t"), F.col("c_s").alias("end_s"))
-    out = PT.skip_matches_by(m, "id", list(PT.SKIP_STRATEGIES), anchor="spike", chunk_ms=event_width(spark, base))
+    low, spike, width = F.col("value") < LOW, F.col("value") > HIGH, event_width(spark, base)
+
+    def named(m: DataFrame) -> DataFrame:
+        return m.select("id", F.col("a_t").alias("start_t"), F.col("a_s").alias("start_s"),
+                        F.col("b_t").alias("spike_t"), F.col("b_s").alias("spike_s"),
+                        F.col("c_t").alias("end_t"), F.col("c_s").alias("end_s"))
+
+    every = named(PT.match_any(r.filter(low), r.filter(spike), r.filter(low), "id", WITHIN_MS))
+    firsts = named(PT.match_next(r, "id", low, spike, low, WITHIN_MS, width))
+    out = PT.skip_matches_by(every, "id", list(PT.SKIP_STRATEGIES), anchor="spike", chunk_ms=width, firsts=firsts)
     return out.select("strategy", "id", F.col("start_s").alias("start_seq"),
                       F.col("spike_s").alias("spike_seq"), F.col("end_s").alias("end_seq"))

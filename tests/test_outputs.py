@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from eventlake.operators import transforms
+from eventlake.operators import timers, transforms
 from eventlake.operators import udfs as U
 from eventlake.plans import loads, patterns, relational
 from tests.conftest import data_root
@@ -128,6 +129,23 @@ def test_skip_strategies_match_a_loop(spark):
         assert got == _skip_by_loop(allm, strategy), strategy
 
 
+def test_only_first_matches_are_thinned(spark, monkeypatch, tmp_path):
+    # made-up readings, one every 50 ms, with equal positions among them
+    r = random.Random(4)
+    rows = [(s // 2 * 2, 7, "x", r.choice([1.0, 1.0, 1.0, 70.0, 120.0, None]), s // 4 * 200) for s in range(240)]
+    df = spark.createDataFrame(rows, "seq long, id long, name string, value double, ts_ms long")
+    df.write.parquet(str(tmp_path / "readings.parquet"))
+    scanned, scan = [], timers.sorted_scan
+    monkeypatch.setattr(timers, "sorted_scan", lambda d, *a: scanned.append(d.count()) or scan(d, *a))
+    out = patterns.skip_strategies(spark, str(tmp_path)).toPandas()
+    starts = {row[0] for row in rows if row[3] == 1.0}
+    assert 0 < scanned[0] <= len(starts) < 0.01 * (out["strategy"] == "no_skip").sum()
+    cols = ["start_seq", "end_seq", "spike_seq"]
+    every = out[out["strategy"] == "no_skip"].sort_values(cols).drop_duplicates("start_seq")
+    got = out[out["strategy"] == "skip_to_next"].sort_values(cols)
+    assert got[cols].values.tolist() == every[cols].values.tolist()
+
+
 def test_udf_surfaces_agree_with_builtins(spark):
     base = os.path.join(data_root(), "sf0.001")
     r = spark.read.parquet(os.path.join(base, "readings.parquet"))
