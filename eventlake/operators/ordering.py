Scans over earlier rows: sort the columns once, not a copy for each lag

Symptom: sliding_count_avg spilled to disk on large tables.
Evidence: Each of the nine lags read a struct built from the row, so Spark added nine equal structs to every row before the shuffle and the sort. Over 4.0 million readings a task held up to 285 MB and 269 MB were shuffled. A local run with 3 GB of memory over 40 million readings, the same table ten times with shifted ids, spilled 2,341 MB to disk (22,767 MB in memory).
Fix: The lags read the fields themselves, and the structs are built after the window. The last rows of each chunk are put into structs after all others have been dropped.
Effect: at 1 GB of input CPU 782 -> 606 s, shuffle 2.65 -> 1.21 GB, spill 0.30 -> 0.00 GB, read 1.44 -> 1.44 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 738 -> 370 MB; at 6 GB of input CPU 3640 -> 2519 s, shuffle 16.68 -> 7.56 GB, spill 2.67 -> 0.00 GB, read 8.63 -> 8.63 GB, longest task 47 -> 21 s, peak JVM execution memory of a task 940 -> 369 MB; with hot keys, at 1 GB of input CPU 810 -> 687 s, shuffle 2.60 -> 1.16 GB, spill 0.50 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 16 -> 28 s, peak JVM execution memory of a task 772 -> 337 MB.

@@ -215,19 +215,19 @@ def preceding_rows(
     keys = list(keys)
     part = keys + [chunk]
     ordc = _cols(order)
-    row = F.struct(order_key(ordc).alias("_o"), *[e.alias(n) for n, e in fields.items()])
     w = Window.partitionBy(*part).orderBy(*ordc)
-    # the i-th previous row inside the chunk is a plain lag; no per-row arrays
+    # the i-th previous row inside the chunk is a plain lag of each field; Spark would sort and
+    # shuffle the rows with a copy of any larger expression for each lag
     local = df.select(
         "*",
-        *[F.lag(row, i).over(w).alias(f"__lag{i}") for i in range(1, k + 1)],
+        *[F.lag(e, i).over(w).alias(f"__lag{i}_{n}") for i in range(1, k + 1) for n, e in fields.items()],
         F.row_number().over(w).alias("__rn"),
     )
     # a limit on the row number is applied before the shuffle too, so only k rows per chunk and task move
     latest = Window.partitionBy(*part).orderBy(*[o.desc() for o in ordc])
-    tails = (df.select(*part, row.alias("__row"), F.row_number().over(latest).alias("__from_end"))
-             .filter(F.col("__from_end") <= k)
-             .groupBy(*part).agg(F.sort_array(F.collect_list("__row")).alias("__tail")))
+    last = F.sort_array(F.collect_list(F.struct(order_key(ordc).alias("_o"), *[e.alias(n) for n, e in fields.items()])))
+    tails = (df.withColumn("__from_end", F.row_number().over(latest)).filter(F.col("__from_end") <= k)
+             .groupBy(*part).agg(F.transform(last, lambda r: F.struct(*[r[n].alias(n) for n in fields])).alias("__tail")))
     sizes = df.groupBy(*part).agg(F.count(F.lit(1)).alias("__size")) if position else None
     if sizes is not None:
         tails = sizes.join(tails, on=part, how="left")
@@ -243,7 +243,8 @@ def preceding_rows(
     for i in range(k, 0, -1):
         from_tail = F.when(F.size(ct) - (F.lit(i) - rn + 1) >= 0,
                            F.get(ct, F.size(ct) - (F.lit(i) - rn + 1)))
-        prevs.append(F.when(rn > i, F.col(f"__lag{i}")).otherwise(from_tail))
+        in_chunk = F.struct(*[F.col(f"__lag{i}_{n}").alias(n) for n in fields])
+        prevs.append(F.when(rn > i, in_chunk).otherwise(from_tail))
     prev = F.filter(F.array(*prevs), lambda r: r.isNotNull())
     extra = [(F.col("__before") + F.col("__rn")).alias(position)] if position else []
     return j.select(*[c for c in df.columns], prev.alias(out), *extra)

@@ -7,12 +7,13 @@ that window sums, ties, spikes and late arrivals are easy to check by hand.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from eventlake.plans import joins, lateness, patterns, relational, rolling, windows
+from eventlake.plans import episodes, joins, lateness, patterns, relational, rolling, windows
 
 ARRIVAL0 = datetime(2026, 1, 1, tzinfo=timezone.utc)
 READING_SCHEMA = "seq bigint, id bigint, name string, value double, ts_ms bigint, ingest_time timestamp"
@@ -221,3 +222,17 @@ def test_as_of_join_finds_the_range_in_force_for_any_bucket_width(spark):
         assert sorted(map(tuple, joined.select("seq", "rule_id").collect())) == [(s, in_force(s)) for s in range(200)]
         assert "NestedLoop" not in joined._jdf.queryExecution().toString()
     assert J.as_of_join(events.limit(0), ranges, "ts_ms").count() == 0
+
+
+def test_sliding_average_sorts_no_copies_of_a_row(spark, window_readings):
+    plan = windows.sliding_count_avg(spark, window_readings)._jdf.queryExecution().executedPlan().toString()
+    # what is sorted for the nine earlier values are the columns themselves
+    assert "lag(value#" in plan and not re.search(r"AS _w\d+#", plan)
+
+
+def test_sliding_average_skips_nulls_and_keeps_repeats(spark):
+    folder = tempfile.mkdtemp(prefix="fixture-")
+    values = [None, None, 1.0, 1.0, None, 4.0]
+    data = [(i, 1, None, v, T0, ARRIVAL0) for i, v in enumerate(values)]
+    spark.createDataFrame(data, READING_SCHEMA).write.parquet(os.path.join(folder, "readings.parquet"))
+    assert _rows(windows.sliding_count_avg(spark, folder), "seq", "avg_value") == [(1, None), (3, 1.0), (5, 2.0)]
